@@ -1,4 +1,4 @@
-"""Forecasting each critical page's next minute by exponential smoothing."""
+"""Forecasting each critical page's next minute by exponential smoothing that follows real changes at once."""
 
 from collections.abc import Sequence
 
@@ -12,11 +12,14 @@ from footfall.operators.incidents import MINUTES_PER_DAY, minute_counts, observe
 from footfall.operators.skew import with_lookback, with_running
 from footfall.workspace import materialize
 
-# How much the newest count may move the forecast: from a steady page's long memory to repeating the last count.
-SMOOTHING_CHOICES = (0.05, 0.1, 0.2, 0.3, 0.45, 0.6, 0.8, 1.0)
+# The share of an ordinary error by which the newest count moves the forecast.
+SMOOTHING_CHOICES = (0.1, 0.2, 0.4)
+
+# Counts scatter by about the square root of their level. An error of more than this many of those is a real change.
+NOISE_WIDTH = 3
 
 # How many observed minutes a forecast is smoothed over.
-MEMORY = 60
+MEMORY = 30
 
 
 def backtest(log: DataFrame, catalogue: DataFrame, choices: Sequence[float] = SMOOTHING_CHOICES) -> DataFrame:
@@ -78,5 +81,10 @@ def _dense_series(log: DataFrame, pages: DataFrame, minutes: DataFrame, observed
 
 def _smoothed(counts: Column, smoothing: Column) -> Column:
     """The level after smoothing an array of counts, oldest first; 0 for an empty one."""
-    start = F.coalesce(F.get(counts, 0), F.lit(0)).cast("double")
-    return F.aggregate(counts, start, lambda level, count: (1 - smoothing) * level + smoothing * count)
+
+    def updated(level: Column, count: Column) -> Column:
+        error = count - level
+        beyond_noise = 1 - F.try_divide(NOISE_WIDTH**2 * (level + 1), error * error)
+        return level + F.greatest(smoothing, beyond_noise) * error
+
+    return F.aggregate(counts, F.coalesce(F.get(counts, 0), F.lit(0)).cast("double"), updated)

@@ -46,8 +46,12 @@ VISITS = f"""{CLICKS}, pauses AS (
 )"""
 
 
+def site_of(spark: SparkSession) -> str:
+    return spark.conf.get(SITE_SETTING, SITE)
+
+
 def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalogue_of(read_table(spark, data_dir, "site_pages"), spark.conf.get(SITE_SETTING, SITE))
+    return catalogue_of(read_table(spark, data_dir, "site_pages"), site_of(spark))
 
 
 CATALOGUE = f"""catalogue AS (

@@ -15,7 +15,7 @@ from footfall.plans.inputs import MESSAGE_CLICKS, MESSAGES, PAGE_MINUTES, read_m
 from footfall.sources.count_table import COUNT_ORDER, COUNT_SCHEMA, CountTable
 from footfall.sources.quarantine import QuarantineTable
 from footfall.sources.table import Table
-from footfall.streaming.counting import start_page_counts, start_quarantine
+from footfall.streaming.counting import start_page_counts, start_pipeline, start_quarantine
 from footfall.streaming.health import HealthLog
 from footfall.streaming.jobs import new_job, running, wait_for
 from footfall.streaming.replay import Replay, arrival_span
@@ -120,6 +120,23 @@ GUARDED_COUNTS_SQL = f"""WITH {_BATCHED}, clicks AS (
 SELECT {PAGE_MINUTES} FROM judged WHERE kept GROUP BY ALL"""
 
 
+def stream_live_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rehearsal of the job that ``footfall count --brokers`` runs without end, with the stored log as its topic.
+
+    The whole pipeline is up before the first message arrives: counts, clock guard, quarantine and health log. It is
+    stopped once it has caught up with the last one, and the counts that it stored are returned.
+    """
+    table = CountTable(spark, work_folder(spark, "counts"))
+    rejects = QuarantineTable(spark, work_folder(spark, "quarantine"))
+    health = HealthLog(spark, work_folder(spark, "health"))
+    replay = Replay.by_arrival(read_messages(spark, data_dir), BATCHES)
+    job = new_job(spark, "pipeline", _AT_ONCE, max_ahead=CLOCK_TOLERANCE)
+    with running(*start_pipeline(replay.stream(), job, [TableSink(table)], [TableSink(rejects)])) as queries:
+        replay.feed(queries)
+        health.record(queries[0])
+    return table.counts()
+
+
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the job halfway, restart it from its checkpoint, and return each count with its number of stored rows."""
     table = CountTable(spark, work_folder(spark, "counts"))

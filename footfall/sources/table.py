@@ -61,6 +61,9 @@ class Table:
         self._root = Location(spark, path)
         self._pending = self._root / "_pending"
 
+    def exists(self) -> bool:
+        return self._root.exists()
+
     def create(self) -> Self:
         """Create the table if it is absent. An existing one keeps its rows, but must have the same columns."""
         declared = self._root / "_columns"
@@ -124,6 +127,7 @@ class Table:
         written = self._partitions_in(staged)
         if strays := written.difference(partitions):
             raise ValueError(f"rows lie outside the partitions to replace, in {sorted(strays)}")
+        # A folder without files stands for a partition that has lost all its rows.
         for emptied in set(partitions) - written:
             (staged / self._folder_name(emptied)).make_folder()
         self._finish_replacement()
@@ -137,10 +141,11 @@ class Table:
         stored = self._partitions_in(self._root)
         for partition in self._partitions_in(self._pending):
             name = self._folder_name(partition)
-            current = self._root / name
+            current, new = self._root / name, self._pending / name
             if partition in stored:
                 current.move_to(change / name)
-            (self._pending / name).move_to(current)
+            if new.names():
+                new.move_to(current)
         self._pending.move_to(change / "finished")
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:

@@ -12,6 +12,11 @@ from footfall.streaming.incremental import Ledger
 from footfall.streaming.jobs import StreamJob
 from footfall.workspace import cached
 
+# The aggregates as they lie in the state store, which knows them only by the names of their functions.
+_STATE = """struct<
+    leader: struct<message_offset: bigint, batch: timestamp, window_start: timestamp, page_url: string>,
+    first_batch: timestamp, this_batch: timestamp, copies: bigint>"""
+
 
 class UniqueClickCounts:
     """Clicks per page and window, where of all clicks with one ``event_id`` only that with the least offset counts.
@@ -34,9 +39,9 @@ class UniqueClickCounts:
         )
         place = ("batch", "window_start", "page_url")
         new_leaders = (
-            clicks.groupBy(
-                F.when(has_id, F.col("event_id")).alias("event_id"), F.when(~has_id, F.struct(*place)).alias("no_id")
-            )
+            clicks.withColumn("no_id", F.when(~has_id, F.struct(*place)))
+            .withColumn("event_id", F.when(has_id, F.col("event_id")))
+            .groupBy("event_id", "no_id")
             .agg(
                 F.min(F.struct("message_offset", *place)).alias("leader"),
                 F.min("batch").alias("first_batch"),
@@ -71,8 +76,9 @@ class UniqueClickCounts:
 
     def _former_leaders(self, overtaken: DataFrame, job: StreamJob, batch_id: int) -> DataFrame:
         state = self._spark.read.format("statestore").option("batchId", batch_id - 1).load(job.checkpoint)
-        leaders = state.select("key.event_id", "value.*").toDF("overtaken_id", "leader", "first", "last", "copies")
-        return leaders.join(overtaken, "overtaken_id", "semi").select(*_counted_in("leader"))
+        leaders = state.select("key.event_id", F.col("value").cast(_STATE)["leader"].alias("leader"))
+        former = leaders.join(overtaken, F.col("event_id") == F.col("overtaken_id"), "semi")
+        return former.select(*_counted_in("leader"))
 
 
 def _counted_in(click: str) -> list[Column]:

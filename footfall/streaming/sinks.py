@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from footfall.sources.count_table import CurrentCountTable
 from footfall.sources.database import DatabaseTable
 from footfall.sources.table import Table
 from footfall.workspace import cached
@@ -36,6 +37,12 @@ def database_sink(table: DatabaseTable) -> Sink:
     return lambda rows, batch_id: table.append(rows)
 
 
+def merging_sink(table: CurrentCountTable) -> Sink:
+    """Merges each batch of totals into a table of one row per window and page. A repeat changes nothing."""
+    table.create()
+    return lambda totals, batch_id: table.merge(totals)
+
+
 def console_sink(title: str = "Batch", rows_shown: int = 20) -> Sink:
     """Prints each batch's id, its size and its first rows, untruncated."""
 

@@ -28,6 +28,17 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*columns, strict=True), key=_sort_key)
 
 
+def rows_of_sql(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return rows_of(connection.sql(sql).to_arrow_table())
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as it stands after adaptive execution has run it."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order of rows. Only doubles may differ, by 1 in 10 ** 9."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
