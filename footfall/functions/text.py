@@ -1,5 +1,6 @@
 """URLs, user agents and addresses."""
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -33,6 +34,15 @@ def canonical_url(url: Column | str) -> Column:
     return F.rtrim(F.concat(host, F.regexp_replace(page, origin, "")), F.lit("/"))
 
 
+def query_parameter(url: Column | str, name: str) -> Column:
+    """The first value of a parameter in a URL's query, decoded where it can be; null if it is absent or empty.
+
+    Unlike ``parse_url``, this also reads the many URLs that browsers send but that aren't strictly valid.
+    """
+    value = F.regexp_extract(url, rf"\A[^?#]*+\?(?:[^#]*?&)??{re.escape(name)}=([^&#]*)", 1)
+    return F.nullif(F.coalesce(F.try_url_decode(value), value), F.lit(""))
+
+
 def browser(user_agent: Column | str) -> Column:
     """``Browser`` in ``Browser/version (Device; System)``."""
     return _part_or_unknown(user_agent, r"\A([^/]*+)/")

@@ -40,8 +40,10 @@ def backtest(log: DataFrame, catalogue: DataFrame, choices: Sequence[float] = SM
         lambda window: {"past": F.collect_list("click_count").over(window.rowsBetween(-MEMORY, -1))},
     )
     forecast = _smoothed(F.col("past"), F.col("smoothing"))
+    # The series is small but costly to smooth, so it is spread over more tasks than its size would get it.
     constants = (
         series.filter(is_fitted)
+        .repartition(log.sparkSession.sparkContext.defaultParallelism, "step")
         .withColumn("smoothing", F.explode(F.lit(list(choices))))
         .groupBy("page_url", "smoothing")
         .agg(F.sum(F.abs(F.col("click_count") - forecast)).alias("error"))

@@ -2,16 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import sum_if
 from footfall.functions.text import is_known_address, is_present, names_a_bot
-from footfall.functions.time import HOUR, MINUTE, SECOND, micros, period_number, period_start, utc_day
+from footfall.functions.time import HOUR, MINUTE, SECOND, micros, period_number, period_start, shifted, utc_day
 from footfall.operators.catalogue import with_page_type
 from footfall.operators.graph import connected_components
-from footfall.operators.sessions import moves_of
-from footfall.operators.skew import with_trailing_sum
+from footfall.operators.sessions import BUSY_VISITOR_CLICKS, moves_of
+from footfall.operators.skew import split_heavy_keys, with_time_slice
 from footfall.workspace import materialize
 
 # No person clicks this often within a minute.
@@ -20,21 +20,42 @@ BOT_CLICKS_PER_MINUTE = 30
 ACCOUNT_PAGE_TYPES = ("login", "signup")
 
 
-def peak_rates(clicks: DataFrame, span: timedelta = MINUTE, min_peak: int = BOT_CLICKS_PER_MINUTE) -> DataFrame:
-    """The addresses with ``min_peak`` or more clicks in any stretch of length ``span``, and their first such peak."""
-    moments = (
-        clicks.filter(is_known_address())
-        .groupBy("ip_address", F.unix_micros("event_time").alias("moment"))
-        .agg(F.count("*").alias("clicks"))
+def peak_rates(
+    clicks: DataFrame,
+    span: timedelta = MINUTE,
+    min_peak: int = BOT_CLICKS_PER_MINUTE,
+    busy_clicks: int = BUSY_VISITOR_CLICKS,
+) -> DataFrame:
+    """The addresses with ``min_peak`` or more clicks in any stretch of length ``span``, and their first such peak.
+
+    A click raises its address's rate by one and lowers it again a span later, so the rate is a running sum. For a
+    busy address it is taken within slices of time, each of which then starts from the sum of those before.
+    """
+    steps = F.array(
+        F.struct(F.col("event_time").alias("time"), F.lit(1).alias("change"), F.lit(1).alias("clicks")),
+        F.struct(shifted("event_time", span).alias("time"), F.lit(-1).alias("change"), F.lit(0).alias("clicks")),
+    )
+    ordinary, busy = (
+        part.select("ip_address", F.inline(steps))
+        for part in split_heavy_keys(clicks.filter(is_known_address()), "ip_address", busy_clicks)
     )
-    rates = with_trailing_sum(moments, ["ip_address"], "moment", "clicks", "rate", micros(span) - 1, 4 * micros(span))
+    sums = [F.sum("change").alias("change"), F.sum("clicks").alias("clicks")]
+    peak = [F.max("rate").alias("rate"), F.min_by("time", F.struct(-F.col("rate"), "time")).alias("time")]
+    slices = (
+        with_time_slice(busy, "ip_address", "time", 5 * MINUTE, busy_clicks)
+        .groupBy("ip_address", "slice", "time")
+        .agg(*sums)
+        .unionByName(ordinary, allowMissingColumns=True)
+        .withColumn("rate", F.sum("change").over(Window.partitionBy("ip_address", "slice").orderBy("time")))
+        .groupBy("ip_address", "slice")
+        .agg(*sums, *peak)
+    )
+    rate_at_start = F.sum("change").over(Window.partitionBy("ip_address").orderBy("slice")) - F.col("change")
     return (
-        rates.groupBy("ip_address")
-        .agg(
-            F.max("rate").alias("peak_clicks"),
-            F.timestamp_micros(F.max_by("moment", F.struct("rate", -F.col("moment")))).alias("peak_time"),
-            F.sum("clicks").alias("total_clicks"),
-        )
+        slices.withColumn("rate", rate_at_start + F.col("rate"))
+        .groupBy("ip_address")
+        .agg(*peak, F.sum("clicks"))
+        .toDF("ip_address", "peak_clicks", "peak_time", "total_clicks")
         .filter(F.col("peak_clicks") >= min_peak)
     )
 

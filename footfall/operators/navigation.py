@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.text import query_parameter
 from footfall.functions.time import SECOND, micros, utc_day
 from footfall.operators.catalogue import with_page_type
 from footfall.operators.sessions import CLICK_ORDER, SESSION, moves_of, within_slice
@@ -79,6 +80,30 @@ def funnel(visits: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def source_conversions(visits: DataFrame, catalogue: DataFrame, parameter: str = "from") -> DataFrame:
+    """Per day and traffic source, the sessions that began, those that bounced and those that reached checkout.
+
+    The source is a query ``parameter`` of the session's first URL, or 'direct' without one.
+    """
+    source = F.when(F.col("previous_page").isNull(), query_parameter("page_url", parameter))
+    return (
+        with_page_type(visits, catalogue)
+        .groupBy(*SESSION)
+        .agg(
+            F.coalesce(F.max(source), F.lit("direct")).alias("source"),
+            (F.count("*") == 1).alias("bounced"),
+            F.bool_or(F.col("page_type") == "checkout").alias("converted"),
+        )
+        .groupBy(utc_day("session_start").alias("day"), "source")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if("bounced").alias("bounces"),
+            F.count_if("converted").alias("checkouts"),
+        )
+        .withColumn("conversion", F.col("checkouts") / F.col("sessions"))
+    )
+
+
 def entries_and_exits(visits: DataFrame) -> DataFrame:
     """How many sessions began on each page, ended on it, or did both with one click."""
     enters, leaves = F.col("previous_page").isNull(), F.col("next_page").isNull()

@@ -10,23 +10,30 @@ from footfall.workspace import materialize
 
 ITERATIONS = 20
 
-# A node that stands for "any page". No click has an empty URL.
-_ANYWHERE = ""
+# The number of a node that stands for "any page". Those of real pages aren't negative.
+_ANYWHERE = -1
 
 
 class PageGraph:
-    """How often each page was followed by each other, reduced from the visits once for any number of analyses."""
+    """How often each page was followed by each other, reduced from the visits once for any number of analyses.
+
+    Pages are numbered, so that the iterations shuffle eight bytes where a URL can have thousands.
+    """
 
     def __init__(self, visits: DataFrame):
-        steps = materialize(
-            visits.groupBy(F.col("page_url").alias("source"), F.col("next_page").alias("target")).count()
-        )
-        self._links = steps.dropna()
+        steps = materialize(visits.groupBy("page_url", "next_page").count())
         self._pages = materialize(
-            steps.groupBy(F.col("source").alias("page_url")).agg(
-                F.sum("count").alias("clicks"), sum_if(F.col("source") != F.col("target"), "count").alias("departures")
+            steps.groupBy("page_url")
+            .agg(
+                F.sum("count").alias("clicks"),
+                sum_if(F.col("page_url") != F.col("next_page"), "count").alias("departures"),
             )
+            .withColumn("node", F.monotonically_increasing_id())
         )
+        sources = self._pages.withColumnRenamed("node", "source")
+        targets = self._pages.select("page_url", "node", F.col("departures") == 0).toDF("next_page", "target", "dead_end")
+        # Each link has the clicks and departures of its source, and says whether its target is a dead end.
+        self._links = steps.join(sources, "page_url").join(targets, "next_page").drop("page_url", "next_page")
 
     def importance(self, damping: float = 0.85, iterations: int = ITERATIONS) -> DataFrame:
         """Each page's PageRank ``score``, with links weighted by how often they were taken.
@@ -34,47 +41,35 @@ class PageGraph:
         The score that is spread evenly, that is the undamped part and all that dead ends hold, flows through one
         extra node. An iteration then needs no total over all pages, and several can run as one plan.
         """
-        anywhere = F.lit(_ANYWHERE)
-        followed = self._with_page_of("source", self._links.filter(F.col("source") != F.col("target"))).select(
-            "source", "target", (damping * F.col("count") / F.col("departures")).alias("weight")
-        )
-        spread = self._pages.select(anywhere, "page_url", F.lit(1 / max(self._pages.count(), 1)))
-        onward = followed.union(spread)
-        to_spread_next = F.col("weight") * F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0)
-        collected = (
-            self._with_page_of("target", onward)
-            .groupBy("source")
-            .agg(anywhere.alias("target"), F.sum(to_spread_next).alias("weight"))
+        anywhere = F.lit(_ANYWHERE).cast("long")
+        followed = self._links.filter(F.col("source") != F.col("target")).select(
+            "source", "target", (damping * F.col("count") / F.col("departures")).alias("weight"), "dead_end"
         )
+        spread = self._pages.select(anywhere, "node", F.lit(1 / max(self._pages.count(), 1)), F.col("departures") == 0)
+        onward = materialize(followed.union(spread))
+        to_spread_next = F.col("weight") * F.when(F.col("dead_end"), 1.0).otherwise(1 - damping)
+        collected = onward.groupBy("source").agg(anywhere, F.sum(to_spread_next))
         # All score starts on the extra node; the first step only spreads it evenly.
         start = self._pages.sparkSession.range(1).select(anywhere.alias("node"), F.lit(1.0).alias("value"))
-        scores = propagate(onward.union(collected), start, iterations + 1)
-        return scores.filter(F.col("node") != anywhere).toDF("page_url", "score")
+        scores = propagate(onward.drop("dead_end").union(collected), start, iterations + 1)
+        return self._pages.join(scores, "node").select("page_url", F.col("value").alias("score"))
 
     def reach_probability(self, goals: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
         """The chance that a visitor who moves as visitors do gets from each page to one of ``goals``.
 
         Only routes of at most ``iterations`` clicks count.
         """
-        goals = on_pages(self._pages, goals).select(F.col("page_url").alias("node"), F.lit(1.0).alias("value"))
-        backward = (
-            self._with_page_of("source", self._links)
-            .join(goals, F.col("source") == F.col("node"), "anti")
-            .select("target", "source", F.col("count") / F.col("clicks"))
+        goals = on_pages(self._pages, goals).select("node", F.lit(1.0).alias("value"))
+        backward = self._links.join(goals.toDF("source", "value"), "source", "anti").select(
+            "target", "source", F.col("count") / F.col("clicks")
         )
         links = backward.union(goals.select("node", "node", "value")).toDF("source", "target", "weight")
         chance = F.least(F.coalesce("value", F.lit(0.0)), F.lit(1.0))
-        return self._for_every_page(propagate(links, goals, iterations)).select(
+        return self._pages.join(propagate(links, goals, iterations), "node", "left").select(
             "page_url", "clicks", chance.alias("reach_probability")
         )
 
     def depth_from(self, starts: DataFrame) -> DataFrame:
         """The fewest clicks that lead to each page from one of ``starts``; null if no route does."""
-        depths = depths_from(self._links, starts.select(F.col("page_url").alias("node")))
-        return self._for_every_page(depths).select("page_url", "depth")
-
-    def _with_page_of(self, end: str, links: DataFrame) -> DataFrame:
-        return links.join(self._pages.withColumnRenamed("page_url", end), end)
-
-    def _for_every_page(self, nodes: DataFrame) -> DataFrame:
-        return self._pages.join(nodes.withColumnRenamed("node", "page_url"), "page_url", "left")
+        depths = depths_from(self._links, on_pages(self._pages, starts))
+        return self._pages.join(depths, "node", "left").select("page_url", "depth")

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import sum_if
-from footfall.functions.text import is_present
-from footfall.functions.time import MINUTE, SECOND, micros, micros_between, period_start, seconds_between, shifted
+from footfall.functions.text import browser, device, is_present
+from footfall.functions.time import DAY, MINUTE, SECOND, micros, micros_between, period_start, seconds_between, shifted
 from footfall.operators.counts import LATENESS
 from footfall.operators.messages import MESSAGE_FIELDS, TEXT_FIELDS, decode_payload, parse_messages
 from footfall.operators.skew import exact_quantiles, with_running
-from footfall.operators.validation import CLOCK_TOLERANCE, clicks_of, is_click
+from footfall.operators.validation import CLOCK_TOLERANCE, clicks_of, is_click, is_from_future
 from footfall.workspace import materialize
 
 ALLOWANCES_SECONDS = (0, 30, 60, 120, 300, 900, 3600)
@@ -60,6 +60,24 @@ def delay_percentiles(messages: DataFrame, slot: timedelta = 10 * MINUTE, accura
     )
 
 
+def clock_faults(messages: DataFrame, max_ahead: timedelta = CLOCK_TOLERANCE, max_behind: timedelta = DAY) -> DataFrame:
+    """The browsers and devices whose clicks are stamped implausibly far ahead of or behind their arrival."""
+    is_ahead, is_behind = is_from_future(max_ahead), F.col("event_time") < shifted("broker_time", -max_behind)
+    is_faulty = is_ahead | is_behind
+    return (
+        clicks_of(parse_messages(messages))
+        .groupBy(browser("user_agent").alias("browser"), device("user_agent").alias("device"))
+        .agg(
+            F.count("*").alias("clicks"),
+            F.count_if(is_ahead).alias("ahead_clicks"),
+            F.count_if(is_behind).alias("behind_clicks"),
+            F.count_distinct(F.when(is_faulty, F.col("user_id"))).alias("faulty_users"),
+            F.min(F.when(is_faulty, F.col("broker_time"))).alias("first_fault"),
+        )
+        .filter(F.col("faulty_users") > 0)
+    )
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in the payloads, when it was seen, and whether the fixed schema expects it."""
     # The parser stops after the first value. Reading the payload as the first of exactly two array items makes it

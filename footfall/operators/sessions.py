@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.functions.time import MINUTE, SECOND, micros, micros_between, period_number
-from footfall.operators.skew import split_heavy_keys
+from footfall.functions.time import MINUTE, SECOND, micros, micros_between
+from footfall.operators.skew import split_heavy_keys, with_time_slice
 
 SESSION_GAP = 30 * MINUTE
 SESSION = ("user_id", "session_start")
@@ -14,7 +14,6 @@ CLICK_ORDER = ("event_time", "page_url")
 
 # From this many clicks on, a visitor's timeline is cut into slices that different tasks work on.
 BUSY_VISITOR_CLICKS = 20_000
-SLICE = MINUTE
 
 
 def sessionize(
@@ -35,7 +34,7 @@ def sessionize(
     work should reduce each slice first (:func:`within_slice`) and only then look at whole sessions.
     """
     ordinary, busy = split_heavy_keys(clicks.select("user_id", *CLICK_ORDER), "user_id", busy_clicks)
-    sliced = busy.distinct().withColumn("slice", period_number("event_time", min(SLICE, gap)))
+    sliced = with_time_slice(busy.distinct(), "user_id", "event_time", min(MINUTE, gap), busy_clicks)
     rows = sliced.unionByName(_borrowed_clicks(sliced, gap), allowMissingColumns=True).unionByName(
         ordinary, allowMissingColumns=True
     )
@@ -82,12 +81,18 @@ def moves_of(visits: DataFrame) -> DataFrame:
 
 def describe_sessions(visits: DataFrame) -> DataFrame:
     """One row per session: its span, its numbers of clicks and pages, and where it began and ended."""
-    return visits.groupBy(*SESSION).agg(
-        F.max("event_time").alias("session_end"),
+    pages = visits.groupBy(*SESSION, "page_url").agg(
+        F.max("event_time").alias("last_seen"),
         F.count("*").alias("clicks"),
-        F.count_distinct("page_url").alias("pages"),
-        F.max(F.when(F.col("previous_page").isNull(), F.col("page_url"))).alias("entry_page"),
-        F.max(F.when(F.col("next_page").isNull(), F.col("page_url"))).alias("exit_page"),
+        F.bool_or(F.isnull("previous_page")).alias("is_entry"),
+        F.bool_or(F.isnull("next_page")).alias("is_exit"),
+    )
+    return pages.groupBy(*SESSION).agg(
+        F.max("last_seen").alias("session_end"),
+        F.sum("clicks").alias("clicks"),
+        F.count("*").alias("pages"),
+        F.max(F.when(F.col("is_entry"), F.col("page_url"))).alias("entry_page"),
+        F.max(F.when(F.col("is_exit"), F.col("page_url"))).alias("exit_page"),
     )
 
 

@@ -5,18 +5,21 @@ into pieces of bounded size.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import ceil_div, floor_div
+from footfall.functions.time import micros, period_number
 from footfall.workspace import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 HEAVY_KEYS = 100_000
 SALTS = 1024
 ROWS_PER_SALT = 200_000
+SLICES_PER_PERIOD = 128
 
 _FIELD_OVERHEAD_BYTES = 24
 
@@ -34,7 +37,7 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     return F.broadcast(table) if size <= max_bytes else table
 
 
-def heavy_keys(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
+def heavy_keys(rows: DataFrame, key: Column | str, min_rows: int) -> DataFrame:
     """The ``key_hash`` and ``key_rows`` of the keys that have ``min_rows`` or more, small enough to broadcast.
 
     Only the :data:`HEAVY_KEYS` largest are listed. Any other is treated as an ordinary key, with the same result,
@@ -56,6 +59,19 @@ def split_heavy_keys(rows: DataFrame, key: str, min_rows: int) -> tuple[DataFram
     return rows.join(heavy, is_heavy, "anti"), rows.join(heavy, is_heavy, "semi")
 
 
+def with_time_slice(rows: DataFrame, key: str, time: str, period: timedelta, slice_rows: int) -> DataFrame:
+    """Cut each key's timeline into stretches of at most one ``period``, and add the ``slice`` that a row lies in.
+
+    Slices are numbered in order of time. A period in which a key bursts to more than ``slice_rows`` is divided again.
+    """
+    number = period_number(time, period)
+    burst = F.struct(key, number)
+    parts = F.least(F.coalesce(ceil_div(F.col("key_rows"), slice_rows), F.lit(1)), F.lit(SLICES_PER_PERIOD))
+    part = floor_div(F.pmod(F.unix_micros(time), F.lit(micros(period))) * parts, micros(period))
+    sized = rows.join(F.broadcast(heavy_keys(rows, burst, slice_rows)), F.xxhash64(burst) == F.col("key_hash"), "left")
+    return sized.select(*rows.columns, (number * SLICES_PER_PERIOD + part).alias("slice"))
+
+
 def salted_join(
     rows: DataFrame, key: str, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> Callable[[DataFrame], DataFrame]:

@@ -15,9 +15,10 @@ from footfall.functions.time import (
     shifted,
     utc_day,
 )
-from footfall.operators.catalogue import UNTYPED, critical_pages, on_pages, with_page_type
+from footfall.operators.catalogue import UNLISTED, UNTYPED, critical_pages, on_pages, with_page_type
 from footfall.operators.counts import clicks_per_page, latest_counts, newest_window_start
-from footfall.operators.skew import top_per_group, with_group_total
+from footfall.operators.skew import broadcast_if_small, top_per_group
+from footfall.workspace import materialize
 
 
 def hourly_clicks(log: DataFrame) -> DataFrame:
@@ -35,16 +36,25 @@ def hourly_clicks(log: DataFrame) -> DataFrame:
 
 def rollup(log: DataFrame) -> DataFrame:
     """Each page's clicks, busiest minute and share of all clicks per hour, day and month."""
+    hours = materialize(hourly_clicks(log))
     starts = {"hour": F.col("hour_start"), "day": period_start("hour_start", DAY), "month": month_start("hour_start")}
-    periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
-    totals = (
-        hourly_clicks(log)
-        .select("*", F.inline(F.array(*periods)))
-        .groupBy("grain", "period_start", "page_url")
+    period = ["grain", "period_start"]
+
+    def in_periods(*grains: str) -> DataFrame:
+        periods = [F.struct(F.lit(grain).alias("grain"), starts[grain].alias("period_start")) for grain in grains]
+        return hours.select(F.inline(F.array(*periods)), "page_url", "clicks", "peak_minute_clicks")
+
+    longer = (
+        in_periods("day", "month")
+        .groupBy(*period, "page_url")
         .agg(F.sum("clicks").alias("clicks"), F.max("peak_minute_clicks").alias("peak_minute_clicks"))
     )
-    return with_group_total(totals, ["grain", "period_start"], "clicks", "period_clicks", "page_url").select(
-        *totals.columns, (F.col("clicks") / F.col("period_clicks")).alias("share")
+    site = in_periods(*starts).groupBy(*period).agg(F.sum("clicks").alias("site_clicks"))
+    return (
+        in_periods("hour")
+        .union(longer)
+        .join(broadcast_if_small(site), period)
+        .select(*longer.columns, (F.col("clicks") / F.col("site_clicks")).alias("share"))
     )
 
 
@@ -121,3 +131,26 @@ def canonical_totals(log: DataFrame) -> DataFrame:
         .groupBy(canonical_url("page_url").alias("canonical_url"))
         .agg(F.count("*").alias("url_variants"), F.sum("total_clicks").alias("total_clicks"))
     )
+
+
+def catalogue_gaps(log: DataFrame, catalogue: DataFrame, site: str) -> DataFrame:
+    """The site's pages on which the traffic and the catalogue disagree, compared by canonical URL.
+
+    The ``finding`` is 'unlisted' for clicks on a page that the catalogue lacks, 'retired' for clicks on one without
+    weight, and 'unvisited' for a page that has weight but no click.
+    """
+    url, root = F.col("canonical_url"), canonical_url(F.lit(site))
+    visited = canonical_totals(log).filter((url == root) | url.startswith(F.concat(root, F.lit("/"))))
+    listed = catalogue.groupBy(canonical_url("page_url").alias("canonical_url")).agg(F.max("weight").alias("weight"))
+    clicks, weight = F.col("total_clicks"), F.col("weight")
+    finding = (
+        F.when(weight.isNull(), UNLISTED)
+        .when((weight <= 0) & (clicks > 0), "retired")
+        .when((weight > 0) & (clicks == 0), "unvisited")
+    )
+    return (
+        visited.join(listed, "canonical_url", "full")
+        .fillna({"total_clicks": 0})
+        .select(url, finding.alias("finding"), clicks)
+        .dropna()
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import audience
-from footfall.plans.inputs import CLICKS, read_clicks
+from footfall.plans.inputs import CLICKS, CLIENTS, read_clicks
 from footfall.sources.table import Partitioning, Table
 from footfall.workspace import work_folder
 
@@ -14,16 +14,10 @@ def browser_device_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.client_traffic(read_clicks(spark, data_dir))
 
 
-CLIENT_TRAFFIC_SQL = f"""WITH {CLICKS}, agents AS (
-    SELECT *, CASE WHEN contains(user_agent, '/') THEN split_part(user_agent, '/', 1) END AS product,
-           CASE WHEN contains(user_agent, '(')
-                THEN replace(substr(user_agent, strpos(user_agent, '(') + 1), ')', ';') END AS details
-    FROM clicks
-)
-SELECT date_trunc('hour', event_time) AS hour_start, coalesce(nullif(product, ''), 'unknown') AS browser,
-       CASE WHEN strpos(details, ';') > 1 THEN split_part(details, ';', 1) ELSE 'unknown' END AS device,
-       count(*) AS clicks, count(DISTINCT user_id) AS users
-FROM agents GROUP BY ALL"""
+CLIENT_TRAFFIC_SQL = f"""WITH {CLICKS}, {CLIENTS}
+SELECT date_trunc('hour', event_time) AS hour_start, browser, device, count(*) AS clicks,
+       count(DISTINCT user_id) AS users
+FROM clients GROUP BY ALL"""
 
 
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import counts, traffic
-from footfall.plans.inputs import CATALOGUE, MINUTE_COUNTS, read_catalogue, read_count_log
+from footfall.plans.inputs import CATALOGUE, MINUTE_COUNTS, SITE, read_catalogue, read_count_log, site_of
 
 _HOURS = f"""{MINUTE_COUNTS}, hours AS (
     SELECT date_trunc('hour', window_start) AS hour_start, page_url, sum(click_count)::BIGINT AS clicks
@@ -115,13 +115,34 @@ def canonical_page_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.canonical_totals(read_count_log(spark, data_dir))
 
 
-CANONICAL_CLICKS_SQL = f"""WITH {MINUTE_COUNTS}, cut AS (
-    SELECT *, split_part(split_part(trim(page_url, ' ' || chr(9) || chr(13) || chr(10)), '?', 1), '#', 1) AS url
-    FROM counts
-), parts AS (
-    SELECT *, regexp_extract(url, '^[hH][tT][tT][pP][sS]?://[^/]*') AS origin FROM cut
+_CANONICAL = f"""{MINUTE_COUNTS}, {CATALOGUE}, cut AS (
+    SELECT page_url,
+           split_part(split_part(trim(page_url, ' ' || chr(9) || chr(13) || chr(10)), '?', 1), '#', 1) AS url,
+           regexp_extract(url, '^[hH][tT][tT][pP][sS]?://[^/]*') AS origin
+    FROM (SELECT page_url FROM counts UNION SELECT page_url FROM catalogue)
+), canonical AS (
+    SELECT page_url,
+           rtrim(translate(split_part(origin, '://', 2), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                 || substr(url, length(origin) + 1), '/') AS canonical_url
+    FROM cut
+)"""
+
+CANONICAL_CLICKS_SQL = f"""WITH {_CANONICAL}
+SELECT canonical_url, count(DISTINCT page_url) AS url_variants, sum(click_count)::BIGINT AS total_clicks
+FROM counts JOIN canonical USING (page_url) GROUP BY ALL"""
+
+
+def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site's pages that get clicks but are unlisted or retired, and the listed pages that get none."""
+    return traffic.catalogue_gaps(read_count_log(spark, data_dir), read_catalogue(spark, data_dir), site_of(spark))
+
+
+CATALOGUE_GAPS_SQL = f"""WITH {_CANONICAL}, pages AS (
+    SELECT canonical_url, coalesce(sum(click_count), 0)::BIGINT AS total_clicks, max(weight) AS weight
+    FROM canonical LEFT JOIN counts USING (page_url) LEFT JOIN catalogue USING (page_url)
+    WHERE 'https://' || split_part(canonical_url, '/', 1) = '{SITE}' GROUP BY ALL
 )
-SELECT rtrim(translate(split_part(origin, '://', 2), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-             || substr(url, length(origin) + 1), '/') AS canonical_url,
-       count(DISTINCT page_url) AS url_variants, sum(click_count)::BIGINT AS total_clicks
-FROM parts GROUP BY ALL"""
+SELECT canonical_url,
+       CASE WHEN weight IS NULL THEN 'unlisted' WHEN weight <= 0 AND total_clicks > 0 THEN 'retired'
+            WHEN weight > 0 AND total_clicks = 0 THEN 'unvisited' END AS finding, total_clicks
+FROM pages WHERE finding IS NOT NULL"""

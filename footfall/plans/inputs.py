@@ -107,6 +107,18 @@ MESSAGE_CLICKS = f"""{MESSAGES}, clicks AS (
     SELECT * FROM messages WHERE user_id <> '' AND page_url <> '' AND event_time IS NOT NULL
 )"""
 
+# Either kind of clicks, with the browser and device in their user agent.
+CLIENTS = """agents AS (
+    SELECT *, CASE WHEN contains(user_agent, '/') THEN split_part(user_agent, '/', 1) END AS product,
+           CASE WHEN contains(user_agent, '(')
+                THEN replace(substr(user_agent, strpos(user_agent, '(') + 1), ')', ';') END AS details
+    FROM clicks
+), clients AS (
+    SELECT *, coalesce(nullif(product, ''), 'unknown') AS browser,
+           CASE WHEN strpos(details, ';') > 1 THEN split_part(details, ';', 1) ELSE 'unknown' END AS device
+    FROM agents
+)"""
+
 # The columns of a count of clicks per minute and page.
 PAGE_MINUTES = """date_trunc('minute', event_time) AS window_start,
     date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end, page_url, count(*) AS click_count"""

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.time import DAY
 from footfall.plans.inputs import (
     CATALOGUE,
     MESSAGE_CLICKS,
@@ -159,7 +160,7 @@ WHERE page_type = 'cart' AND event_time + INTERVAL 17 MINUTE < (SELECT max(broke
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly page totals, kept up to date while the running minute totals arrive in three unordered batches."""
-    view = HourlyTotals(spark, work_folder(spark, "hourly-totals"))
+    view = HourlyTotals(spark, work_folder(spark, "hourly-totals"), partition_length=DAY)
     replay = Replay.shuffled(read_count_log(spark, data_dir), batches=3)
     with running(view.start(replay.stream(), new_job(spark, "hourly-rollup", timedelta(0)))) as queries:
         replay.feed(queries)

@@ -80,6 +80,24 @@ SELECT session_start::DATE AS day, count(*) AS sessions,
 FROM routes GROUP BY day"""
 
 
+def traffic_source_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many sessions each traffic source brought, and how many of them bounced or reached checkout."""
+    return navigation.source_conversions(read_visits(spark, data_dir), read_catalogue(spark, data_dir))
+
+
+SOURCE_CONVERSIONS_SQL = f"""WITH {VISITS}, {CATALOGUE}, sessions AS (
+    SELECT session_start, count(*) AS clicks, count(*) FILTER (page_type = 'checkout') > 0 AS converted,
+           regexp_extract(split_part(arg_min(page_url, step), '#', 1), '(?s)[?](.*)', 1) AS query
+    FROM visits LEFT JOIN catalogue USING (page_url) GROUP BY user_id, session_start
+)
+SELECT session_start::DATE AS day,
+       coalesce(nullif(url_decode(replace(regexp_extract('&' || query, '&from=([^&]*)', 1), '+', ' ')), ''), 'direct')
+           AS source,
+       count(*) AS sessions, count(*) FILTER (clicks = 1) AS bounces, count(*) FILTER (converted) AS checkouts,
+       checkouts / count(*) AS conversion
+FROM sessions GROUP BY day, source"""
+
+
 def entry_exit_bounce_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """On which pages visitors arrive, leave, or leave at once."""
     return navigation.entries_and_exits(read_visits(spark, data_dir))

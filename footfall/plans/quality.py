@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import quality
 from footfall.operators.counts import overcount_audit
-from footfall.plans.inputs import MESSAGE_CLICKS, MESSAGES, MINUTE_COUNTS, read_count_log, read_messages
+from footfall.plans.inputs import CLIENTS, MESSAGE_CLICKS, MESSAGES, MINUTE_COUNTS, read_count_log, read_messages
 from footfall.sources.datasets import read_table
 
 
@@ -30,6 +30,21 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delay_percentiles(read_messages(spark, data_dir))
 
 
+def client_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which browsers and devices send the wrong times that close windows early or make clicks too late."""
+    return quality.clock_faults(read_messages(spark, data_dir))
+
+
+CLOCK_FAULTS_SQL = f"""WITH {MESSAGE_CLICKS}, {CLIENTS}, judged AS (
+    SELECT *, event_time > broker_time + INTERVAL 2 MINUTE AS ahead, event_time < broker_time - INTERVAL 1 DAY AS behind
+    FROM clients
+)
+SELECT browser, device, count(*) AS clicks, count(*) FILTER (ahead) AS ahead_clicks,
+       count(*) FILTER (behind) AS behind_clicks, count(DISTINCT user_id) FILTER (ahead OR behind) AS faulty_users,
+       min(broker_time) FILTER (ahead OR behind) AS first_fault
+FROM judged GROUP BY ALL HAVING faulty_users > 0"""
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that producers send, including those that the fixed schema ignores or coerces."""
     return quality.schema_drift(read_messages(spark, data_dir))

@@ -112,7 +112,9 @@ class Table:
         load = self._as_stored(rows).withColumn(_LOAD, F.lit(load_id))
         if may_be_stored and self._has_data():
             load = load.exceptAll(self._scan().filter(F.col(_LOAD) == load_id).select(*load.columns))
-        self._write(load, self.path)
+        # Otherwise every task would add a small file with every load. Streams switch adaptive execution off.
+        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self._write(load.hint("rebalance", *self._partition_columns), self.path)
 
     def replace(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table itself, the whole content of the given partitions.

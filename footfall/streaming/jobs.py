@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -30,6 +31,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A query copies the session's settings when it starts, so two threads must not change them at once.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -70,16 +74,10 @@ class StreamJob:
         depends on the messages and their batches alone, not on how long the job stood idle in between.
         """
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": interval_text(self.interval)}
-        settings = {
-            **{key: value for key, value in self._defaults(spark).items() if spark.conf.get(key, None) is None},
-            **PARQUET_SETTINGS,
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
-        }
-        # A query copies the session's settings when it starts.
-        with session_settings(spark, settings):
+        with _STARTING, session_settings(spark, self._settings(spark, idle_batches)):
             return writer.queryName(self.name).option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def _defaults(self, spark: SparkSession) -> dict[str, str]:
+    def _settings(self, spark: SparkSession, idle_batches: bool) -> dict[str, str]:
         defaults = dict(STATE_SETTINGS)
         if runs_in_one_process(spark):
             # Every batch commits every state partition, and their number is fixed by the first run.
@@ -89,7 +87,11 @@ class StreamJob:
                 defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
                     f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
                 )
-        return defaults
+        return {
+            **{key: value for key, value in defaults.items() if spark.conf.get(key, None) is None},
+            **PARQUET_SETTINGS,
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
+        }
 
 
 class LiveView(Protocol):

@@ -10,10 +10,11 @@ from footfall.functions.time import MINUTE, micros, period_number, period_start,
 from footfall.operators.catalogue import with_page_type
 from footfall.operators.messages import parse_messages
 from footfall.operators.sessions import SESSION_GAP, moves_of, sessionize
+from footfall.operators.skew import broadcast_if_small
 from footfall.operators.validation import is_click
 from footfall.streaming.incremental import ArrivalClock, History, Ledger, Span, came_before
 from footfall.streaming.jobs import StreamJob
-from footfall.workspace import cached, materialize
+from footfall.workspace import cached
 
 
 class PageFlow:
@@ -34,8 +35,10 @@ class PageFlow:
             with cached(clicks):
                 affected = history.near(history.add(clicks, batch_id))
                 if batch_id:
-                    affected = affected.join(materialize(clicks.select("user_id").distinct()), "user_id", "semi")
-            self._ledger.book(self._moves(affected.filter(came_before(batch_id))), self._moves(affected), batch_id)
+                    # Hashes keep the list small. A visitor who matches by chance only adds moves that cancel out.
+                    active = clicks.select("user_id").distinct().select(F.xxhash64("user_id").alias("active"))
+                    affected = affected.join(broadcast_if_small(active), F.xxhash64("user_id") == active.active, "semi")
+                self._ledger.book(self._moves(affected.filter(came_before(batch_id))), self._moves(affected), batch_id)
 
         return job.write_updates(job.clicks(messages).select("event_time", "user_id", "page_url"), update)
 

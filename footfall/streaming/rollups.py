@@ -1,40 +1,58 @@
 """Hourly totals that follow a stream of running minute totals."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.time import HOUR
+from footfall.functions.time import HOUR, period_start
 from footfall.operators.counts import latest_counts
-from footfall.operators.traffic import hourly_clicks
-from footfall.sources.count_table import COUNT_ORDER, COUNT_SCHEMA
 from footfall.sources.table import Table, by_period
 from footfall.streaming.jobs import StreamJob
 from footfall.workspace import cached
 
+_COLUMNS = (
+    "hour_start timestamp, page_url string, clicks bigint, active_minutes bigint, "
+    "minutes array<struct<window_start: timestamp, click_count: bigint>>"
+)
+
 
 class HourlyTotals:
     """One row per hour and page, with its ``clicks`` and ``active_minutes``.
 
-    The job keeps the minute totals that it has seen in its checkpoint, and rebuilds the hours that a batch touches
-    from them. No total is too late, and neither the order of batches nor a repeated one changes the result.
+    A stored row also lists the up to 60 minute counts that it adds up, so a larger total replaces its minute's earlier
+    one. No total is too late, and neither the order of batches nor a repeated one changes the result.
+
+    A batch rewrites the partitions that it touches. A ``partition_length`` of an hour suits a live stream; one of a
+    day suits batches that range over the whole history.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        columns = "hour_start timestamp, page_url string, clicks bigint, active_minutes bigint"
-        self._table = Table(spark, path, columns, by_period("hour", "hour_start", HOUR), ["page_url"])
+    def __init__(self, spark: SparkSession, path: str, partition_length: timedelta = HOUR):
+        partitioning = by_period("period", "hour_start", partition_length)
+        self._table = Table(spark, path, _COLUMNS, partitioning, ["hour_start", "page_url"])
 
     def start(self, totals: DataFrame, job: StreamJob) -> StreamingQuery:
-        by_hour = by_period("hour", "window_start", HOUR)
-        minutes = Table(self._table.spark, f"{job.checkpoint}/minutes", COUNT_SCHEMA, by_hour).create()
         self._table.create()
-
-        def update(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                if hours := minutes.partitions_of(batch):
-                    minutes.append(latest_counts(batch).repartitionByRange(*COUNT_ORDER))
-                    self._table.replace(hours, hourly_clicks(minutes.read(hours)))
-
-        return job.write_updates(totals, update)
+        return job.write_updates(totals.withColumn("hour_start", period_start("window_start", HOUR)), self._merge)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("hour")
+        return self._table.read().drop("minutes", "period")
+
+    def _merge(self, totals: DataFrame, batch_id: int) -> None:
+        with cached(totals.select("hour_start", "page_url", "window_start", "click_count")) as incoming:
+            if periods := self._table.partitions_of(incoming):
+                stored = self._table.read(periods).select("hour_start", "page_url", F.inline("minutes"))
+                self._table.replace(periods, _by_hour(stored.union(incoming)))
+
+
+def _by_hour(totals: DataFrame) -> DataFrame:
+    return (
+        latest_counts(totals, ["hour_start", "page_url"])
+        .groupBy("hour_start", "page_url")
+        .agg(
+            F.sum("click_count").alias("clicks"),
+            F.count("*").alias("active_minutes"),
+            F.collect_list(F.struct("window_start", "click_count")).alias("minutes"),
+        )
+    )

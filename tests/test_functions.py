@@ -75,6 +75,16 @@ def test_canonical_url(spark):
     assert applied(spark, text.canonical_url, cases) == cases
 
 
+def test_query_parameter(spark):
+    cases = {
+        "/a?from=app%20push": "app push",
+        "/a b?q=|&from=mail&from=second#top": "mail",
+        "/a?from=100%": "100%",
+        **dict.fromkeys(["/a", "/a?from=", "/a?notfrom=x", "/a#b?from=x", "/from=x", None]),
+    }
+    assert applied(spark, lambda url: text.query_parameter(url, "from"), cases) == cases
+
+
 def test_browser_and_device(spark):
     cases = {
         "Fox Lite/1.0 (Phone; OS 1) Engine/2": "Fox Lite|Phone",

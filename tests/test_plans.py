@@ -64,11 +64,13 @@ SQL_OF_PLAN = {
     dashboard.critical_page_series: dashboard.CRITICAL_SERIES_SQL,
     dashboard.page_type_traffic_share: dashboard.TYPE_SHARES_SQL,
     dashboard.canonical_page_clicks: dashboard.CANONICAL_CLICKS_SQL,
+    dashboard.catalogue_coverage: dashboard.CATALOGUE_GAPS_SQL,
     incidents.page_traffic_spikes: incidents.SPIKES_SQL,
     incidents.critical_page_drops: incidents.CRITICAL_DROPS_SQL,
     incidents.traffic_outages: incidents.OUTAGES_SQL,
     quality.ingest_health_per_minute: quality.INGEST_HEALTH_SQL,
     quality.payload_schema_drift: quality.SCHEMA_DRIFT_SQL,
+    quality.client_clock_faults: quality.CLOCK_FAULTS_SQL,
     quality.event_field_profile: quality.FIELD_PROFILE_SQL,
     quality.lateness_allowance_report: quality.LATENESS_LOSSES_SQL,
     quality.count_log_overcount_audit: quality.OVERCOUNT_AUDIT_SQL,
@@ -79,6 +81,7 @@ SQL_OF_PLAN = {
     navigation.page_transitions: navigation.TRANSITIONS_SQL,
     navigation.top_navigation_paths: navigation.TOP_PATHS_SQL,
     navigation.checkout_funnel: navigation.FUNNEL_SQL,
+    navigation.traffic_source_conversions: navigation.SOURCE_CONVERSIONS_SQL,
     navigation.entry_exit_bounce_pages: navigation.ENTRIES_AND_EXITS_SQL,
     navigation.page_dwell_time: navigation.DWELL_TIMES_SQL,
     navigation.products_viewed_together: navigation.VIEWED_TOGETHER_SQL,

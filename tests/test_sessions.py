@@ -7,8 +7,10 @@ from footfall.functions.time import SECOND
 from footfall.models.checkout import session_openings
 from footfall.operators import navigation
 from footfall.operators.affinity import viewed_together
+from footfall.operators.bots import peak_rates
 from footfall.operators.sessions import describe_sessions, sessionize
 from footfall.plans import navigation as plans
+from footfall.plans.bots import PEAK_RATES_SQL
 from footfall.plans.inputs import read_clicks
 from footfall.session import session_settings
 from tests.building import at, event, frame
@@ -57,14 +59,19 @@ def test_shared_sessions_add_up_over_chunks_and_batches(spark, sliced_visits, ca
         assert_matches_sql(together, plans.VIEWED_TOGETHER_SQL, awkward_dir)
 
 
-def test_one_endless_session_is_spread_over_all_tasks(spark):
+def test_peak_rates_cross_slices(spark, awkward_dir):
+    assert_matches_sql(peak_rates(read_clicks(spark, awkward_dir), busy_clicks=3), PEAK_RATES_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("micros_apart", [1_000_000, 1000], ids=["over hours", "within a minute"])
+def test_one_endless_session_is_spread_over_all_tasks(spark, micros_apart):
     crawl = spark.range(60_000).select(
         F.lit("crawler").alias("user_id"),
-        F.timestamp_seconds("id").alias("event_time"),
+        F.timestamp_micros(F.col("id") * micros_apart).alias("event_time"),
         (F.col("id") % 50).cast("string").alias("page_url"),
     )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tasks = rows_of(sessionize(crawl).groupBy(F.spark_partition_id(), "session_start").count())
+        tasks = rows_of(sessionize(crawl, busy_clicks=500).groupBy(F.spark_partition_id(), "session_start").count())
     assert {start for _, start, _ in tasks} == {at("1970-01-01")}
     assert sum(clicks for *_, clicks in tasks) == 60_000
     assert max(clicks for *_, clicks in tasks) < 60_000 / 5
