@@ -5,13 +5,13 @@ import inspect
 import pkgutil
 import re
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import plans
-from footfall.functions.time import HOUR, MINUTE, SECOND
+from footfall.functions.time import HOUR, MINUTE, SECOND, month_key_of
 from footfall.operators.catalogue import catalogue_of
 from footfall.operators.counts import LATENESS, clicks_per_page, latest_window
 from footfall.operators.validation import clicks_of
@@ -21,6 +21,7 @@ from footfall.sources.count_table import CountTable, CurrentCountTable
 from footfall.sources.database import URL_VARIABLE, DatabaseTable, configured_url
 from footfall.sources.datasets import SCHEMAS, stream_parquet
 from footfall.sources.quarantine import QuarantineTable
+from footfall.sources.table import TableMismatchError
 from footfall.sources.topics import FolderTopic, KafkaTopic, Topic
 from footfall.streaming.alerts import CriticalPageAlerts
 from footfall.streaming.counting import EventArchive, start_pipeline, start_publishing
@@ -57,9 +58,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, plan in available_plans().items():
             print(f"{name:32} {inspect.getdoc(plan).splitlines()[0]}")
         return
+    if spark is None:
+        spark = build_session(f"footfall {options.command}")
+        spark.sparkContext.setLogLevel(options.log_level)
     try:
-        options.run(spark or build_session(f"footfall {options.command}"), options)
-    except UsageError as error:
+        options.run(spark, options)
+    except (UsageError, TableMismatchError, FileNotFoundError) as error:
         parser.error(str(error))
 
 
@@ -83,6 +87,13 @@ def duration(text: str) -> timedelta:
     return int(parts[1]) * _UNITS[parts[2]]
 
 
+def window_length(text: str) -> timedelta:
+    length = duration(text)
+    if not length:
+        raise argparse.ArgumentTypeError("a window must be longer than zero")
+    return length
+
+
 def setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not (key and equals):
@@ -131,7 +142,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    months = _stored_counts(spark, options).compact(options.before, options.since)
+    # The newest stored month may be a wrong clock's, so the calendar decides which month is still being written.
+    months = _stored_counts(spark, options).compact(options.before or month_key_of(datetime.now(UTC)), options.since)
     print("Compacted months:", ", ".join(map(str, months)) or "none")
 
 
@@ -141,7 +153,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     store = _stored_counts(spark, options) if options.table else _database_table(spark, options)
-    log = store.between(options.start, options.end)
+    log = store.between(options.start, options.end or datetime.now(UTC))
     clicks_per_page(log).orderBy("total_clicks", ascending=False).show(options.rows, truncate=False)
     latest_window(log, length=options.window).orderBy("click_count", ascending=False).show(options.rows, truncate=False)
 
@@ -186,7 +198,7 @@ def _stored_counts(spark: SparkSession, options: argparse.Namespace) -> CountTab
     table = CountTable(spark, options.table, options.window)
     if not table.exists():
         raise UsageError(f"there is no table in {options.table}")
-    return table
+    return table.create()
 
 
 def _database_table(spark: SparkSession, options: argparse.Namespace) -> DatabaseTable:
@@ -198,6 +210,7 @@ def _database_table(spark: SparkSession, options: argparse.Namespace) -> Databas
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description="Clickstream analytics on PySpark.")
+    parser.add_argument("--log-level", default="WARN", help="level of Spark's log (default: WARN)")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable[[SparkSession, argparse.Namespace], None], purpose: str):
@@ -237,7 +250,7 @@ def _parser() -> argparse.ArgumentParser:
 
     compact = command("compact", _compact, "rewrite closed months to one row per window and page")
     compact.add_argument("--table", required=True, help="folder of the count table")
-    compact.add_argument("--before", type=int, metavar="YYYYMM", help="first open month (default: the newest stored)")
+    compact.add_argument("--before", type=int, metavar="YYYYMM", help="first open month (default: the current one)")
     compact.add_argument("--since", type=int, default=0, metavar="YYYYMM", help="first month to compact")
     _add_window(compact)
 
@@ -253,7 +266,7 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--database-table", help=f"table in the database at ${URL_VARIABLE}")
     _add_settings(dashboard, "--jdbc-option", "option of Spark's JDBC source")
     dashboard.add_argument("--start", type=datetime.fromisoformat, help="first time to include, in UTC unless zoned")
-    dashboard.add_argument("--end", type=datetime.fromisoformat, help="first time to leave out")
+    dashboard.add_argument("--end", type=datetime.fromisoformat, help="first time to leave out (default: now)")
     dashboard.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
     _add_window(dashboard)
 
@@ -291,7 +304,7 @@ def _add_job(parser: argparse.ArgumentParser, required: bool = True) -> None:
 
 
 def _add_window(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--window", type=duration, default=MINUTE, help="length of a counting window (default: 1m)")
+    parser.add_argument("--window", type=window_length, default=MINUTE, help="length of a window (default: 1m)")
 
 
 def _add_settings(parser: argparse.ArgumentParser, flag: str, purpose: str) -> None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +17,23 @@ COUNT_COLUMNS = ("window_start", "window_end", "page_url", "click_count")
 COUNT_ORDER = ("window_start", "page_url")
 
 
-class CountTable(Table):
+class _WindowCounts(Table):
+    """Counts of windows of one length. Those of another length would be mistaken for larger totals."""
+
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning, window: timedelta):
+        super().__init__(spark, path, COUNT_SCHEMA, partitioning, COUNT_ORDER)
+        self.window = window
+
+    def create(self) -> Self:
+        super().create().pin("window", str(self.window))
+        return self
+
+
+class CountTable(_WindowCounts):
     """The count log that the streaming job appends to: partitioned by ``month``, sorted by time and page."""
 
     def __init__(self, spark: SparkSession, path: str, window: timedelta = MINUTE):
-        super().__init__(spark, path, COUNT_SCHEMA, Partitioning("month", month_key("window_start")), COUNT_ORDER)
-        self.window = window
+        super().__init__(spark, path, Partitioning("month", month_key("window_start")), window)
 
     def between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The stored rows whose window starts in a half-open range, from only the months that it touches."""
@@ -59,15 +71,14 @@ class CountTable(Table):
         self.replace(month, other_days.unionByName(recount.filter(that_day)))
 
 
-class CurrentCountTable(Table):
+class CurrentCountTable(_WindowCounts):
     """Exactly one row per window and page, so that plain sums are right.
 
     It is partitioned by ``hour`` since 1970, which keeps what a merge has to rewrite small.
     """
 
     def __init__(self, spark: SparkSession, path: str, window: timedelta = MINUTE):
-        super().__init__(spark, path, COUNT_SCHEMA, by_period("hour", "window_start", HOUR), COUNT_ORDER)
-        self.window = window
+        super().__init__(spark, path, by_period("hour", "window_start", HOUR), window)
 
     def merge(self, totals: DataFrame) -> None:
         """Insert new windows and pages, and keep the larger count of stored ones. Merging again changes nothing."""

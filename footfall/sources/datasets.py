@@ -25,12 +25,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a Parquet file or folder as a stream. By default a batch takes all files that are waiting."""
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet file or folder as a stream. A batch takes all files that are waiting."""
     reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Location(spark, path).is_folder():
+    source = Location(spark, path)
+    if not source.exists():
+        raise FileNotFoundError(f"there is no table at {path}")
+    if source.is_folder():
         return reader.parquet(path)
     # A stream refuses the path of a single file, but takes a pattern that matches only that file.
     folder, slash, name = path.rpartition("/")

@@ -18,6 +18,10 @@ from footfall.workspace import PARQUET_SETTINGS
 _LOAD = "load_id"
 
 
+class TableMismatchError(ValueError):
+    """A folder holds a table that the job at hand would spoil."""
+
+
 class Partitioning(NamedTuple):
     """An integer partition column, and the expression that derives it from a row."""
 
@@ -66,13 +70,18 @@ class Table:
 
     def create(self) -> Self:
         """Create the table if it is absent. An existing one keeps its rows, but must have the same columns."""
-        declared = self._root / "_columns"
-        if not declared.exists():
-            declared.write_text(self._declaration)
-        elif declared.read_text() != self._declaration:
-            raise ValueError(f"{self.path} holds a table with other columns: {declared.read_text()}")
+        self.pin("columns", self._declaration)
         return self
 
+    def pin(self, name: str, value: str) -> None:
+        """Record a property of the table the first time, and from then on refuse any other value for it."""
+        record = self._root / f"_{name}"
+        pinned = record.read_text() if record.exists() else ""
+        if not pinned:
+            record.write_text(value)
+        elif pinned != value:
+            raise TableMismatchError(f"{self.path} holds a table with {name} {pinned}, not {value}")
+
     def register(self, name: str) -> None:
         """Make the table, with the partitions that it has now, available to SQL and BI tools under a name."""
         partitioned = f"PARTITIONED BY ({self._partitioning.name} int)" if self._partitioning else ""
@@ -158,8 +167,10 @@ class Table:
 
     def _write(self, rows: DataFrame, path: str) -> None:
         ordered = rows.sortWithinPartitions(*self._file_order) if self._file_order else rows
+        # With the default attempt number, a commit would also publish what a killed write has left behind.
+        writer = ordered.write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         with session_settings(rows.sparkSession, PARQUET_SETTINGS):
-            ordered.write.mode("append").partitionBy(self._partition_columns).parquet(path)
+            writer.mode("append").partitionBy(self._partition_columns).parquet(path)
 
     def _scan(self, partitions: Collection[int] | None = None) -> DataFrame:
         schema = ", ".join([self._declaration, f"{_LOAD} string", *(f"{name} int" for name in self._partition_columns)])

@@ -99,7 +99,7 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str, keys: str):
         self._keys = StructType.fromDDL(keys).fieldNames()
         self._table = Table(spark, path, f"{keys}, amount bigint", Partitioning("month", month_key(self._keys[0])))
-        self._store = TableSink(self._table)
+        self._store = TableSink(self._table, exclusive=True)
 
     def book(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
         """Store how a batch changed the result. Rows count 1 each unless they have an ``amount``."""

@@ -55,6 +55,10 @@ class StreamJob:
         """A job with the same settings that runs beside this one, with its own name and checkpoint."""
         return replace(self, name=f"{self.name}-{purpose}", checkpoint=f"{self.checkpoint}/{purpose}")
 
+    def has_run(self, spark: SparkSession) -> bool:
+        """Whether the checkpoint holds a position to go on from."""
+        return bool(Location(spark, f"{self.checkpoint}/offsets").names())
+
     def clicks(self, messages: DataFrame) -> DataFrame:
         return clicks_of(parse_messages(messages), self.max_ahead)
 
@@ -122,14 +126,14 @@ def running(*queries: StreamingQuery) -> Iterator[tuple[StreamingQuery, ...]]:
             query.stop()
 
 
-def wait_for(*queries: StreamingQuery, meanwhile: Callable[[], None] | None = None, poll_seconds: int = 5) -> None:
-    """Block until all queries have ended, calling ``meanwhile`` now and then and at the end.
+def wait_for(*queries: StreamingQuery, meanwhile: Callable[[], None] | None = None) -> None:
+    """Block until all queries have ended, calling ``meanwhile`` about every second and at the end.
 
     If one fails, the others are stopped and its error is raised.
     """
     with running(*queries):
         active = list(queries)
         while active:
-            active = [query for query in active if not query.awaitTermination(poll_seconds)]
+            active = [query for query in active if not query.awaitTermination(1 / len(active))]
             if meanwhile:
                 meanwhile()

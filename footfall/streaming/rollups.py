@@ -31,9 +31,10 @@ class HourlyTotals:
     def __init__(self, spark: SparkSession, path: str, partition_length: timedelta = HOUR):
         partitioning = by_period("period", "hour_start", partition_length)
         self._table = Table(spark, path, _COLUMNS, partitioning, ["hour_start", "page_url"])
+        self._partition_length = partition_length
 
     def start(self, totals: DataFrame, job: StreamJob) -> StreamingQuery:
-        self._table.create()
+        self._table.create().pin("partition_length", str(self._partition_length))
         return job.write_updates(totals.withColumn("hour_start", period_start("window_start", HOUR)), self._merge)
 
     def read(self) -> DataFrame:

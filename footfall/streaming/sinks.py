@@ -16,16 +16,20 @@ class TableSink:
     """Appends each batch to a table exactly once, also when a restart repeats it.
 
     A load is named after the batch and the query's id, which lives in the checkpoint. A job that lost its checkpoint
-    and counts batches from 0 again therefore adds to the earlier rows instead of being mistaken for them.
+    and counts batches from 0 again therefore adds to the earlier rows instead of being mistaken for them. Where
+    that would count everything twice, make the sink ``exclusive``: the table then refuses any other query.
     """
 
-    def __init__(self, table: Table):
+    def __init__(self, table: Table, exclusive: bool = False):
         self._table = table.create()
+        self._exclusive = exclusive
         self._unattempted: tuple[str, int] | None = None
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         may_be_stored = self._unattempted != (query_id, batch_id)
+        if may_be_stored and self._exclusive:
+            self._table.pin("writer", f"query {query_id}")
         self._unattempted = None
         self._table.append_load(rows, f"{query_id}/{batch_id}", may_be_stored)
         self._unattempted = (query_id, batch_id + 1)

@@ -132,7 +132,7 @@ class LiveSessions:
             .groupBy("user_id", F.session_window("event_time", interval_text(self._gap)))
             .agg(F.max("event_time").alias("max"), F.count("*").alias("count"))
         )
-        return job.write_final(self._described(sessions), TableSink(self._table))
+        return job.write_final(self._described(sessions), TableSink(self._table, exclusive=True))
 
     def read(self) -> DataFrame:
         """The sessions that have closed."""

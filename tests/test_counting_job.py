@@ -11,6 +11,7 @@ from footfall.functions.time import MINUTE
 from footfall.plans import replays
 from footfall.sources.count_table import CountTable, CurrentCountTable
 from footfall.sources.quarantine import QuarantineTable
+from footfall.sources.table import TableMismatchError
 from footfall.streaming.counting import EventArchive, start_final_page_counts, start_page_counts, start_pipeline
 from footfall.streaming.health import HealthLog
 from footfall.streaming.jobs import StreamJob, running, wait_for
@@ -102,7 +103,7 @@ def test_a_failing_quarantine_ends_the_whole_pipeline(spark, inbox, job, table):
     inbox.send(*BATCHES[0])
     queries = start_pipeline(inbox.stream(), replace(job, interval=timedelta(0)), [TableSink(table)], [crash])
     with pytest.raises(StreamingQueryException, match="the sink is down"):
-        wait_for(*queries, poll_seconds=1)
+        wait_for(*queries)
     assert not spark.streams.active
 
 
@@ -148,6 +149,8 @@ def test_the_archive_stores_each_click_once_however_late(spark, inbox, job, tmp_
     days = [date(2037, 1, 1), date(2025, 1, 31), date(2000, 1, 1)]
     assert rows_of(archive.read().select("message_offset", "event_date")) == list(enumerate(days))
     assert all((tmp_path / "archive" / f"event_date={day}").is_dir() for day in days)
+    with pytest.raises(TableMismatchError):
+        archive.start(inbox.stream(), job.companion("fresh"))
 
 
 def test_a_job_leaves_the_session_settings_alone(spark, inbox, job, table):

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from footfall.functions.time import DAY
 from footfall.plans import live_views as plans
@@ -159,3 +160,12 @@ def test_a_retry_is_recognised_after_a_restart_but_clicks_without_an_id_all_coun
     deliver(view, event("u", "/first", "10:00:30", "id"), event("u", "/retry", "10:00:00", "id"), anonymous, anonymous)
     deliver(view, event("u", "/retry", "15:00:00", "id"), anonymous)
     assert rows_of(view.read().select("page_url", "click_count")) == [("/anonymous", 3), ("/first", 1)]
+
+
+def test_a_job_that_starts_over_cannot_count_into_an_old_view_again(spark, new_view, job, tmp_path):
+    view, inbox = new_view(UniqueClickCounts), Inbox(spark, tmp_path)
+    inbox.send(event("u", "/a", "10:00:00", "id"))
+    wait_for(view.start(inbox.stream(), job))
+    with pytest.raises(StreamingQueryException, match="holds a table with writer"):
+        wait_for(view.start(inbox.stream(), job.companion("fresh")))
+    assert view.read().first().click_count == 1

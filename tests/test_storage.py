@@ -1,5 +1,6 @@
 """The count table in a folder and in a database."""
 
+import shutil
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from footfall.files import Location
 from footfall.plans.inputs import read_count_log
 from footfall.sources import database
 from footfall.sources.count_table import CountTable, CurrentCountTable
-from footfall.sources.table import Table
+from footfall.sources.table import Table, TableMismatchError
 from tests.building import at, event, frame, total
 from tests.comparing import assert_same_rows, executed_plan, rows_of
 
@@ -36,8 +37,10 @@ def test_a_new_table_is_empty_and_creating_it_again_keeps_its_rows(spark, table,
 
 
 def test_a_folder_with_another_table_is_refused(spark, table):
-    with pytest.raises(ValueError, match="other columns"):
+    with pytest.raises(TableMismatchError, match="columns"):
         Table(spark, table.path, "name string").create()
+    with pytest.raises(TableMismatchError, match="window 0:01:00"):
+        CountTable(spark, table.path, timedelta(minutes=5)).create()
 
 
 def test_files_are_split_by_month_and_sorted(spark, shop_dir, tmp_path):
@@ -74,6 +77,15 @@ def test_a_load_that_was_partly_stored_is_completed_and_another_is_added(spark,
     assert rows_of(table.between()) == sorted(NOVEMBER * 2) + FEBRUARY
 
 
+def test_files_of_a_write_that_was_killed_before_its_commit_never_surface(spark, table, tmp_path):
+    # Where the committer keeps a finished task's files until its job commits.
+    finished_task = tmp_path / "retried" / "_temporary" / "0" / "task_0_0_m_0"
+    shutil.copytree(Path(table.path, "month=202411"), finished_task / "month=202411")
+    retried = CountTable(spark, str(tmp_path / "retried")).create()
+    retried.append_load(frame(spark, "page_count_log", NOVEMBER), "a")
+    assert rows_of(retried.between()) == NOVEMBER
+
+
 def test_compaction_leaves_the_newest_month_alone_and_deletes_nothing(spark, table):
     newest, closed = files_in(table, "month=202502"), files_in(table, "month=202501")
     for _ in range(2):
