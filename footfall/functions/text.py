@@ -31,7 +31,7 @@ def canonical_url(url: Column | str) -> Column:
     page = F.regexp_extract(F.btrim(url, F.lit(" \t\r\n")), r"\A[^?#]*", 0)
     origin = r"\A(?i)https?://([^/]*)"
     host = F.translate(F.regexp_extract(page, origin, 1), string.ascii_uppercase, string.ascii_lowercase)
-    return F.rtrim(F.concat(host, F.regexp_replace(page, origin, "")), F.lit("/"))
+    return F.regexp_replace(F.concat(host, F.regexp_replace(page, origin, "")), r"(?<!/)/++\z", "")
 
 
 def query_parameter(url: Column | str, name: str) -> Column:

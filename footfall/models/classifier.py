@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # User ids are random hexadecimal text, so these last characters pick a quarter of the visitors.
 HELD_OUT_ENDINGS = ("0", "1", "2", "3")
 
+# The penalty on squared, standardised coefficients, against the loss summed over all examples.
+RIDGE_PENALTY = 5
+
 # Scores are rounded so that the order in which tasks add up gradients leaves no trace in them.
 SCORE_DIGITS = 6
 
@@ -19,7 +22,9 @@ def is_held_out() -> Column:
     return F.right("user_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
 
 
-def fit_probability(examples: DataFrame, label: str, features: Sequence[Column], weight: Column | None = None) -> Column:
+def fit_probability(
+    examples: DataFrame, label: str, features: Sequence[Column], weight: Column | None = None
+) -> Column:
     """Fit a logistic regression, and return the probability that it gives as a plain column expression.
 
     The ridge penalty stays the same as the examples grow, so it matters only while they are few. Without examples of
@@ -33,7 +38,7 @@ def fit_probability(examples: DataFrame, label: str, features: Sequence[Column],
     positive, total = (amount or 0 for amount in training.selectExpr("sum(weight * label)", "sum(weight)").first())
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
-    model = LogisticRegression(weightCol="weight", regParam=5 / total, maxIter=40, tol=1e-4).fit(training)
+    model = LogisticRegression(weightCol="weight", regParam=RIDGE_PENALTY / total, maxIter=40, tol=1e-4).fit(training)
     slopes = model.coefficients.toArray().tolist()
     terms = (slope * feature.cast("double") for slope, feature in zip(slopes, features, strict=True))
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), SCORE_DIGITS)

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import floor_div
 from footfall.functions.time import MINUTE, numbered_period_start
 from footfall.operators.catalogue import critical_pages, on_pages
-from footfall.operators.incidents import MINUTES_PER_DAY, minute_counts, observed_minutes
+from footfall.operators.incidents import MINUTES_PER_DAY, day_of_minute, minute_counts, observed_minutes
 from footfall.operators.skew import with_lookback, with_running
 from footfall.workspace import materialize
 
@@ -65,7 +64,7 @@ def backtest(log: DataFrame, catalogue: DataFrame, choices: Sequence[float] = SM
 def _numbered_minutes(log: DataFrame) -> DataFrame:
     """The observed minutes, each with its ``step``: the number of observed minutes before it."""
     minutes = materialize(observed_minutes(log)).withColumn("one", F.lit(1))
-    numbered = with_running(minutes, F.sum, "one", "step", "minute", [lambda minute: floor_div(minute, MINUTES_PER_DAY)])
+    numbered = with_running(minutes, F.sum, "one", "step", order="minute", blocks=[day_of_minute])
     return materialize(numbered.select("minute", "step").fillna({"step": 0}))
 
 

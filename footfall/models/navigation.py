@@ -22,10 +22,8 @@ def likely_next_pages(visits: DataFrame, catalogue: DataFrame, places: int = 3)
     """
     page_type = F.coalesce("page_type", F.lit(UNTYPED))
     section = F.substring_index("page_path", "/", 3)
-    contexts = catalogue.select(
-        F.col("page_url").alias("from_page"),
-        F.posexplode(F.array("page_path", F.concat(page_type, section), page_type, F.lit(""))).alias("level", "context"),
-    )
+    levels = [F.col("page_path"), F.concat(page_type, section), page_type, F.lit("")]
+    contexts = catalogue.select("page_url", F.posexplode(F.array(*levels))).toDF("from_page", "level", "context")
     targets = catalogue.select(F.col("page_url").alias("to_page"))
     moves = (
         moves_of(visits.filter(~is_held_out()))
@@ -35,7 +33,7 @@ def likely_next_pages(visits: DataFrame, catalogue: DataFrame, places: int = 3)
         .agg(F.count("*").alias("moves"))
     )
     # Every page is a target of the widest context, so that lists are full even without any move.
-    untried = targets.withColumns({"level": F.lit(3), "context": F.lit(""), "moves": F.lit(0)})
+    untried = targets.withColumns({"level": F.lit(len(levels) - 1), "context": levels[-1], "moves": F.lit(0)})
     context = ["level", "context"]
     counts = materialize(
         moves.join(contexts, "from_page")

@@ -30,7 +30,8 @@ def segment_visitors(
     if profiles.isEmpty():
         return profiles.select("user_id", "clicks", F.lit(0).alias("segment"))
     points = profiles.withColumn("features", array_to_vector("profile"))
+    k_means = KMeans(k=segments, tol=0.01, predictionCol="segment")
     with cached(points.select("features")) as features:
-        models = [KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(features) for seed in range(attempts)]
+        models = [k_means.setSeed(seed).fit(features) for seed in range(attempts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("user_id", "clicks", "segment")

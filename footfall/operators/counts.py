@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.time import MINUTE, in_range, instant, interval_text, period_start, shifted, utc_day
+from footfall.functions.time import EPOCH, MINUTE, in_range, instant, interval_text, period_start, shifted, utc_day
 
 # How long a stream keeps a window open, measured from its end to the latest click seen.
 LATENESS = 2 * MINUTE
@@ -27,23 +27,27 @@ def aggregate_windows(
     """Aggregate a table or stream per half-open, epoch-aligned window of ``event_time`` and per ``keys``.
 
     The result starts with ``window_start`` and ``window_end``. A stream forgets a window, and drops its further
-    clicks, once it is past the ``lateness`` bound. In a table nothing is late.
+    clicks, once it is past the ``lateness`` bound. In a table nothing is late. Windows overlap if a ``slide`` is
+    given, which must divide their ``length``.
     """
     slide = slide or length
-    # Spark's watermark starts in 1970 and would drop older clicks even from the first batch. They are lifted by
-    # whole windows to just after that, and their windows are put back below.
-    lifted = clicks.withColumn("_lift", F.greatest(-F.unix_micros(period_start("event_time", slide)), F.lit(0)))
-    timed = lifted.withColumn("_clock", F.timestamp_micros(F.unix_micros("event_time") + F.col("_lift")))
+    if length % slide:
+        raise ValueError(f"windows of {length} can't start every {slide}")
+    # A click is copied into the last slide of each window that holds it, and the delay makes up for that shift.
+    copies = [shifted("event_time", step * slide) for step in range(length // slide)]
+    placed = clicks.withColumn("_clock", F.explode(F.array(*copies)) if len(copies) > 1 else copies[0]).withColumn(
+        "window_end", shifted(period_start("_clock", slide), slide)
+    )
+    # Spark's watermark starts in 1970 and would drop older clicks even from the first batch. Their state is
+    # therefore released by a window in 1970, while they are counted in their own.
     totals = (
-        timed.withWatermark("_clock", interval_text(lateness))
-        .groupBy(F.window("_clock", interval_text(length), interval_text(slide)), "_lift", *keys)
+        placed.filter(F.col("event_time").isNotNull())
+        .withColumn("_clock", F.greatest("_clock", instant(EPOCH)))
+        .withWatermark("_clock", interval_text(lateness + length - slide))
+        .groupBy(F.window("_clock", interval_text(slide)), "window_end", *keys)
         .agg(*aggregates)
     )
-    bounds = [
-        F.timestamp_micros(F.unix_micros(f"window.{bound}") - F.col("_lift")).alias(f"window_{bound}")
-        for bound in ("start", "end")
-    ]
-    return totals.select(*bounds, "*").drop("window", "_lift")
+    return totals.select(shifted("window_end", -length).alias("window_start"), "*").drop("window")
 
 
 def window_counts(

@@ -7,7 +7,7 @@ afterwards, a spike.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import floor_div, sum_if
@@ -36,6 +36,10 @@ def observed_minutes(log: DataFrame) -> DataFrame:
     return log.select(period_number("window_start", MINUTE).alias("minute")).distinct()
 
 
+def day_of_minute(minute: Column) -> Column:
+    return floor_div(minute, MINUTES_PER_DAY)
+
+
 def spikes(log: DataFrame, factor: int = 3, min_clicks: int = 20, baseline: Baseline = Baseline()) -> DataFrame:
     """The minutes in which a page had at least ``min_clicks`` and ``factor`` times its baseline."""
     count = F.col("click_count")
@@ -90,14 +94,8 @@ def critical_drops(
 def outages(log: DataFrame) -> DataFrame:
     """The runs of minutes that weren't observed, with the site's clicks in the minutes on either side."""
     minutes = minute_counts(log).groupBy("minute").agg(F.sum("click_count").alias("clicks"))
-    linked = with_running(
-        minutes.withColumn("traffic", F.struct("minute", "clicks")),
-        F.max,
-        "traffic",
-        "before",
-        order="minute",
-        blocks=[lambda minute: floor_div(minute, MINUTES_PER_DAY)],
-    )
+    traffic = minutes.withColumn("traffic", F.struct("minute", "clicks"))
+    linked = with_running(traffic, F.max, "traffic", "before", order="minute", blocks=[day_of_minute])
     first_silent = F.col("before.minute") + 1
     return linked.filter(F.col("minute") > first_silent).select(
         numbered_period_start(first_silent, MINUTE).alias("outage_start"),

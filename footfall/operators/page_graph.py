@@ -28,10 +28,10 @@ class PageGraph:
                 F.sum("count").alias("clicks"),
                 sum_if(F.col("page_url") != F.col("next_page"), "count").alias("departures"),
             )
-            .withColumn("node", F.monotonically_increasing_id())
+            .withColumns({"node": F.monotonically_increasing_id(), "dead_end": F.col("departures") == 0})
         )
-        sources = self._pages.withColumnRenamed("node", "source")
-        targets = self._pages.select("page_url", "node", F.col("departures") == 0).toDF("next_page", "target", "dead_end")
+        sources = self._pages.withColumnRenamed("node", "source").drop("dead_end")
+        targets = self._pages.select("page_url", "node", "dead_end").toDF("next_page", "target", "dead_end")
         # Each link has the clicks and departures of its source, and says whether its target is a dead end.
         self._links = steps.join(sources, "page_url").join(targets, "next_page").drop("page_url", "next_page")
 
@@ -45,7 +45,7 @@ class PageGraph:
         followed = self._links.filter(F.col("source") != F.col("target")).select(
             "source", "target", (damping * F.col("count") / F.col("departures")).alias("weight"), "dead_end"
         )
-        spread = self._pages.select(anywhere, "node", F.lit(1 / max(self._pages.count(), 1)), F.col("departures") == 0)
+        spread = self._pages.select(anywhere, "node", F.lit(1 / max(self._pages.count(), 1)), "dead_end")
         onward = materialize(followed.union(spread))
         to_spread_next = F.col("weight") * F.when(F.col("dead_end"), 1.0).otherwise(1 - damping)
         collected = onward.groupBy("source").agg(anywhere, F.sum(to_spread_next))

@@ -45,6 +45,19 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.visitors_from_sketches(sketches.read().drop("month"))
 
 
+# The numbers that are estimated.
+EXACT_VISITORS_SQL = f"""WITH {CLICKS}
+SELECT grain, date_trunc(grain, event_time)::DATE, page_url, count(*), count(DISTINCT user_id)
+FROM (SELECT *, unnest(['day', 'month']) AS grain FROM clicks) GROUP BY ALL"""
+
+
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages, addresses and visitors that have half a percent or more of all clicks, found in bounded memory."""
     return audience.heavy_hitters(read_clicks(spark, data_dir))
+
+
+# The true clicks of every value, frequent or not.
+EXACT_FREQUENCIES_SQL = f"""WITH {CLICKS}
+SELECT field, value, count(*), (SELECT count(*) FROM clicks)
+FROM (UNPIVOT clicks ON page_url, ip_address, user_id INTO NAME field VALUE value) WHERE value <> ''
+GROUP BY field, value"""

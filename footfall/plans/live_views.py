@@ -61,6 +61,13 @@ def stream_approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(ActiveUsers(spark, work_folder(spark, "active-users")), spark, data_dir)
 
 
+# The numbers that are estimated.
+EXACT_ACTIVE_USERS_SQL = f"""WITH {MESSAGE_CLICKS}
+SELECT start, start + INTERVAL 5 MINUTE, count(*), count(DISTINCT user_id)
+FROM (SELECT user_id, date_trunc('minute', event_time) - to_minutes(unnest(range(5))) AS start FROM clicks)
+GROUP BY ALL"""
+
+
 def stream_address_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each address that makes 30 or more clicks within a clock minute."""
     return _caught_up(AddressRateAlerts(spark, work_folder(spark, "rate-alerts")), spark, data_dir)
@@ -118,9 +125,8 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MESSAGE_SESSIONS_SQL = f"""WITH {MESSAGE_CLICKS}, openings AS (
-    SELECT user_id, event_time, coalesce(
-        event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE, true) AS opens
-    FROM clicks
+    SELECT user_id, event_time, coalesce(event_time > lag(event_time) OVER timeline + INTERVAL 30 MINUTE, true) AS opens
+    FROM clicks WINDOW timeline AS (PARTITION BY user_id ORDER BY event_time)
 )
 SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS clicks
 FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY event_time) AS session FROM openings)

@@ -7,35 +7,87 @@ from footfall.models.checkout import score_sessions
 from footfall.models.forecast import backtest
 from footfall.models.navigation import likely_next_pages, session_surprise
 from footfall.models.segments import segment_visitors
-from footfall.plans.inputs import CATALOGUE, VISITS, read_catalogue, read_clicks, read_count_log, read_visits
+from footfall.operators.catalogue import PAGE_TYPES
+from footfall.plans.inputs import (
+    CATALOGUE,
+    CLICKS,
+    MINUTE_COUNTS,
+    VISITS,
+    read_catalogue,
+    read_clicks,
+    read_count_log,
+    read_visits,
+)
 from footfall.sources.datasets import read_table
 
+_HELD_OUT = "right(user_id, 1) IN ('0', '1', '2', '3')"
+
 
 def bot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the labelled visitors how bots behave, and score every visitor."""
     return score_visitors(read_clicks(spark, data_dir), read_table(spark, data_dir, "bot_labels"))
 
 
+# The result without the scores.
+LABELLED_VISITORS_SQL = f"""WITH {CLICKS}
+SELECT DISTINCT user_id, is_bot,
+       CASE WHEN is_bot IS NULL THEN 'unlabelled' WHEN {_HELD_OUT} THEN 'test' ELSE 'train' END AS split
+FROM clicks LEFT JOIN bot_labels USING (user_id)"""
+
+
 def checkout_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from each session's first three clicks whether it will reach checkout."""
     return score_sessions(read_visits(spark, data_dir), read_catalogue(spark, data_dir))
 
 
+# The result without the propensities.
+UNDECIDED_SESSIONS_SQL = f"""WITH {VISITS}, {CATALOGUE}
+SELECT user_id, session_start, count(*) FILTER (page_type = 'checkout') > 0 AS reached_checkout, {_HELD_OUT} AS held_out
+FROM visits LEFT JOIN catalogue USING (page_url) GROUP BY user_id, session_start
+HAVING count(*) >= 3 AND count(*) FILTER (page_type = 'checkout' AND step <= 3) = 0"""
+
+
 def next_page_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three pages that a visitor is most likely to open next, for every page of the catalogue."""
     return likely_next_pages(read_visits(spark, data_dir), read_catalogue(spark, data_dir))
 
 
+# The moves that the lists are learnt from and measured on.
+CATALOGUE_MOVES_SQL = f"""WITH {VISITS}, {CATALOGUE}
+SELECT page_url AS from_page, next_page, {_HELD_OUT} AS held_out FROM visits
+WHERE page_url <> next_page AND page_url IN (SELECT page_url FROM catalogue)
+    AND next_page IN (SELECT page_url FROM catalogue)"""
+
+
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the visitors with five or more clicks into five segments by the kinds of pages that they use."""
     return segment_visitors(read_clicks(spark, data_dir), read_catalogue(spark, data_dir))
 
 
+# The visitors with the profiles that they are grouped by.
+PROFILES_SQL = f"""WITH {CLICKS}, {CATALOGUE}
+SELECT user_id, count(*) AS clicks,
+       {", ".join(f"count(*) FILTER (page_type = '{name}') / count(*) AS {name}" for name in PAGE_TYPES)}
+FROM clicks LEFT JOIN catalogue USING (page_url) GROUP BY user_id HAVING count(*) >= 5"""
+
+
 def page_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each critical page's forecast beside its count, for the latest fifth of the stored minutes."""
     return backtest(read_count_log(spark, data_dir), read_catalogue(spark, data_dir))
 
 
+# The result with the previous minute's count, which a forecast has to beat, in place of the forecast.
+HELD_OUT_MINUTES_SQL = f"""WITH {MINUTE_COUNTS}, {CATALOGUE}, grid AS (
+    SELECT window_start, unnest((SELECT list(page_url) FROM catalogue WHERE is_critical)) AS page_url
+    FROM (SELECT DISTINCT window_start FROM log)
+)
+SELECT page_url, window_start, coalesce(counts.click_count, 0) AS click_count,
+       coalesce(lag(counts.click_count) OVER (PARTITION BY page_url ORDER BY window_start), 0) AS last_count
+FROM grid LEFT JOIN counts USING (page_url, window_start)
+QUALIFY row_number() OVER (PARTITION BY page_url ORDER BY window_start DESC)
+        <= count(*) OVER (PARTITION BY page_url) // 5"""
+
+
 def navigation_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each session's moves between kinds of pages are, to reveal bots or faults."""
     return session_surprise(read_visits(spark, data_dir), read_catalogue(spark, data_dir))

@@ -30,6 +30,13 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delay_percentiles(read_messages(spark, data_dir))
 
 
+# All delays of each slot, among which the estimates must rank.
+SORTED_DELAYS_SQL = f"""WITH {MESSAGE_CLICKS}
+SELECT time_bucket(INTERVAL 10 MINUTE, broker_time),
+       list_sort(list((epoch_us(broker_time) - epoch_us(event_time)) / 1e6))
+FROM clicks GROUP BY ALL"""
+
+
 def client_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which browsers and devices send the wrong times that close windows early or make clicks too late."""
     return quality.clock_faults(read_messages(spark, data_dir))

@@ -67,7 +67,8 @@ def stream_update_log(spark: SparkSession, data_dir: str, show_batches: bool = F
 
 
 UPDATE_LOG_SQL = f"""WITH {_JUDGED_CLICKS}
-SELECT * REPLACE ((sum(click_count) OVER (PARTITION BY window_start, page_url ORDER BY batch_id))::BIGINT AS click_count)
+SELECT batch_id, window_start, window_end, page_url,
+       (sum(click_count) OVER (PARTITION BY window_start, page_url ORDER BY batch_id))::BIGINT AS click_count
 FROM (SELECT batch_id, {PAGE_MINUTES} FROM judged WHERE kept GROUP BY ALL)"""
 
 

@@ -6,11 +6,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.time import DAY, HOUR, MINUTE, in_range, month_key, month_key_of
+from footfall.functions.time import DAY, HOUR, MINUTE, in_range, month_key_of
 from footfall.operators.counts import latest_counts, window_counts
 from footfall.sources.datasets import SCHEMAS
-from footfall.sources.table import Partitioning, Table, by_period
-from footfall.workspace import cached
+from footfall.sources.table import Partitioning, Table, by_month, by_period
 
 COUNT_SCHEMA = SCHEMAS["page_count_log"]
 COUNT_COLUMNS = ("window_start", "window_end", "page_url", "click_count")
@@ -33,7 +32,7 @@ class CountTable(_WindowCounts):
     """The count log that the streaming job appends to: partitioned by ``month``, sorted by time and page."""
 
     def __init__(self, spark: SparkSession, path: str, window: timedelta = MINUTE):
-        super().__init__(spark, path, Partitioning("month", month_key("window_start")), window)
+        super().__init__(spark, path, by_month("window_start"), window)
 
     def between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The stored rows whose window starts in a half-open range, from only the months that it touches."""
@@ -82,7 +81,6 @@ class CurrentCountTable(_WindowCounts):
 
     def merge(self, totals: DataFrame) -> None:
         """Insert new windows and pages, and keep the larger count of stored ones. Merging again changes nothing."""
-        with cached(totals.select(*COUNT_COLUMNS)) as incoming:
-            if hours := self.partitions_of(incoming):
-                stored = self.read(hours).select(*COUNT_COLUMNS)
-                self.replace(hours, latest_counts(stored.union(incoming), length=self.window))
+        if hours := self.partitions_of(totals):
+            both = self.read(hours).select(*COUNT_COLUMNS).union(totals.select(*COUNT_COLUMNS))
+            self.replace(hours, latest_counts(both, length=self.window))

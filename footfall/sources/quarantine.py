@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.time import month_key
 from footfall.operators.messages import parse_messages
 from footfall.operators.validation import Rules, rejection_reason
 from footfall.sources.datasets import SCHEMAS
-from footfall.sources.table import Partitioning, Table
+from footfall.sources.table import Partitioning, Table, by_month
 
 _JUDGED_SCHEMA = f"{SCHEMAS['click_messages']}, reason string"
 QUARANTINE_COLUMNS = ("message_offset", "broker_time", "payload", "reason")
@@ -17,7 +16,7 @@ class QuarantineTable(Table):
     """Rejected messages with their ``reason``, partitioned by the ``month`` of their arrival."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _JUDGED_SCHEMA, Partitioning("month", month_key("broker_time")))
+        super().__init__(spark, path, _JUDGED_SCHEMA, by_month("broker_time"))
 
 
 class ScreenedLog:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.files import Location
-from footfall.functions.time import period_number
+from footfall.functions.time import month_key, period_number
 from footfall.session import session_settings
 from footfall.workspace import PARQUET_SETTINGS
 
@@ -29,6 +29,11 @@ class Partitioning(NamedTuple):
     value: Column
 
 
+def by_month(time: str) -> Partitioning:
+    """Partition by the ``month`` of a time column, as YYYYMM."""
+    return Partitioning("month", month_key(time))
+
+
 def by_period(name: str, time: str, length: timedelta) -> Partitioning:
     """Partition by the number of the period, counted from 1970, in which a time column lies."""
     return Partitioning(name, period_number(time, length))
@@ -62,6 +67,7 @@ class Table:
         self._partitioning = partitioning
         self._partition_columns = [partitioning.name] if partitioning else []
         self._file_order = [*self._partition_columns, *order]
+        self._clustering = [*self._partition_columns, *order[:1]]
         self._root = Location(spark, path)
         self._pending = self._root / "_pending"
 
@@ -121,9 +127,9 @@ class Table:
         load = self._as_stored(rows).withColumn(_LOAD, F.lit(load_id))
         if may_be_stored and self._has_data():
             load = load.exceptAll(self._scan().filter(F.col(_LOAD) == load_id).select(*load.columns))
-        # Otherwise every task would add a small file with every load. Streams switch adaptive execution off.
+        # Rebalancing lets few tasks write a small load. It needs adaptive execution, which streams switch off.
         with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            self._write(load.hint("rebalance", *self._partition_columns), self.path)
+            self._write(load.hint("rebalance", *self._clustering), self.path)
 
     def replace(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table itself, the whole content of the given partitions.

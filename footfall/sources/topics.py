@@ -54,7 +54,8 @@ class KafkaTopic(Topic):
     """A topic on Kafka brokers. It needs Spark's ``spark-sql-kafka-0-10`` package.
 
     ``max_batch`` bounds the messages in a micro-batch, so that results keep coming while a backlog is worked off.
-    ``options`` are passed to the connector, for example for authentication.
+    ``options`` are passed to the connector, for example for authentication. Offsets are unique only within one of
+    the topic's partitions.
     """
 
     servers: str
@@ -80,7 +81,8 @@ class KafkaTopic(Topic):
 
     def _messages(self, spark: SparkSession, reader: Reader) -> DataFrame:
         options = self.read_options(spark.sparkContext.defaultParallelism)
-        return from_kafka_records(reader.format("kafka").options(**options).load())
+        records = reader.format("kafka").options(**options).load()
+        return records.select("offset", "timestamp", "value").toDF("message_offset", "broker_time", "payload")
 
     def _records(self, payloads: DataFrame) -> DataFrame:
         return payloads.toDF("value")
@@ -111,10 +113,3 @@ class FolderTopic(Topic):
 
     def _addressed(self, writer: Writer) -> Writer:
         return writer.format("text").option("path", self.path)
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The connector's rows as messages. Offsets are unique only within one partition of a topic."""
-    return records.select(
-        F.col("offset").alias("message_offset"), F.col("timestamp").alias("broker_time"), F.col("value").alias("payload")
-    )

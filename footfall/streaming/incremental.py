@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.files import Location
-from footfall.functions.time import micros, month_key
-from footfall.sources.table import Partitioning, Table, by_period
+from footfall.functions.time import micros
+from footfall.sources.table import Table, by_month, by_period
 from footfall.streaming.jobs import StreamJob
 from footfall.streaming.sinks import TableSink
 
@@ -98,7 +98,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str, keys: str):
         self._keys = StructType.fromDDL(keys).fieldNames()
-        self._table = Table(spark, path, f"{keys}, amount bigint", Partitioning("month", month_key(self._keys[0])))
+        self._table = Table(spark, path, f"{keys}, amount bigint", by_month(self._keys[0]), self._keys[:1])
         self._store = TableSink(self._table, exclusive=True)
 
     def book(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:

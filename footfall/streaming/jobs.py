@@ -123,7 +123,8 @@ def running(*queries: StreamingQuery) -> Iterator[tuple[StreamingQuery, ...]]:
         yield queries
     finally:
         for query in queries:
-            query.stop()
+            if query.isActive:
+                query.stop()
 
 
 def wait_for(*queries: StreamingQuery, meanwhile: Callable[[], None] | None = None) -> None:

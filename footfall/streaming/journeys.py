@@ -85,11 +85,15 @@ class AbandonedCarts:
         return job.write_updates(arrivals, update)
 
     def read(self) -> DataFrame:
-        return self._ledger.read().select("user_id", "cart_time", shifted("cart_time", self._patience).alias("deadline"))
+        deadline = shifted("cart_time", self._patience)
+        return self._ledger.read().select("user_id", "cart_time", deadline.alias("deadline"))
 
     def _abandoned(self, signals: DataFrame, judged_before: int) -> DataFrame:
-        """Time is cut into stretches as long as the patience. A cart then need only be compared with two checkouts:
-        the last of its own stretch and the first of the next."""
+        """The carts from before a given microsecond that no checkout followed in time.
+
+        Time is cut into stretches as long as the patience. A cart then need only be compared with two checkouts: the
+        last of its own stretch and the first of the next.
+        """
         signals = signals.withColumn("stretch", period_number("event_time", self._patience))
         carts = (
             signals.filter((F.col("page_type") == "cart") & (F.unix_micros("event_time") < judged_before))

@@ -44,7 +44,12 @@ def database_sink(table: DatabaseTable) -> Sink:
 def merging_sink(table: CurrentCountTable) -> Sink:
     """Merges each batch of totals into a table of one row per window and page. A repeat changes nothing."""
     table.create()
-    return lambda totals, batch_id: table.merge(totals)
+
+    def merge(totals: DataFrame, batch_id: int) -> None:
+        with cached(totals):
+            table.merge(totals)
+
+    return merge
 
 
 def console_sink(title: str = "Batch", rows_shown: int = 20) -> Sink:

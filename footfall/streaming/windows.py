@@ -3,14 +3,14 @@
 Each view is a table in a folder: ``start`` runs the job that fills it, and ``read`` returns its current content.
 """
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.text import is_known_address
-from footfall.functions.time import MINUTE, interval_text, month_key
+from footfall.functions.time import EPOCH, MINUTE, interval_text, shifted
 from footfall.operators.audience import visitor_sketch
 from footfall.operators.bots import BOT_CLICKS_PER_MINUTE
 from footfall.operators.catalogue import with_page_type
@@ -18,13 +18,16 @@ from footfall.operators.counts import aggregate_windows, latest_counts, window_c
 from footfall.operators.sessions import SESSION_GAP
 from footfall.operators.skew import top_per_group
 from footfall.sources.count_table import CountTable
-from footfall.sources.table import Partitioning, Table
+from footfall.sources.table import Table, by_month
 from footfall.streaming.jobs import StreamJob
 from footfall.streaming.sinks import TableSink
 
+# Spark's watermark starts in 1970 and would drop older clicks, so sessions are cut on a clock that is this far ahead.
+_YEAR_1_TO_1970 = EPOCH - datetime.min.replace(tzinfo=UTC)
+
 
 def _monthly_table(spark: SparkSession, path: str, time: str, other_columns: str) -> Table:
-    return Table(spark, path, f"{time} timestamp, {other_columns}", Partitioning("month", month_key(time)), [time])
+    return Table(spark, path, f"{time} timestamp, {other_columns}", by_month(time), [time])
 
 
 class PageTypeCounts:
@@ -128,9 +131,10 @@ class LiveSessions:
     def start(self, messages: DataFrame, job: StreamJob) -> StreamingQuery:
         sessions = (
             job.clicks(messages)
-            .withWatermark("event_time", interval_text(job.lateness))
-            .groupBy("user_id", F.session_window("event_time", interval_text(self._gap)))
-            .agg(F.max("event_time").alias("max"), F.count("*").alias("count"))
+            .withColumn("clock", shifted("event_time", _YEAR_1_TO_1970))
+            .withWatermark("clock", interval_text(job.lateness))
+            .groupBy("user_id", F.session_window("clock", interval_text(self._gap)))
+            .agg(F.min("event_time").alias("min"), F.max("event_time").alias("max"), F.count("*").alias("count"))
         )
         return job.write_final(self._described(sessions), TableSink(self._table, exclusive=True))
 
@@ -144,9 +148,10 @@ class LiveSessions:
 
     @staticmethod
     def _described(sessions: DataFrame) -> DataFrame:
+        """The state store knows the aggregates only by the names of their functions."""
         return sessions.select(
             "user_id",
-            F.col("session_window.start").alias("session_start"),
+            F.col("min").alias("session_start"),
             F.col("max").alias("session_end"),
             F.col("count").alias("clicks"),
         )

@@ -122,6 +122,8 @@ def _edge_cases():
     yield event(None, None, None)
     for time in ("2000-01-01 00:00:00", "2024-11-03 04:00:00", "2024-11-03 05:00:00", "2037-06-01 12:00:00"):
         yield event("wrong clock", home, time)
+    for time in ("1969-12-31 18:30:00", "1969-12-31 18:31:10", "1969-12-31 23:59:00.5", "1970-01-01 00:00:00"):
+        yield event("reset clock", home, time)
     yield from (event("midnight", home, time) for time in ("23:59:59.999999", "2025-02-01 00:00:00"))
     yield from (event("one instant", page, "23:20:00") for page in (product, cart, checkout, *PAGES[8:11]))
     for user, paid in (("just in time", "23:35:00"), ("just too late", "23:35:00.000001"), ("before", "23:19:59")):

@@ -5,28 +5,8 @@ import math
 import pytest
 
 from footfall.plans import audience, live_views, quality
-from footfall.plans.inputs import CLICKS, MESSAGE_CLICKS
 from tests.comparing import rows_of, rows_of_sql
 
-EXACT_VISITORS = f"""WITH {CLICKS}
-SELECT grain, date_trunc(grain, event_time)::DATE, page_url, count(*), count(DISTINCT user_id)
-FROM (SELECT *, unnest(['day', 'month']) AS grain FROM clicks) GROUP BY ALL"""
-
-EXACT_ACTIVE_USERS = f"""WITH {MESSAGE_CLICKS}
-SELECT start, start + INTERVAL 5 MINUTE, count(*), count(DISTINCT user_id)
-FROM (SELECT user_id, date_trunc('minute', event_time) - to_minutes(unnest(range(5))) AS start FROM clicks)
-GROUP BY ALL"""
-
-SORTED_DELAYS = f"""WITH {MESSAGE_CLICKS}
-SELECT time_bucket(INTERVAL 10 MINUTE, broker_time),
-       list_sort(list((epoch_us(broker_time) - epoch_us(event_time)) / 1e6))
-FROM clicks GROUP BY ALL"""
-
-EXACT_FREQUENCIES = f"""WITH {CLICKS}
-SELECT field, value, count(*), (SELECT count(*) FROM clicks)
-FROM (UNPIVOT clicks ON page_url, ip_address, user_id INTO NAME field VALUE value) WHERE value <> ''
-GROUP BY field, value"""
-
 
 @pytest.fixture(params=["large_shop_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
@@ -35,7 +15,10 @@ def data_dir(request):
 
 @pytest.mark.parametrize(
     ("plan", "exact_sql"),
-    [(audience.approx_unique_visitors, EXACT_VISITORS), (live_views.stream_approx_active_users, EXACT_ACTIVE_USERS)],
+    [
+        (audience.approx_unique_visitors, audience.EXACT_VISITORS_SQL),
+        (live_views.stream_approx_active_users, live_views.EXACT_ACTIVE_USERS_SQL),
+    ],
     ids=["per page", "live"],
 )
 def test_distinct_visitors(spark, data_dir, plan, exact_sql):
@@ -49,7 +32,7 @@ def test_distinct_visitors(spark, data_dir, plan, exact_sql):
 def test_delay_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     estimated = rows_of(quality.approx_delay_percentiles(spark, data_dir))
     for (slot, clicks, *estimates), (exact_slot, delays) in zip(
-        estimated, rows_of_sql(SORTED_DELAYS, data_dir), strict=True
+        estimated, rows_of_sql(quality.SORTED_DELAYS_SQL, data_dir), strict=True
     ):
         assert (slot, clicks) == (exact_slot, len(delays))
         assert estimates == sorted(estimates)
@@ -60,7 +43,7 @@ def test_delay_percentiles_are_within_half_a_percent_of_their_rank(spark, data_d
 
 def test_heavy_hitters_miss_no_frequent_value_and_name_no_rare_one(spark, data_dir):
     reported = {(field, value): rest for field, value, *rest in rows_of(audience.approx_heavy_hitters(spark, data_dir))}
-    for field, value, clicks, total in rows_of_sql(EXACT_FREQUENCIES, data_dir):
+    for field, value, clicks, total in rows_of_sql(audience.EXACT_FREQUENCIES_SQL, data_dir):
         if (field, value) in reported:
             estimate, reported_total = reported.pop((field, value))
             assert reported_total == total

@@ -1,5 +1,7 @@
 """Every plan whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall.plans import (
@@ -96,21 +98,31 @@ SQL_OF_PLAN = {
     models.navigation_anomaly_scores: models.SESSION_SURPRISE_SQL,
 }
 
-each_plan = pytest.mark.parametrize("plan", SQL_OF_PLAN, ids=lambda plan: plan.__name__)
+
+@pytest.fixture(scope="module", params=SQL_OF_PLAN, ids=lambda plan: plan.__name__)
+def plan(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def runs(spark, plan, shop_dir, awkward_dir, empty_dir):
+    """The plan's outcome on each data folder. Jobs this small mostly wait, so they run side by side."""
+
+    def run(data_dir):
+        return plan(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor() as threads:
+        return {data_dir: threads.submit(run, data_dir) for data_dir in (shop_dir, awkward_dir, empty_dir)}
 
 
-@each_plan
-def test_on_shop_traffic(spark, shop_dir, plan):
-    assert_matches_sql(plan(spark, shop_dir), SQL_OF_PLAN[plan], shop_dir)
+def test_on_shop_traffic(plan, runs, shop_dir):
+    assert_matches_sql(runs[shop_dir].result(), SQL_OF_PLAN[plan], shop_dir)
 
 
-@each_plan
-def test_on_awkward_rows(spark, awkward_dir, plan):
-    result = plan(spark, awkward_dir).toArrow()
-    assert result.num_rows > 0
-    assert_matches_sql(result, SQL_OF_PLAN[plan], awkward_dir)
+def test_on_awkward_rows(plan, runs, awkward_dir):
+    assert runs[awkward_dir].result().num_rows > 0
+    assert_matches_sql(runs[awkward_dir].result(), SQL_OF_PLAN[plan], awkward_dir)
 
 
-@each_plan
-def test_without_traffic(spark, empty_dir, plan):
-    assert_matches_sql(plan(spark, empty_dir), SQL_OF_PLAN[plan], empty_dir)
+def test_without_traffic(plan, runs, empty_dir):
+    assert_matches_sql(runs[empty_dir].result(), SQL_OF_PLAN[plan], empty_dir)
