@@ -7,7 +7,7 @@ from footfall.functions.text import is_known_address, is_present, names_a_bot
 from footfall.functions.time import seconds_between
 from footfall.models.classifier import fit_probability, is_held_out
 from footfall.operators.sessions import sessionize
-from footfall.operators.skew import with_group_total
+from footfall.operators.skew import Lookup
 from footfall.workspace import materialize
 
 
@@ -32,15 +32,17 @@ def behaviour(clicks: DataFrame) -> DataFrame:
         )
     )
     uses = materialize(
-        clicks.groupBy("user_id", F.when(is_known_address(), F.col("ip_address")).otherwise("").alias("ip_address"))
+        clicks.withColumn("ip_address", F.when(is_known_address(), F.col("ip_address")))
+        .groupBy("user_id", "ip_address")
         .agg(F.bool_or(names_a_bot()).alias("names_a_bot"), F.bool_or(is_present("user_agent")).alias("has_agent"))
-        .withColumn("identities", is_known_address().cast("int"))
     )
+    crowds = Lookup(uses.groupBy("ip_address").agg(F.count("*").alias("crowd")), "ip_address")
     clients = (
-        with_group_total(uses, ["ip_address"], "identities", "crowd", spread_by="user_id")
+        crowds.join(uses, "ip_address", "left")
+        .fillna({"crowd": 0})
         .groupBy("user_id")
         .agg(
-            F.log1p(F.sum("identities")).alias("log_addresses"),
+            F.log1p(F.count("ip_address")).alias("log_addresses"),
             F.log1p(F.max("crowd")).alias("log_users_at_address"),
             F.bool_or("names_a_bot").alias("names_a_bot"),
             F.bool_or("has_agent").alias("has_agent"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.time import MINUTE, numbered_period_start
 from footfall.operators.catalogue import critical_pages, on_pages
 from footfall.operators.incidents import MINUTES_PER_DAY, day_of_minute, minute_counts, observed_minutes
-from footfall.operators.skew import with_lookback, with_running
+from footfall.operators.ordered import with_lookback, with_running
 from footfall.workspace import materialize
 
 # The share of an ordinary error by which the newest count moves the forecast.

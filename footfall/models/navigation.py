@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from footfall.models.classifier import is_held_out
 from footfall.operators.catalogue import UNLISTED, UNTYPED, with_page_type
+from footfall.operators.ordered import top_per_group
 from footfall.operators.sessions import SESSION, moves_of
-from footfall.operators.skew import broadcast_if_small, top_per_group
+from footfall.operators.skew import broadcast_if_small
 from footfall.workspace import materialize
 
 # A context with this many moves is trusted as much as all wider ones together.
@@ -78,7 +79,7 @@ def session_surprise(visits: DataFrame, catalogue: DataFrame, min_moves: int = 5
     chance = (F.col("taken") + 1) / (F.sum("taken").over(Window.partitionBy("from_type")) + types)
     costs = totals.dropna().select(*move, (-F.log(chance)).alias("cost"))
     return (
-        steps.join(costs, move)
+        steps.join(broadcast_if_small(costs), move)
         .groupBy(*SESSION)
         .agg(F.sum("count").alias("moves"), (F.sum(F.col("count") * F.col("cost")) / F.sum("count")).alias("surprise"))
         .filter(F.col("moves") >= min_moves)

@@ -10,8 +10,8 @@ from footfall.functions.text import is_known_address, is_present, names_a_bot
 from footfall.functions.time import HOUR, MINUTE, SECOND, micros, period_number, period_start, shifted, utc_day
 from footfall.operators.catalogue import with_page_type
 from footfall.operators.graph import connected_components
-from footfall.operators.sessions import BUSY_VISITOR_CLICKS, moves_of
-from footfall.operators.skew import split_heavy_keys, with_time_slice
+from footfall.operators.sessions import moves_of
+from footfall.operators.skew import HEAVY_ROWS, Lookup, split_heavy_keys, with_time_slice
 from footfall.workspace import materialize
 
 # No person clicks this often within a minute.
@@ -24,7 +24,7 @@ def peak_rates(
     clicks: DataFrame,
     span: timedelta = MINUTE,
     min_peak: int = BOT_CLICKS_PER_MINUTE,
-    busy_clicks: int = BUSY_VISITOR_CLICKS,
+    busy_clicks: int = HEAVY_ROWS,
 ) -> DataFrame:
     """The addresses with ``min_peak`` or more clicks in any stretch of length ``span``, and their first such peak.
 
@@ -118,10 +118,9 @@ def evident_bots(clicks: DataFrame, min_rate: int = BOT_CLICKS_PER_MINUTE) -> Da
 
 def split_by_bots(clicks: DataFrame, bots: DataFrame) -> DataFrame:
     """Each page's daily clicks, split into those of the given distinct user ids and those of everyone else."""
-    # Once stored, the list is broadcast if it is small; if not, adaptive execution can split the join's hot keys.
-    flagged = materialize(bots).withColumn("is_bot", F.lit(True))
     return (
-        clicks.join(flagged, "user_id", "left")
+        Lookup(bots.withColumn("is_bot", F.lit(True)), "user_id")
+        .join(clicks, "user_id", "left")
         .groupBy(utc_day("event_time").alias("day"), "page_url")
         .agg(F.count_if(F.col("is_bot").isNull()).alias("human_clicks"), F.count("is_bot").alias("bot_clicks"))
     )
@@ -136,11 +135,11 @@ def address_clusters(clicks: DataFrame) -> DataFrame:
     uses = materialize(
         clicks.select("user_id", F.when(is_known_address(), F.col("ip_address")).alias("ip_address")).distinct()
     )
-    owners = materialize(uses.dropna().groupBy("ip_address").agg(F.min("user_id").alias("owner")))
-    links = uses.join(owners, "ip_address").select(F.col("user_id").alias("source"), F.col("owner").alias("target"))
+    owners = Lookup(uses.dropna().groupBy("ip_address").agg(F.min("user_id").alias("owner")), "ip_address")
+    links = owners.join(uses, "ip_address").select("user_id", "owner").toDF("source", "target")
     visitors = (
         uses.select("user_id", F.lit(0).alias("addresses"))
-        .union(owners.select("owner", F.lit(1)))
+        .union(owners.table.select("owner", F.lit(1)))
         .groupBy("user_id")
         .agg(F.sum("addresses").alias("addresses"))
     )
@@ -154,4 +153,4 @@ def address_clusters(clicks: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_users"),
         F.sum("addresses").alias("cluster_addresses"),
     )
-    return members.join(materialize(clusters), "component").drop("component", "addresses")
+    return Lookup(clusters, "component").join(members, "component").drop("component", "addresses")

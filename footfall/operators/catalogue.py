@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import floor_div
 from footfall.functions.text import absolute_url
-from footfall.operators.skew import broadcast_if_small, with_running
+from footfall.operators.ordered import with_running
+from footfall.operators.skew import broadcast_if_small
 
 PAGE_TYPES = ("home", "category", "product", "cart", "checkout", "login", "signup", "search", "blog", "info")
 UNTYPED = "untyped"

@@ -3,28 +3,28 @@
 Progress is written to the shared folder as it is made, so plans stay short and a lost executor costs little.
 """
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import ROWS_PER_SALT, salted_join
+from footfall.operators.skew import Lookup, salted_join
 from footfall.workspace import materialize
 
 # Steps that run as one plan share one shuffle of the links.
 _STEPS_PER_PLAN = 7
 
-# A search that isn't over after this many steps is probably walking down long corridors, and starts to skip them.
-_STEPS_BEFORE_SKIPPING = 10
+# A search that goes deeper than this is probably walking down long corridors, and starts to skip them.
+_PLAIN_LEVELS = 16
 _LONGEST_ROUTE = 2**31 - 1
 
 
-def propagate(links: DataFrame, values: DataFrame, steps: int, links_per_task: int = ROWS_PER_SALT) -> DataFrame:
+def propagate(links: DataFrame, values: DataFrame, steps: int) -> DataFrame:
     """Repeatedly replace each ``node``'s ``value`` by the sum of its sources' values times their links' ``weight``.
 
     Nodes that receive nothing have no row, which stands for 0.
     """
-    along_links = salted_join(materialize(links), "source", "target", links_per_task)
+    along_links = salted_join(materialize(links), "source", spread_by="target")
     for step in range(1, steps + 1):
         values = (
             along_links(values.withColumnRenamed("node", "source"))
@@ -37,29 +37,23 @@ def propagate(links: DataFrame, values: DataFrame, steps: int, links_per_task: i
 
 
 def depths_from(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """The ``depth`` of every ``node`` that can be reached from a node in ``starts``: its fewest links from one."""
-    depths = materialize(starts.select("node", F.lit(0).cast("long").alias("depth"), F.lit(True).alias("improved")))
-    links = materialize(
-        links.filter(F.col("source") != F.col("target"))
-        .join(depths, F.col("target") == F.col("node"), "anti")
-        .select("source", "target", F.lit(1).cast("long").alias("length"))
-    )
-    for step in count():
-        frontier = depths.filter("improved")
-        if frontier.isEmpty():
+    """The ``depth`` of every ``node`` that can be reached from a node in ``starts``: its fewest links from one.
+
+    The search goes level by level and discards the links into the nodes that it has reached. Most links lead to
+    popular nodes, so the deeper levels work on a small remainder.
+    """
+    links, levels = links.select("source", "target"), []
+    reached = starts.select("node")
+    for depth in range(_PLAIN_LEVELS):
+        level = Lookup(reached, "node")
+        levels.append(level.table.withColumn("depth", F.lit(depth)))
+        if level.is_empty():
             break
-        if step >= _STEPS_BEFORE_SKIPPING:
-            links, frontier = materialize(_skip_corridors(links)), depths
-        offers = links.join(frontier, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"), (F.col("depth") + F.col("length")).alias("offer")
-        )
-        best = F.least(F.min("depth"), F.min("offer"))
-        depths = materialize(
-            depths.unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(best.alias("depth"), (~best.eqNullSafe(F.min("depth"))).alias("improved"))
-        )
-    return depths.select("node", F.col("depth").cast("int"))
+        links = materialize(level.join(links, "target", "anti"))
+        reached = level.join(links, "source", "semi").select(F.col("target").alias("node")).distinct()
+    else:
+        levels[-1] = _depths_along_corridors(links, levels[-1])
+    return reduce(DataFrame.union, levels)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -70,19 +64,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     constant factor on average. The number of steps is therefore logarithmic, also for long chains.
     """
     merges = []
-    links = materialize(_undirected(links))
-    while not links.isEmpty():
-        merged = materialize(_first_neighbours(links, shuffle_seed=len(merges) if len(merges) % 2 else None))
-        merges.append(merged)
-        for end in ("source", "target"):
-            renamed = links.join(merged.withColumnRenamed("node", end), end)
-            links = renamed.drop(end).withColumnRenamed("component", end)
+    while True:
         links = materialize(_undirected(links))
+        merge = Lookup(_first_neighbours(links, shuffle_seed=len(merges) if len(merges) % 2 else None), "node")
+        if merge.is_empty():
+            break
+        merges.append(merge.table)
+        for end in ("source", "target"):
+            links = merge.join(links, end).drop(end).withColumnRenamed("component", end)
 
-    components = links.toDF("node", "component")
-    for merged in reversed(merges):
-        components = merged.join(components.toDF("component", "later"), "component", "left").select(
-            "node", F.coalesce("later", "component").alias("component")
+    components = merges.pop() if merges else merge.table
+    for earlier in reversed(merges):
+        later = Lookup(components.withColumnRenamed("component", "final"), "node")
+        components = later.join(earlier, "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
         )
     return components
 
@@ -108,16 +103,35 @@ def _first_neighbours(links: DataFrame, shuffle_seed: int | None) -> DataFrame:
     )
 
 
+def _depths_along_corridors(links: DataFrame, known: DataFrame) -> DataFrame:
+    """Go on from nodes of known depth, which no link leads to, offering depths along ever longer links."""
+    links = links.withColumn("length", F.lit(1).cast("long"))
+    depths = Lookup(known.withColumn("improved", F.lit(True)), "node")
+    while not depths.table.filter("improved").isEmpty():
+        links = materialize(_skip_corridors(links))
+        offers = depths.join(links, "source").select(
+            F.col("target").alias("node"), (F.col("depth") + F.col("length")).alias("offer")
+        )
+        best = F.least(F.min("depth"), F.min("offer"))
+        depths = Lookup(
+            depths.table.unionByName(offers, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(best.alias("depth"), (~best.eqNullSafe(F.min("depth"))).alias("improved")),
+            "node",
+        )
+    return depths.table.select("node", F.col("depth").cast("int"))
+
+
 def _skip_corridors(links: DataFrame) -> DataFrame:
     """Let the links that leave a node with only one way in start one node earlier, which halves every corridor."""
-    only_ways_in = materialize(
+    only_ways_in = (
         links.groupBy("target")
         .agg(F.count("*").alias("ways"), F.min("source").alias("earlier"), F.min("length").alias("approach"))
         .filter(F.col("ways") == 1)
-        .select(F.col("target").alias("source"), "earlier", "approach")
     )
     return (
-        links.join(only_ways_in, "source", "left")
+        Lookup(only_ways_in, "target")
+        .join(links, "source", "left")
         .groupBy(F.coalesce("earlier", "source").alias("source"), "target")
         .agg(F.min(F.col("length") + F.coalesce("approach", F.lit(0))).alias("length"))
         .filter((F.col("source") != F.col("target")) & (F.col("length") <= _LONGEST_ROUTE))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from footfall.functions.text import query_parameter
 from footfall.functions.time import SECOND, micros, utc_day
 from footfall.operators.catalogue import with_page_type
+from footfall.operators.ordered import exact_quantiles, top_per_group
 from footfall.operators.sessions import CLICK_ORDER, SESSION, moves_of, within_slice
-from footfall.operators.skew import exact_quantiles, top_per_group, with_group_total
+from footfall.operators.skew import Lookup
 from footfall.workspace import materialize
 
 
@@ -20,7 +21,8 @@ def transitions(visits: DataFrame) -> DataFrame:
         .groupBy("from_page", "to_page")
         .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"))
     )
-    return with_group_total(pairs, ["from_page"], "moves", "departures", spread_by="to_page").select(
+    departures = Lookup(pairs.groupBy("from_page").agg(F.sum("moves").alias("departures")), "from_page")
+    return departures.join(pairs, "from_page").select(
         *pairs.columns, (F.col("moves") / F.col("departures")).alias("share")
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import sum_if
 from footfall.operators.catalogue import on_pages
 from footfall.operators.graph import depths_from, propagate
+from footfall.operators.skew import Lookup, broadcast_if_small
 from footfall.workspace import materialize
 
 ITERATIONS = 20
@@ -22,18 +23,21 @@ class PageGraph:
 
     def __init__(self, visits: DataFrame):
         steps = materialize(visits.groupBy("page_url", "next_page").count())
-        self._pages = materialize(
+        pages = Lookup(
             steps.groupBy("page_url")
             .agg(
                 F.sum("count").alias("clicks"),
                 sum_if(F.col("page_url") != F.col("next_page"), "count").alias("departures"),
             )
-            .withColumns({"node": F.monotonically_increasing_id(), "dead_end": F.col("departures") == 0})
+            .withColumn("node", F.monotonically_increasing_id()),
+            "page_url",
         )
-        sources = self._pages.withColumnRenamed("node", "source").drop("dead_end")
-        targets = self._pages.select("page_url", "node", "dead_end").toDF("next_page", "target", "dead_end")
+        arrivals = pages.join(steps, "next_page").select(
+            "page_url", "count", F.col("node").alias("target"), (F.col("departures") == 0).alias("dead_end")
+        )
+        self._pages = pages.table
         # Each link has the clicks and departures of its source, and says whether its target is a dead end.
-        self._links = steps.join(sources, "page_url").join(targets, "next_page").drop("page_url", "next_page")
+        self._links = pages.join(arrivals, "page_url").withColumnRenamed("node", "source").drop("page_url")
 
     def importance(self, damping: float = 0.85, iterations: int = ITERATIONS) -> DataFrame:
         """Each page's PageRank ``score``, with links weighted by how often they were taken.
@@ -45,7 +49,7 @@ class PageGraph:
         followed = self._links.filter(F.col("source") != F.col("target")).select(
             "source", "target", (damping * F.col("count") / F.col("departures")).alias("weight"), "dead_end"
         )
-        spread = self._pages.select(anywhere, "node", F.lit(1 / max(self._pages.count(), 1)), "dead_end")
+        spread = self._pages.select(anywhere, "node", F.lit(1 / max(self._pages.count(), 1)), F.col("departures") == 0)
         onward = materialize(followed.union(spread))
         to_spread_next = F.col("weight") * F.when(F.col("dead_end"), 1.0).otherwise(1 - damping)
         collected = onward.groupBy("source").agg(anywhere, F.sum(to_spread_next))
@@ -60,7 +64,7 @@ class PageGraph:
         Only routes of at most ``iterations`` clicks count.
         """
         goals = on_pages(self._pages, goals).select("node", F.lit(1.0).alias("value"))
-        backward = self._links.join(goals.toDF("source", "value"), "source", "anti").select(
+        backward = self._links.join(broadcast_if_small(goals), F.col("source") == F.col("node"), "anti").select(
             "target", "source", F.col("count") / F.col("clicks")
         )
         links = backward.union(goals.select("node", "node", "value")).toDF("source", "target", "weight")

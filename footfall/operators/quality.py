@@ -12,7 +12,7 @@ from footfall.functions.text import browser, device, is_present
 from footfall.functions.time import DAY, MINUTE, SECOND, micros, micros_between, period_start, seconds_between, shifted
 from footfall.operators.counts import LATENESS
 from footfall.operators.messages import MESSAGE_FIELDS, TEXT_FIELDS, decode_payload, parse_messages
-from footfall.operators.skew import exact_quantiles, with_running
+from footfall.operators.ordered import exact_quantiles, with_running
 from footfall.operators.validation import CLOCK_TOLERANCE, clicks_of, is_click, is_from_future
 from footfall.workspace import materialize
 

@@ -6,19 +6,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.time import MINUTE, SECOND, micros, micros_between
-from footfall.operators.skew import split_heavy_keys, with_time_slice
+from footfall.operators.skew import HEAVY_ROWS, split_heavy_keys, with_time_slice
 
 SESSION_GAP = 30 * MINUTE
 SESSION = ("user_id", "session_start")
 CLICK_ORDER = ("event_time", "page_url")
 
-# From this many clicks on, a visitor's timeline is cut into slices that different tasks work on.
-BUSY_VISITOR_CLICKS = 20_000
 
-
-def sessionize(
-    clicks: DataFrame, gap: timedelta = SESSION_GAP, busy_clicks: int = BUSY_VISITOR_CLICKS
-) -> DataFrame:
+def sessionize(clicks: DataFrame, gap: timedelta = SESSION_GAP, busy_clicks: int = HEAVY_ROWS) -> DataFrame:
     """Place every distinct click in its session. The rows of the result are called *visits*.
 
     A visitor's clicks are ordered by time, then page, and a pause longer than ``gap`` starts a new session. Besides
@@ -29,9 +24,10 @@ def sessionize(
     * ``next_page``, null for the session's last click;
     * ``slice``, the piece of the timeline that it lies in.
 
-    A crawler's single session can be a large part of the table. Busy visitors are therefore cut into short slices of
-    time, while all others have one slice, null. The result is partitioned by visitor and slice: order-dependent
-    work should reduce each slice first (:func:`within_slice`) and only then look at whole sessions.
+    A crawler's single session can be a large part of the table. Visitors with ``busy_clicks`` or more are therefore
+    cut into short slices of time, while all others have one slice, null. The result is partitioned by visitor and
+    slice: order-dependent work should reduce each slice first (:func:`within_slice`) and only then look at whole
+    sessions.
     """
     ordinary, busy = split_heavy_keys(clicks.select("user_id", *CLICK_ORDER), "user_id", busy_clicks)
     sliced = with_time_slice(busy.distinct(), "user_id", "event_time", min(MINUTE, gap), busy_clicks)

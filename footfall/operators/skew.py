@@ -1,14 +1,9 @@
-"""Exact building blocks for data in which one key may hold a large part of all rows.
+"""Finding the keys that hold a large part of all rows, and joining on them without giving one task all their work."""
 
-A window function sends all rows of a key to one task. These functions give the same answers while cutting every key
-into pieces of bounded size.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from datetime import timedelta
-from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import ceil_div, floor_div
@@ -16,25 +11,31 @@ from footfall.functions.time import micros, period_number
 from footfall.workspace import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+
+# A key is heavy from this many rows on, and at most this many keys are treated as heavy.
+HEAVY_ROWS = 20_000
 HEAVY_KEYS = 100_000
-SALTS = 1024
-ROWS_PER_SALT = 200_000
-SLICES_PER_PERIOD = 128
 
-_FIELD_OVERHEAD_BYTES = 24
+SLICES_PER_PERIOD = 128
 
+_FIELD_OVERHEAD_BYTES = 16
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a lookup table and mark it for broadcast if it fits.
 
-    A larger one is left to a shuffled join, whose hot keys adaptive execution splits.
-    """
+def size_in_bytes(table: DataFrame) -> int:
+    """About how much memory a table's rows take, measured on all of them; 0 only for an empty table."""
     row_bytes = sum(
         F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + _FIELD_OVERHEAD_BYTES
         for name in table.columns
     )
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= max_bytes else table
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table that is expected to be small, and mark it for broadcast if it is.
+
+    A larger one is left to a shuffled join, whose hot keys adaptive execution splits.
+    """
+    return F.broadcast(table) if size_in_bytes(table) <= BROADCAST_BYTES else table
 
 
 def heavy_keys(rows: DataFrame, key: Column | str, min_rows: int) -> DataFrame:
@@ -54,9 +55,7 @@ def heavy_keys(rows: DataFrame, key: Column | str, min_rows: int) -> DataFrame:
 
 def split_heavy_keys(rows: DataFrame, key: str, min_rows: int) -> tuple[DataFrame, DataFrame]:
     """Split rows, without a shuffle, into those of ordinary keys and those of :func:`heavy_keys`."""
-    heavy = F.broadcast(heavy_keys(rows, key, min_rows).select("key_hash"))
-    is_heavy = F.xxhash64(key) == F.col("key_hash")
-    return rows.join(heavy, is_heavy, "anti"), rows.join(heavy, is_heavy, "semi")
+    return _split(rows, key, heavy_keys(rows, key, min_rows))
 
 
 def with_time_slice(rows: DataFrame, key: str, time: str, period: timedelta, slice_rows: int) -> DataFrame:
@@ -72,19 +71,45 @@ def with_time_slice(rows: DataFrame, key: str, time: str, period: timedelta, sli
     return sized.select(*rows.columns, (number * SLICES_PER_PERIOD + part).alias("slice"))
 
 
-def salted_join(
-    rows: DataFrame, key: str, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
-) -> Callable[[DataFrame], DataFrame]:
+class Lookup:
+    """A table of any size with one row per ``key``, stored and measured once so that rows can be joined to it."""
+
+    def __init__(self, table: DataFrame, key: str):
+        self.table = materialize(table)
+        self._key = key
+        self._bytes = size_in_bytes(self.table)
+
+    def is_empty(self) -> bool:
+        return self._bytes == 0
+
+    def join(self, rows: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """``rows.join(table, on, how)`` for an inner, left, semi or anti join, with ``on`` matched to the key.
+
+        A small table is broadcast. Of a large one, only the entries for the rows' heavy keys are, so that their rows
+        stay where they are and the shuffle of all others is even.
+        """
+        table = _keyed_like(rows, self.table.withColumnRenamed(self._key, on), on)
+        if self._bytes <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(table), on, how)
+        heavy = materialize(heavy_keys(rows, on, HEAVY_ROWS))
+        if heavy.isEmpty():
+            return rows.join(table, on, how)
+        ordinary_rows, heavy_rows = _split(rows, on, heavy)
+        _, heavy_entries = _split(table, on, heavy)
+        return ordinary_rows.join(table, on, how).union(heavy_rows.join(broadcast_if_small(heavy_entries), on, how))
+
+
+def salted_join(rows: DataFrame, key: str, spread_by: str) -> Callable[[DataFrame], DataFrame]:
     """Prepare ``rows`` for any number of inner joins on ``key``, and return the function that joins a table to them.
 
     A heavy key's rows are dealt out by ``spread_by`` over as many salts as their number calls for, and the table's
-    row for that key is repeated for each.
+    row for that key is repeated for each. Unlike a :class:`Lookup`, the table is read once and need not be stored.
     """
-    heavy = heavy_keys(rows, key, rows_per_salt)
+    heavy = heavy_keys(rows, key, HEAVY_ROWS)
     if heavy.isEmpty():
         return lambda table: rows.join(table, key)
     heavy = F.broadcast(materialize(heavy))
-    salts = F.coalesce(ceil_div(F.col("key_rows"), rows_per_salt), F.lit(1))
+    salts = F.coalesce(ceil_div(F.col("key_rows"), HEAVY_ROWS), F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         sized = side.join(heavy, F.xxhash64(key) == F.col("key_hash"), "left")
@@ -92,130 +117,14 @@ def salted_join(
 
     dealt = with_salt(rows, F.pmod(F.xxhash64(spread_by), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return lambda table: dealt.join(with_salt(table, every_salt), [key, "_salt"]).drop("_salt")
-
-
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
-    """The first rows of each group, with their ``place`` from 1 up.
-
-    Spark applies such a rank limit in every task before the shuffle, so a large group is never gathered.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).filter(F.col("place") <= places)
+    return lambda table: dealt.join(with_salt(_keyed_like(rows, table, key), every_salt), [key, "_salt"]).drop("_salt")
 
 
-def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str, spread_by: str) -> DataFrame:
-    """Add the sum of ``value`` over all rows with the same, non-null ``keys``.
+def _keyed_like(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Equal numbers of different types have different hashes, so a table's key gets the type that the rows' has."""
+    return table.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType))
 
-    Groups are salted by ``spread_by``, a column that varies within them, and only their partial sums meet.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    totals = (
-        salted.groupBy(*keys, "_salt")
-        .agg(F.sum(value).alias(name))
-        .withColumn(name, F.sum(name).over(Window.partitionBy(*keys)))
-    )
-    return salted.join(totals, [*keys, "_salt"]).select(*rows.columns, name)
-
-
-def with_running(
-    rows: DataFrame,
-    combine: Callable[[str], Column],
-    value: str,
-    name: str,
-    order: str,
-    blocks: Sequence[Callable[[Column], Column]],
-) -> DataFrame:
-    """Add ``combine`` (a sum, maximum or minimum) of ``value`` over all earlier rows; null for the first row.
-
-    ``order`` must be unique and not null. The first function in ``blocks`` maps it to a block without changing the
-    order, the next maps those to larger blocks, and so on. Each block is scanned on its own, headed by one row that
-    stands for all blocks before it; only the totals of the largest blocks pass through a single task.
-    """
-    earlier = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    if not blocks:
-        return rows.withColumn(name, combine(value).over(earlier))
-    block = blocks[0](F.col(order))
-    totals = rows.groupBy(block.alias(order)).agg(combine(value).alias(value))
-    heads = with_running(totals, combine, value, name, order, blocks[1:]).select(
-        F.col(order).alias("_block"), F.col(name).alias(value)
-    )
-    return (
-        rows.withColumn("_block", block)
-        .unionByName(heads, allowMissingColumns=True)
-        .withColumn(name, combine(value).over(earlier.partitionBy("_block")))
-        .filter(F.col(order).isNotNull())
-        .drop("_block")
-    )
 
-
-def with_lookback(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    reach: int,
-    block_width: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-) -> DataFrame:
-    """Add window ``columns`` that look at most ``reach`` back along the whole-number column ``position``.
-
-    Each key is cut into blocks of positions, and the rows near a block's end are lent to the next one.
-    """
-    own_block = floor_div(F.col(position), block_width)
-    last_block = floor_div(F.col(position) + reach, block_width)
-    return (
-        rows.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
-        .withColumns(dict(columns(Window.partitionBy(*keys, "_block").orderBy(position))))
-        .filter(F.col("_block") == own_block)
-        .drop("_block")
-    )
-
-
-def with_trailing_sum(
-    rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str, reach: int, block_width: int
-) -> DataFrame:
-    """Add the sum of ``value`` over the rows of the same keys from ``reach`` before a row's position up to it."""
-
-    def trailing_sum(window: WindowSpec) -> dict[str, Column]:
-        # Spark adds up a sliding frame anew for every row, but only extends a growing one.
-        so_far = F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, 0))
-        out_of_reach = F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, -reach - 1))
-        return {name: so_far - F.coalesce(out_of_reach, F.lit(0))}
-
-    return with_lookback(rows, keys, position, reach, block_width, trailing_sum)
-
-
-def exact_quantiles(
-    tallies: DataFrame, key: str, value: str, weight: str, quantiles: Mapping[str, Fraction], shifts: Sequence[int]
-) -> DataFrame:
-    """For each key and quantile q, the k-th smallest of its n values, where k is the ceiling of q times n.
-
-    ``tallies`` has one row per key and whole-number ``value``, which occurs ``weight`` times. The search starts on
-    a histogram without the lowest ``shifts[0]`` bits, then looks only inside the bucket that holds the rank, with
-    each further shift and at last with all bits. No key's values are ever sorted as a whole.
-    """
-
-    def histogram(shift: int) -> DataFrame:
-        buckets = tallies.select(key, F.shiftright(value, shift).alias("bucket"), F.col(weight).alias("size"))
-        return buckets.groupBy(key, "bucket").agg(F.sum("size").alias("size")) if shift else buckets
-
-    def bucket_with_rank(buckets: DataFrame) -> DataFrame:
-        below = F.sum("size").over(Window.partitionBy(key, "quantile").orderBy("bucket")) - F.col("size")
-        return (
-            buckets.withColumn("rank", F.col("rank") - below)
-            .filter(F.col("rank").between(1, F.col("size")))
-            .select(key, "quantile", "rank", F.col("bucket").alias("found"))
-        )
-
-    ranks = [
-        F.struct(F.lit(name).alias("quantile"), ceil_div(F.col("n") * q.numerator, q.denominator).alias("rank"))
-        for name, q in quantiles.items()
-    ]
-    coarsest = histogram(shifts[0]).withColumn("n", F.sum("size").over(Window.partitionBy(key)))
-    found = bucket_with_rank(coarsest.select("*", F.inline(F.array(*ranks))))
-    for coarse, fine in zip(shifts, [*shifts[1:], 0], strict=True):
-        finer = histogram(fine).withColumn("found", F.shiftright("bucket", coarse - fine))
-        found = bucket_with_rank(finer.join(found, [key, "found"]))
-    return found.groupBy(key).agg(
-        *(F.max(F.when(F.col("quantile") == name, F.col("found"))).alias(name) for name in quantiles)
-    )
+def _split(rows: DataFrame, key: str, heavy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    hashes, is_heavy = F.broadcast(heavy.select("key_hash")), F.xxhash64(key) == F.col("key_hash")
+    return rows.join(hashes, is_heavy, "anti"), rows.join(hashes, is_heavy, "semi")

@@ -17,7 +17,8 @@ from footfall.functions.time import (
 )
 from footfall.operators.catalogue import UNLISTED, UNTYPED, critical_pages, on_pages, with_page_type
 from footfall.operators.counts import clicks_per_page, latest_counts, newest_window_start
-from footfall.operators.skew import broadcast_if_small, top_per_group
+from footfall.operators.ordered import top_per_group
+from footfall.operators.skew import broadcast_if_small
 from footfall.workspace import materialize
 
 
@@ -140,16 +141,17 @@ def catalogue_gaps(log: DataFrame, catalogue: DataFrame, site: str) -> DataFrame
     weight, and 'unvisited' for a page that has weight but no click.
     """
     url, root = F.col("canonical_url"), canonical_url(F.lit(site))
-    visited = canonical_totals(log).filter((url == root) | url.startswith(F.concat(root, F.lit("/"))))
+    is_on_site = (url == root) | url.startswith(F.concat(root, F.lit("/")))
     listed = catalogue.groupBy(canonical_url("page_url").alias("canonical_url")).agg(F.max("weight").alias("weight"))
     clicks, weight = F.col("total_clicks"), F.col("weight")
     finding = (
-        F.when(weight.isNull(), UNLISTED)
+        F.when(weight.isNull() & is_on_site, UNLISTED)
         .when((weight <= 0) & (clicks > 0), "retired")
         .when((weight > 0) & (clicks == 0), "unvisited")
     )
     return (
-        visited.join(listed, "canonical_url", "full")
+        canonical_totals(log)
+        .join(listed, "canonical_url", "full")
         .fillna({"total_clicks": 0})
         .select(url, finding.alias("finding"), clicks)
         .dropna()

@@ -15,8 +15,8 @@ from footfall.operators.audience import visitor_sketch
 from footfall.operators.bots import BOT_CLICKS_PER_MINUTE
 from footfall.operators.catalogue import with_page_type
 from footfall.operators.counts import aggregate_windows, latest_counts, window_counts
+from footfall.operators.ordered import top_per_group
 from footfall.operators.sessions import SESSION_GAP
-from footfall.operators.skew import top_per_group
 from footfall.sources.count_table import CountTable
 from footfall.sources.table import Table, by_month
 from footfall.streaming.jobs import StreamJob

@@ -6,13 +6,13 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from footfall.operators import graph
+from footfall.operators import graph, skew
 from tests.comparing import rows_of
 
 
 @pytest.fixture
 def stored_steps(monkeypatch):
-    """The intermediate results that an algorithm writes, as a measure of how long it takes."""
+    """The tables of links that an algorithm writes, one for each of its steps."""
     steps, materialize = [], graph.materialize
     monkeypatch.setattr(graph, "materialize", lambda rows: steps.append(rows) or materialize(rows))
     return steps
@@ -30,14 +30,15 @@ def breadth_first(pairs, start) -> dict[str, int]:
     return {f"{node:04}": depth for node, depth in depths.items()}
 
 
-def test_propagation_is_a_matrix_power_also_when_a_hub_is_salted(spark):
+def test_propagation_is_a_matrix_power_also_when_a_hub_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 4)
     chance = np.random.default_rng(1)
     weights = chance.random((12, 12)) * (chance.random((12, 12)) < 0.2)
     weights[0] = 0.1
     links = [(int(a), int(b), float(weights[a, b])) for a, b in np.argwhere(weights)]
     table = spark.createDataFrame(links, "source int, target int, weight double")
     start = spark.createDataFrame([(0, 1.0)], "node int, value double")
-    values = dict(rows_of(graph.propagate(table, start, steps=9, links_per_task=4)))
+    values = dict(rows_of(graph.propagate(table, start, steps=9)))
     assert [values.get(node, 0) for node in range(12)] == pytest.approx(np.linalg.matrix_power(weights, 9)[0])
 
 
@@ -47,7 +48,7 @@ def test_depths_along_a_long_corridor_take_few_steps(spark, stored_steps):
     pairs = corridor + shortcuts + unreachable
     depths = graph.depths_from(links_of(spark, pairs), spark.createDataFrame([("0000",)], "node string"))
     assert dict(rows_of(depths)) == breadth_first(pairs, 0)
-    assert len(stored_steps) < 60
+    assert len(stored_steps) < 30
 
 
 def test_components_of_chains_stars_and_random_links_take_few_steps(spark, stored_steps):
@@ -60,4 +61,4 @@ def test_components_of_chains_stars_and_random_links_take_few_steps(spark, store
         members.setdefault(component, set()).add(node)
     assert all(nodes == set(breadth_first(both_ways, int(component))) for component, nodes in members.items())
     assert sum(map(len, members.values())) == len({a for a, b in both_ways if a != b})
-    assert len(stored_steps) < 50
+    assert len(stored_steps) < 25

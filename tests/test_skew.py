@@ -1,26 +1,43 @@
-"""The building blocks for hot keys give the same answers as a plain loop."""
-
-import math
-import random
-from collections import Counter
-from fractions import Fraction
-from itertools import accumulate
+"""Hot keys are spread over tasks without changing any result."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import skew
-from footfall.operators.bots import split_by_bots
+from footfall.plans import bots, navigation, page_graph
 from footfall.session import session_settings
-from tests.comparing import assert_same_rows, executed_plan, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, executed_plan, rows_of
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Shrinks the limits, so that small tables take the paths that are meant for large ones."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 10)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture
+def rows(spark):
+    """A third of these rows have the key 0, a third have none, and the rest have a key each."""
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    return spark.range(0, 3000, 1, 8).select(key.alias("key"), "id")
+
 
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+@pytest.fixture
+def table(spark):
+    return spark.range(2000).select(F.col("id").cast("int").alias("key"), (F.col("id") * 2).alias("double"))
 
 
-def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark):
-    rows, table = spark.range(1000), spark.range(100)
-    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
-        assert "Broadcast" in executed_plan(rows.join(skew.broadcast_if_small(table), "id"))
-        assert "Broadcast" not in executed_plan(rows.join(skew.broadcast_if_small(table, max_bytes=1000), "id"))
+def largest_task(result) -> int:
+    return max(size for _, size in rows_of(result.groupBy(F.spark_partition_id()).count()))
+
+
+def test_a_table_is_broadcast_only_if_it_is_small(as_if_large, rows, table):
+    assert "Broadcast" in executed_plan(rows.join(skew.broadcast_if_small(table.filter("key < 2")), "key"))
+    assert "Broadcast" not in executed_plan(rows.join(skew.broadcast_if_small(table), "key"))
 
 
 def test_heavy_keys_beyond_the_list_keep_their_rows(spark, monkeypatch):
@@ -31,74 +48,28 @@ def test_heavy_keys_beyond_the_list_keep_their_rows(spark, monkeypatch):
     assert_same_rows(ordinary.union(heavy), rows)
 
 
-def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
-    rows = spark.range(3000).select(F.greatest(F.col("id") - 2900, F.lit(0)).alias("key"), "id")
-    table = spark.range(50).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
-    with session_settings(spark, {**NO_AUTOMATIC_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
-        joined = skew.salted_join(rows, "key", "id", rows_per_salt=50)(table)
-        assert_same_rows(joined, rows.join(table, "key"))
-        assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 1000
-
-
-def test_a_hot_visitor_is_split_when_the_list_of_bots_is_too_large_to_broadcast(spark):
-    clicks = spark.range(0, 30_000, 1, 8).select(
-        F.when(F.col("id") % 3 > 0, "crawler").otherwise(F.col("id").cast("string")).alias("user_id"),
-        F.timestamp_seconds("id").alias("event_time"),
-        F.lit("/a").alias("page_url"),
-    )
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, {**NO_AUTOMATIC_BROADCAST, **scaled_down}):
-        assert "skew=true" in executed_plan(split_by_bots(clicks, clicks.select("user_id").distinct()))
-
-
-def test_group_totals(spark):
-    rows = spark.range(3000).withColumn("key", F.col("id") % 3)
-    totals = skew.with_group_total(rows, ["key"], "id", "total", spread_by="id")
-    assert rows_of(totals) == [(n, n % 3, sum(range(n % 3, 3000, 3))) for n in range(3000)]
-
-
-def test_running_aggregates_carry_over_every_level_of_blocks(spark):
-    chance = random.Random(1)
-    positions = sorted(chance.sample(range(-500, 500), 150))
-    values = [chance.randrange(-50, 50) + position // 10 for position in positions]
-    rows = spark.createDataFrame(zip(positions, values, strict=True), "position long, value long")
-    blocks = [lambda position: F.shiftright(position, 4), lambda block: F.shiftright(block, 3)]
-    for aggregate, step in ((F.sum, int.__add__), (F.max, max)):
-        result = skew.with_running(rows, aggregate, "value", "before", "position", blocks)
-        assert [before for *_, before in rows_of(result)] == [None, *accumulate(values[:-1], step)]
-
-
-def test_trailing_sums_reach_over_block_ends(spark):
-    chance = random.Random(2)
-    rows = sorted((key, at, chance.randrange(9)) for key in "ab" for at in chance.sample(range(-60, 60), 50))
-    table = spark.createDataFrame(rows, "key string, at long, value long")
-    for reach, width in ((3, 10), (10, 10), (25, 10)):
-        expected = [sum(v for k, a, v in rows if k == key and at - reach <= a <= at) for key, at, _ in rows]
-        result = skew.with_trailing_sum(table, ["key"], "at", "value", "sum", reach, width)
-        assert [total for *_, total in rows_of(result)] == expected
-
-
-def test_quantiles_are_exact_with_ties_negative_values_and_outliers(spark):
-    chance = random.Random(3)
-    groups = {
-        "one": [5],
-        "two": [-1, 0],
-        "tied": [7] * 30 + [8],
-        "wide": [chance.randrange(-300, 300) for _ in range(500)] + [-(2**57), 2**57],
-    }
-    tallies = [(key, value, count) for key, values in groups.items() for value, count in Counter(values).items()]
-    quantiles = {"least": Fraction(1, 1000), "median": Fraction(1, 2), "p90": Fraction(9, 10), "most": Fraction(1)}
-    table = spark.createDataFrame(tallies, "key string, value long, count long")
-    assert rows_of(skew.exact_quantiles(table, "key", "value", "count", quantiles, (7, 3))) == [
-        (key, *(sorted(values)[math.ceil(q * len(values)) - 1] for q in quantiles.values()))
-        for key, values in sorted(groups.items())
-    ]
-
-
-def test_a_ranking_is_cut_before_its_shuffle(spark):
-    ranked = skew.top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], [F.desc("id")], 2)
-    assert rows_of(ranked) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
-    assert "row_number(), 2, Partial" in executed_plan(ranked)
+def test_a_salted_join_spreads_a_hot_key(as_if_large, rows, table):
+    joined = skew.salted_join(rows, "key", spread_by="id")(table)
+    assert_same_rows(joined, rows.join(table, "key"))
+    assert largest_task(joined) < 400
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_large_lookup_leaves_hot_keys_where_they_are(as_if_large, rows, table, how):
+    joined = skew.Lookup(table, "key").join(rows, "key", how)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    assert largest_task(joined) < 400
+
+
+@pytest.mark.parametrize(
+    ("plan", "sql"),
+    [
+        (bots.page_clicks_without_bots, bots.HUMAN_AND_BOT_CLICKS_SQL),
+        (bots.user_address_clusters, bots.ADDRESS_CLUSTERS_SQL),
+        (navigation.page_transitions, navigation.TRANSITIONS_SQL),
+        (page_graph.page_importance, page_graph.PAGE_IMPORTANCE_SQL),
+    ],
+    ids=["bots", "clusters", "transitions", "importance"],
+)
+def test_results_are_the_same_when_little_can_be_broadcast(spark, as_if_large, awkward_dir, plan, sql):
+    assert_matches_sql(plan(spark, awkward_dir), sql, awkward_dir)
