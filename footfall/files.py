@@ -24,6 +24,10 @@ class Location:
         """Whether the path lies on a disk that the operating system has mounted."""
         return self._file_system.getUri().getScheme() == "file"
 
+    def renames_in_one_step(self) -> bool:
+        """Whether a renamed folder is known to appear whole. Object stores move its files one by one."""
+        return self._file_system.getUri().getScheme() in ("file", "hdfs")
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

@@ -12,7 +12,7 @@ from footfall.operators.skew import Lookup, salted_join
 from footfall.workspace import materialize
 
 # Steps that run as one plan share one shuffle of the links.
-_STEPS_PER_PLAN = 7
+_STEPS_PER_PLAN = 11
 
 # A search that goes deeper than this is probably walking down long corridors, and starts to skip them.
 _PLAIN_LEVELS = 16

@@ -37,7 +37,7 @@ class PageGraph:
         )
         self._pages = pages.table
         # Each link has the clicks and departures of its source, and says whether its target is a dead end.
-        self._links = pages.join(arrivals, "page_url").withColumnRenamed("node", "source").drop("page_url")
+        self._links = pages.join(materialize(arrivals), "page_url").withColumnRenamed("node", "source").drop("page_url")
 
     def importance(self, damping: float = 0.85, iterations: int = ITERATIONS) -> DataFrame:
         """Each page's PageRank ``score``, with links weighted by how often they were taken.

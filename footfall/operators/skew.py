@@ -54,7 +54,10 @@ def heavy_keys(rows: DataFrame, key: Column | str, min_rows: int) -> DataFrame:
 
 
 def split_heavy_keys(rows: DataFrame, key: str, min_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Split rows, without a shuffle, into those of ordinary keys and those of :func:`heavy_keys`."""
+    """Split rows, without a shuffle, into those of ordinary keys and those of :func:`heavy_keys`.
+
+    The rows are read once to count and once for each part, so they should come straight from a table.
+    """
     return _split(rows, key, heavy_keys(rows, key, min_rows))
 
 

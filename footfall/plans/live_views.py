@@ -1,7 +1,5 @@
 """The live views, each run over the whole stored log and then read."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.time import DAY
@@ -15,7 +13,7 @@ from footfall.plans.inputs import (
     stream_messages,
 )
 from footfall.streaming.alerts import CriticalPageAlerts
-from footfall.streaming.jobs import LiveView, new_job, running, wait_for
+from footfall.streaming.jobs import AT_ONCE, LiveView, new_job, wait_for
 from footfall.streaming.journeys import AbandonedCarts, PageFlow
 from footfall.streaming.replay import Replay
 from footfall.streaming.retries import UniqueClickCounts
@@ -167,9 +165,8 @@ WHERE page_type = 'cart' AND event_time + INTERVAL 17 MINUTE < (SELECT max(broke
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly page totals, kept up to date while the running minute totals arrive in three unordered batches."""
     view = HourlyTotals(spark, work_folder(spark, "hourly-totals"), partition_length=DAY)
-    replay = Replay.shuffled(read_count_log(spark, data_dir), batches=3)
-    with running(view.start(replay.stream(), new_job(spark, "hourly-rollup", timedelta(0)))) as queries:
-        replay.feed(queries)
+    job = new_job(spark, "hourly-rollup", AT_ONCE)
+    Replay.shuffled(read_count_log(spark, data_dir), batches=3).run(lambda totals: [view.start(totals, job)])
     return view.read()
 
 

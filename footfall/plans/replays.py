@@ -3,8 +3,6 @@
 Unless a plan says otherwise, the log arrives in six batches that cover equal stretches of ``broker_time``.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +15,13 @@ from footfall.sources.quarantine import QuarantineTable
 from footfall.sources.table import Table
 from footfall.streaming.counting import start_page_counts, start_pipeline, start_quarantine
 from footfall.streaming.health import HealthLog
-from footfall.streaming.jobs import new_job, running, wait_for
+from footfall.streaming.jobs import AT_ONCE, new_job, wait_for
 from footfall.streaming.replay import Replay, arrival_span
 from footfall.streaming.sinks import Sink, TableSink, console_sink
 from footfall.workspace import work_folder
 
 BATCHES = 6
 
-# The interval of a job that starts each batch as soon as there are messages.
-_AT_ONCE = timedelta(0)
-
 _BATCHED = f"""{MESSAGES}, batched AS (
     SELECT *, 6 * (epoch_us(broker_time) - epoch_us(min(broker_time) OVER ()))
               // (epoch_us(max(broker_time) OVER ()) - epoch_us(min(broker_time) OVER ()) + 1) AS batch_id,
@@ -47,12 +42,15 @@ _JUDGED = """fronts AS (
 _JUDGED_CLICKS = f"{_BATCHED}, clicks AS (SELECT * FROM batched WHERE is_click), {_JUDGED}"
 
 
+def _replay(spark: SparkSession, data_dir: str) -> Replay:
+    return Replay.by_arrival(read_messages(spark, data_dir), BATCHES)
+
+
 def _replay_counts(spark: SparkSession, data_dir: str, *sinks: Sink, health: HealthLog | None = None) -> None:
-    replay = Replay.by_arrival(read_messages(spark, data_dir), BATCHES)
-    with running(start_page_counts(replay.stream(), new_job(spark, "page-counts", _AT_ONCE), *sinks)) as queries:
-        replay.feed(queries)
-        if health:
-            health.record(*queries)
+    job = new_job(spark, "page-counts", AT_ONCE)
+    _replay(spark, data_dir).run(
+        lambda messages: [start_page_counts(messages, job, *sinks)], after_batch=health.record if health else None
+    )
 
 
 def stream_update_log(spark: SparkSession, data_dir: str, show_batches: bool = False) -> DataFrame:
@@ -105,13 +103,13 @@ def stream_future_time_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counts of a job that quarantines messages from the future, so that they can't close its windows."""
     table = CountTable(spark, work_folder(spark, "counts"))
     rejects = QuarantineTable(spark, work_folder(spark, "quarantine"))
-    replay = Replay.by_arrival(read_messages(spark, data_dir), BATCHES)
-    job = new_job(spark, "page-counts", _AT_ONCE, max_ahead=CLOCK_TOLERANCE)
-    with running(
-        start_page_counts(replay.stream(), job, TableSink(table)),
-        start_quarantine(replay.stream(), job.companion("quarantine"), future_time_rules(), TableSink(rejects)),
-    ) as queries:
-        replay.feed(queries)
+    job = new_job(spark, "page-counts", AT_ONCE, max_ahead=CLOCK_TOLERANCE)
+    _replay(spark, data_dir).run(
+        lambda messages: [
+            start_page_counts(messages, job, TableSink(table)),
+            start_quarantine(messages, job.companion("quarantine"), future_time_rules(), TableSink(rejects)),
+        ]
+    )
     return table.counts()
 
 
@@ -124,28 +122,24 @@ SELECT {PAGE_MINUTES} FROM judged WHERE kept GROUP BY ALL"""
 def stream_live_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rehearsal of the job that ``footfall count --brokers`` runs without end, with the stored log as its topic.
 
-    The whole pipeline is up before the first message arrives: counts, clock guard, quarantine and health log. It is
+    The whole pipeline follows the messages as they arrive: counts, clock guard, quarantine and health log. It is
     stopped once it has caught up with the last one, and the counts that it stored are returned.
     """
     table = CountTable(spark, work_folder(spark, "counts"))
     rejects = QuarantineTable(spark, work_folder(spark, "quarantine"))
     health = HealthLog(spark, work_folder(spark, "health"))
-    replay = Replay.by_arrival(read_messages(spark, data_dir), BATCHES)
-    job = new_job(spark, "pipeline", _AT_ONCE, max_ahead=CLOCK_TOLERANCE)
-    with running(*start_pipeline(replay.stream(), job, [TableSink(table)], [TableSink(rejects)])) as queries:
-        replay.feed(queries)
-        health.record(queries[0])
+    job = new_job(spark, "pipeline", AT_ONCE, max_ahead=CLOCK_TOLERANCE)
+    sinks = [TableSink(table)], [TableSink(rejects)]
+    _replay(spark, data_dir).run(lambda messages: start_pipeline(messages, job, *sinks), after_batch=health.record)
     return table.counts()
 
 
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the job halfway, restart it from its checkpoint, and return each count with its number of stored rows."""
     table = CountTable(spark, work_folder(spark, "counts"))
-    replay = Replay.by_arrival(read_messages(spark, data_dir), BATCHES)
-    job = new_job(spark, "page-counts", _AT_ONCE)
+    replay, job = _replay(spark, data_dir), new_job(spark, "page-counts", AT_ONCE)
     for batches in (BATCHES // 2, None):
-        with running(start_page_counts(replay.stream(), job, TableSink(table))) as queries:
-            replay.feed(queries, batches)
+        replay.run(lambda messages: [start_page_counts(messages, job, TableSink(table))], batches)
     return stored_totals(table.read()).select("window_start", "page_url", "click_count", "stored_rows")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from footfall.files import Location
 from footfall.functions.time import month_key, period_number
 from footfall.session import session_settings
-from footfall.workspace import PARQUET_SETTINGS
+from footfall.workspace import PARQUET_SETTINGS, cached
 
 _LOAD = "load_id"
 
@@ -120,16 +120,17 @@ class Table:
     def append_load(self, rows: DataFrame, load_id: str, may_be_stored: bool = True) -> None:
         """Add the rows of a named load once, even if an earlier attempt stored some or all of them.
 
-        Each row is stored with the name, in a column that readers don't see. A caller who knows that this is the
-        first attempt can spare the search for it.
+        Each row is stored with the name, in a column that :meth:`read` leaves out. A caller who knows that this is
+        the first attempt can spare the search for it.
         """
         self._finish_replacement()
         load = self._as_stored(rows).withColumn(_LOAD, F.lit(load_id))
-        if may_be_stored and self._has_data():
-            load = load.exceptAll(self._scan().filter(F.col(_LOAD) == load_id).select(*load.columns))
-        # Rebalancing lets few tasks write a small load. It needs adaptive execution, which streams switch off.
-        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            self._write(load.hint("rebalance", *self._clustering), self.path)
+        if not (may_be_stored and self._has_data()):
+            self._write_load(load)
+            return
+        with cached(load):
+            nearby = self._scan(self.partitions_of(load) if self._partitioning else None)
+            self._write_load(load.exceptAll(nearby.filter(F.col(_LOAD) == load_id).select(*load.columns)))
 
     def replace(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table itself, the whole content of the given partitions.
@@ -171,6 +172,11 @@ class Table:
             return declared
         return declared.withColumn(self._partitioning.name, self._partitioning.value.cast("int"))
 
+    def _write_load(self, load: DataFrame) -> None:
+        # Rebalancing lets few tasks write a small load. It needs adaptive execution, which streams switch off.
+        with session_settings(load.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self._write(load.hint("rebalance", *self._clustering), self.path)
+
     def _write(self, rows: DataFrame, path: str) -> None:
         ordered = rows.sortWithinPartitions(*self._file_order) if self._file_order else rows
         # With the default attempt number, a commit would also publish what a killed write has left behind.

@@ -31,6 +31,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# The interval of a job that starts each batch as soon as there are messages.
+AT_ONCE = timedelta(0)
+
 # A query copies the session's settings when it starts, so two threads must not change them at once.
 _STARTING = threading.Lock()
 

@@ -1,12 +1,13 @@
 """The main streaming job: what each batch emits, and what survives a stop or a crash."""
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall.files import Location
 from footfall.functions.time import MINUTE
 from footfall.plans import replays
 from footfall.sources.count_table import CountTable, CurrentCountTable
@@ -14,7 +15,7 @@ from footfall.sources.quarantine import QuarantineTable
 from footfall.sources.table import TableMismatchError
 from footfall.streaming.counting import EventArchive, start_final_page_counts, start_page_counts, start_pipeline
 from footfall.streaming.health import HealthLog
-from footfall.streaming.jobs import StreamJob, running, wait_for
+from footfall.streaming.jobs import AT_ONCE, StreamJob, running, wait_for
 from footfall.streaming.sinks import TableSink, console_sink, merging_sink
 from tests.building import at, event, payload_of, total
 from tests.comparing import assert_matches_sql, rows_of
@@ -56,7 +57,7 @@ def crash(rows, batch_id):
 
 def test_batches_emit_changed_totals_and_release_closed_windows(inbox, job):
     emitted = {}
-    live = replace(job, interval=timedelta(0))
+    live = replace(job, interval=AT_ONCE)
     query = start_page_counts(inbox.stream(), live, lambda rows, batch_id: emitted.update({batch_id: rows_of(rows)}))
     with running(query):
         for batch in BATCHES:
@@ -101,7 +102,7 @@ def test_a_batch_that_is_repeated_after_a_crash_is_stored_once(spark, inbox, job
 
 def test_a_failing_quarantine_ends_the_whole_pipeline(spark, inbox, job, table):
     inbox.send(*BATCHES[0])
-    queries = start_pipeline(inbox.stream(), replace(job, interval=timedelta(0)), [TableSink(table)], [crash])
+    queries = start_pipeline(inbox.stream(), replace(job, interval=AT_ONCE), [TableSink(table)], [crash])
     with pytest.raises(StreamingQueryException, match="the sink is down"):
         wait_for(*queries)
     assert not spark.streams.active
@@ -167,3 +168,10 @@ def test_the_progress_report_accounts_for_every_message(spark, request, data):
     assert_matches_sql(report.drop_columns(["duration_ms", "messages_per_second"]), replays.BATCH_VOLUMES_SQL, data_dir)
     handled = pc.multiply(report["messages_per_second"], report["duration_ms"]).to_pylist()
     assert handled == pytest.approx([1000 * messages for messages in report["input_messages"].to_pylist()])
+
+
+def test_a_replay_on_an_object_store_restarts_its_job_to_the_same_effect(spark, awkward_dir, monkeypatch, capsys):
+    monkeypatch.setattr(Location, "renames_in_one_step", lambda location: False)
+    updates = replays.stream_update_log(spark, awkward_dir, show_batches=True)
+    assert_matches_sql(updates, replays.UPDATE_LOG_SQL, awkward_dir)
+    assert "Batch 3: 0 rows" in capsys.readouterr().out

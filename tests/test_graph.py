@@ -38,8 +38,8 @@ def test_propagation_is_a_matrix_power_also_when_a_hub_is_salted(spark, monkeypa
     links = [(int(a), int(b), float(weights[a, b])) for a, b in np.argwhere(weights)]
     table = spark.createDataFrame(links, "source int, target int, weight double")
     start = spark.createDataFrame([(0, 1.0)], "node int, value double")
-    values = dict(rows_of(graph.propagate(table, start, steps=9)))
-    assert [values.get(node, 0) for node in range(12)] == pytest.approx(np.linalg.matrix_power(weights, 9)[0])
+    values = dict(rows_of(graph.propagate(table, start, steps=13)))
+    assert [values.get(node, 0) for node in range(12)] == pytest.approx(np.linalg.matrix_power(weights, 13)[0])
 
 
 def test_depths_along_a_long_corridor_take_few_steps(spark, stored_steps):

@@ -1,7 +1,5 @@
 """Live views over several batches and restarts."""
 
-from datetime import timedelta
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,7 +7,7 @@ from footfall.functions.time import DAY
 from footfall.plans import live_views as plans
 from footfall.plans.inputs import read_catalogue, read_count_log, read_messages
 from footfall.streaming.alerts import CriticalPageAlerts
-from footfall.streaming.jobs import StreamJob, running, wait_for
+from footfall.streaming.jobs import AT_ONCE, StreamJob, wait_for
 from footfall.streaming.journeys import AbandonedCarts, PageFlow
 from footfall.streaming.replay import Replay
 from footfall.streaming.retries import UniqueClickCounts
@@ -85,10 +83,8 @@ def test_any_order_of_arrival_restarts_and_a_repeated_batch_change_nothing(
 def test_a_log_that_arrives_bit_by_bit_gives_the_same_result(spark, shop_dir, new_view, tmp_path, kind):
     view = new_view(kind, shop_dir)
     lateness = {"lateness": 50 * 365 * DAY} if kind in WINDOWED_VIEWS else {}
-    replay = Replay.by_arrival(read_messages(spark, shop_dir), 4)
-    job = StreamJob("view under test", str(tmp_path / "checkpoint"), timedelta(0), **lateness)
-    with running(view.start(replay.stream(), job)) as queries:
-        replay.feed(queries)
+    job = StreamJob("view under test", str(tmp_path / "checkpoint"), AT_ONCE, **lateness)
+    Replay.by_arrival(read_messages(spark, shop_dir), 4).run(lambda messages: [view.start(messages, job)])
     assert_matches_sql(view.read(), (EXACT_VIEWS | WINDOWED_VIEWS)[kind], shop_dir)
 
 
