@@ -27,7 +27,8 @@ def segment_visitors(
     K-means can settle on a poor grouping, so the best of several seeded ``attempts`` is taken.
     """
     profiles = materialize(visitor_profiles(clicks, catalogue).filter(F.col("clicks") >= min_clicks))
-    if profiles.isEmpty():
+    # Spark's k-means fails unless it has at least two different points.
+    if not profiles.agg(F.min("profile") < F.max("profile")).first()[0]:
         return profiles.select("user_id", "clicks", F.lit(0).alias("segment"))
     points = profiles.withColumn("features", array_to_vector("profile"))
     k_means = KMeans(k=segments, tol=0.01, predictionCol="segment")
