@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -48,6 +49,14 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), site_pages=SITE_PAGES)
 
 
+@pytest.fixture(scope="module")
+def threads():
+    """Jobs this small mostly wait, so slow ones are run side by side."""
+    pool = ThreadPoolExecutor(6)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def catalogue(spark):
     return catalogue_of(frame(spark, "site_pages", SITE_PAGES), SITE)

@@ -1,5 +1,7 @@
 """Live views over several batches and restarts."""
 
+import tempfile
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -30,6 +32,7 @@ WINDOWED_VIEWS = {
     PageTypeCounts: plans.PAGE_TYPE_COUNTS_SQL,
     AddressRateAlerts: plans.ADDRESS_RATE_ALERTS_SQL,
 }
+TIMED_VIEWS = [PageFlow, AbandonedCarts, CriticalPageAlerts, *WINDOWED_VIEWS]
 
 
 @pytest.fixture
@@ -37,12 +40,14 @@ def job(tmp_path):
     return StreamJob("view under test", str(tmp_path / "checkpoint"))
 
 
-@pytest.fixture
-def new_view(spark, awkward_dir, tmp_path):
+@pytest.fixture(scope="module")
+def new_view(spark, awkward_dir, tmp_path_factory):
+    views = tmp_path_factory.mktemp("views")
+
     def build(kind, data_dir=awkward_dir, **settings):
         if kind in (AbandonedCarts, CriticalPageAlerts, PageTypeCounts):
             settings["catalogue"] = read_catalogue(spark, data_dir)
-        return kind(spark, str(tmp_path / "view"), **settings)
+        return kind(spark, tempfile.mkdtemp(dir=views), **settings)
 
     return build
 
@@ -61,31 +66,48 @@ def deliver(spark, job, tmp_path):
     return run
 
 
+@pytest.fixture(scope="module")
+def after_disorder(spark, threads, awkward_dir, new_view, tmp_path_factory):
+    """Each exact view after three shuffled batches, each in a run of its own, and a repeat of the last."""
+
+    def run(kind, checkpoint):
+        view, job = new_view(kind), StreamJob(checkpoint.name, str(checkpoint))
+        replay = Replay.shuffled((read_count_log if kind is HourlyTotals else read_messages)(spark, awkward_dir), 3)
+        for _ in range(3):
+            replay.release()
+            wait_for(view.start(replay.stream(), job))
+        # Without its commit record, the last batch looks as if the job had crashed just after writing it.
+        for name in ("2", ".2.crc"):
+            (checkpoint / "commits" / name).unlink()
+        repeat = view.start(replay.stream(), job)
+        wait_for(repeat)
+        assert [report.batchId for report in repeat.recentProgress if report.numInputRows] == [2]
+        return view.read()
+
+    return {kind: threads.submit(run, kind, tmp_path_factory.mktemp("disorder")) for kind in EXACT_VIEWS}
+
+
+@pytest.fixture(scope="module")
+def after_gradual_arrival(spark, threads, shop_dir, new_view, tmp_path_factory):
+    """Each view that depends on the passing of time, after the log has arrived in four batches."""
+
+    def run(kind, checkpoint):
+        lateness = {"lateness": 50 * 365 * DAY} if kind in WINDOWED_VIEWS else {}
+        view, job = new_view(kind, shop_dir), StreamJob(checkpoint.name, str(checkpoint), AT_ONCE, **lateness)
+        Replay.by_arrival(read_messages(spark, shop_dir), 4).run(lambda messages: [view.start(messages, job)])
+        return view.read()
+
+    return {kind: threads.submit(run, kind, tmp_path_factory.mktemp("gradual")) for kind in TIMED_VIEWS}
+
+
 @pytest.mark.parametrize("kind", EXACT_VIEWS)
-def test_any_order_of_arrival_restarts_and_a_repeated_batch_change_nothing(
-    spark, awkward_dir, new_view, job, tmp_path, kind
-):
-    view = new_view(kind)
-    replay = Replay.shuffled((read_count_log if kind is HourlyTotals else read_messages)(spark, awkward_dir), 3)
-    for _ in range(3):
-        replay.release()
-        wait_for(view.start(replay.stream(), job))
-    # Without its commit record, the last batch looks as if the job had crashed just after writing it.
-    for name in ("2", ".2.crc"):
-        (tmp_path / "checkpoint" / "commits" / name).unlink()
-    repeat = view.start(replay.stream(), job)
-    wait_for(repeat)
-    assert [report.batchId for report in repeat.recentProgress if report.numInputRows] == [2]
-    assert_matches_sql(view.read(), EXACT_VIEWS[kind], awkward_dir)
-
-
-@pytest.mark.parametrize("kind", [PageFlow, AbandonedCarts, CriticalPageAlerts, *WINDOWED_VIEWS])
-def test_a_log_that_arrives_bit_by_bit_gives_the_same_result(spark, shop_dir, new_view, tmp_path, kind):
-    view = new_view(kind, shop_dir)
-    lateness = {"lateness": 50 * 365 * DAY} if kind in WINDOWED_VIEWS else {}
-    job = StreamJob("view under test", str(tmp_path / "checkpoint"), AT_ONCE, **lateness)
-    Replay.by_arrival(read_messages(spark, shop_dir), 4).run(lambda messages: [view.start(messages, job)])
-    assert_matches_sql(view.read(), (EXACT_VIEWS | WINDOWED_VIEWS)[kind], shop_dir)
+def test_any_order_of_arrival_restarts_and_a_repeated_batch_change_nothing(after_disorder, awkward_dir, kind):
+    assert_matches_sql(after_disorder[kind].result(), EXACT_VIEWS[kind], awkward_dir)
+
+
+@pytest.mark.parametrize("kind", TIMED_VIEWS)
+def test_a_log_that_arrives_bit_by_bit_gives_the_same_result(after_gradual_arrival, shop_dir, kind):
+    assert_matches_sql(after_gradual_arrival[kind].result(), (EXACT_VIEWS | WINDOWED_VIEWS)[kind], shop_dir)
 
 
 @pytest.mark.parametrize("kind", [*WINDOWED_VIEWS, ActiveUsers])

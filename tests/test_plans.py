@@ -1,6 +1,6 @@
 """Every plan whose result SQL can state returns exactly that result."""
 
-from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -98,31 +98,33 @@ SQL_OF_PLAN = {
     models.navigation_anomaly_scores: models.SESSION_SURPRISE_SQL,
 }
 
-
-@pytest.fixture(scope="module", params=SQL_OF_PLAN, ids=lambda plan: plan.__name__)
-def plan(request):
-    return request.param
+each_plan = pytest.mark.parametrize("plan", SQL_OF_PLAN, ids=lambda plan: plan.__name__)
 
 
 @pytest.fixture(scope="module")
-def runs(spark, plan, shop_dir, awkward_dir, empty_dir):
-    """The plan's outcome on each data folder. Jobs this small mostly wait, so they run side by side."""
+def runs(request, spark, threads, shop_dir, awkward_dir, empty_dir):
+    """The outcome of each selected plan on each data folder."""
 
-    def run(data_dir):
+    def run(plan, data_dir):
         return plan(spark, data_dir).toArrow()
 
-    with ThreadPoolExecutor() as threads:
-        return {data_dir: threads.submit(run, data_dir) for data_dir in (shop_dir, awkward_dir, empty_dir)}
+    selected = (item.callspec.params["plan"] for item in request.session.items if item.module is request.module)
+    cases = product(dict.fromkeys(selected), (shop_dir, awkward_dir, empty_dir))
+    return {case: threads.submit(run, *case) for case in cases}
 
 
-def test_on_shop_traffic(plan, runs, shop_dir):
-    assert_matches_sql(runs[shop_dir].result(), SQL_OF_PLAN[plan], shop_dir)
+@each_plan
+def test_on_shop_traffic(runs, plan, shop_dir):
+    assert_matches_sql(runs[plan, shop_dir].result(), SQL_OF_PLAN[plan], shop_dir)
 
 
-def test_on_awkward_rows(plan, runs, awkward_dir):
-    assert runs[awkward_dir].result().num_rows > 0
-    assert_matches_sql(runs[awkward_dir].result(), SQL_OF_PLAN[plan], awkward_dir)
+@each_plan
+def test_on_awkward_rows(runs, plan, awkward_dir):
+    result = runs[plan, awkward_dir].result()
+    assert result.num_rows > 0
+    assert_matches_sql(result, SQL_OF_PLAN[plan], awkward_dir)
 
 
-def test_without_traffic(plan, runs, empty_dir):
-    assert_matches_sql(runs[empty_dir].result(), SQL_OF_PLAN[plan], empty_dir)
+@each_plan
+def test_without_traffic(runs, plan, empty_dir):
+    assert_matches_sql(runs[plan, empty_dir].result(), SQL_OF_PLAN[plan], empty_dir)
