@@ -68,7 +68,7 @@ def read_archived_pages(spark: SparkSession, path: str) -> DataFrame:
     ``payload_bytes`` and the SHA-1 ``payload_digest`` are those of the full payload. For a response they are computed
     from what was read; a revisit states them, and the ``page_id`` that it ``refers_to``.
     """
-    records = read_warc(spark, path).filter(F.col("record_type").isin("response", "revisit"))
+    records = read_warc(spark, path, where=F.col("record_type").isin("response", "revisit"))
     is_revisit = F.col("record_type") == "revisit"
     stated_bytes = F.col("http_headers")["content-length"].try_cast("long")
     stated_digest = F.substr("payload_digest", F.lit(len(_DIGEST_LABEL) + 1))

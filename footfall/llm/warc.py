@@ -17,8 +17,9 @@ from itertools import chain, groupby
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,6 +53,7 @@ RECORD = pa.schema(
 FILE_BYTES = 128 * 1024 * 1024
 
 _BATCH_BYTES = 4 * 1024 * 1024
+_ROWS_AT_ONCE = 256
 _HEADER_COST_BYTES = 1024
 _OPEN_COST_BYTES = 1024 * 1024
 _BUFFER_BYTES = 1024 * 1024
@@ -72,7 +74,9 @@ _COMPARISONS: dict[type, Callable] = {
 }
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, skip_damaged: bool = False) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True, skip_damaged: bool = False
+) -> DataFrame:
     """One :data:`RECORD` for each record in a file, or in the ``.warc`` and ``.warc.gz`` files below a folder.
 
     ``headers`` has all fields by their names in lower case, and a column whose field is absent is null. The ``payload``
@@ -80,13 +84,14 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True, skip_damage
     and the payload and HTTP columns are null. A folder without archives gives no rows. A damaged file fails the job,
     unless ``skip_damaged`` asks for its records up to the damage.
 
-    Call this anew for each differently filtered scan: Spark keeps pushed filters with the DataFrame that it loaded.
-    It switches on the session's filter pushdown for Python data sources.
+    The header conditions in ``where`` are pushed down, for which the session's pushdown setting is switched on. Later
+    filters are kept out of the reader: Spark would apply them to every other use of the same DataFrame as well.
     """
     _register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
-    options = {"payloads": payloads, "skipDamaged": skip_damaged, "minPartitions": spark.sparkContext.defaultParallelism}
-    return spark.read.format("warc").options(**options).load(path)
+    reader = spark.read.format("warc").option("minPartitions", spark.sparkContext.defaultParallelism)
+    records = reader.options(payloads=payloads, skipDamaged=skip_damaged).load(path).filter(where)
+    return records.select(F.inline(F.array(F.struct("*"))))
 
 
 def write_warc(records: DataFrame, path: str, compressed: bool = True, file_bytes: int = FILE_BYTES) -> None:
@@ -184,7 +189,8 @@ class WarcWriter(source.DataSourceArrowWriter):
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> WrittenFiles:
         store, _, staging = self._folders()
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        parts = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        rows = chain.from_iterable(part.to_pylist() for part in parts)
         written = WrittenFiles([])
         for records in _in_groups(map(self._encode, rows), len, self.file_bytes):
             written.names.append(f"{uuid.uuid4().hex}.warc{'.gz' * self.compressed}")
