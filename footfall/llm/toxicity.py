@@ -35,12 +35,16 @@ _HIT = np.dtype([("term", "<i4"), ("density", "<f4")])
 _DENSITY_WORDS = 100
 _SMOOTHING_WORDS = 30
 
-# A term is telling if its count in toxic texts has at least this log-likelihood ratio against chance.
-_MIN_SURPRISE = 6.0
-_CANDIDATES_PER_TERM = 50
+# A term is telling if its count in toxic texts has this log-likelihood ratio against chance, and if it alone takes a
+# text this part of the way from the prior to certain toxicity.
+_MIN_SURPRISE = 4.0
+_MIN_EVIDENCE = 0.25
+_CANDIDATES_PER_TERM = 25
 
 _STEPS = 300
 _LEARNING_RATE = 0.1
+# Weights whose gradients are far below this, which are those of rare terms, move slowly.
+_GRADIENT_FLOOR = 3e-3
 
 
 def _term_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -127,9 +131,9 @@ def fit_toxicity_model(
     confirmed: DataFrame,
     prior: float,
     max_examples: int = 5_000,
-    max_terms: int = 2_000,
+    max_terms: int = 4_000,
     shard_docs: int = 20_000,
-    penalty: float = 1e-5,
+    penalty: float = 3e-5,
 ) -> ToxicityModel:
     """Learn from all ``docs``, of which the share ``prior`` is toxic, and the ``doc_id`` of those ``confirmed`` to be.
 
@@ -160,17 +164,21 @@ def fit_toxicity_model(
 
 
 def train_nnpu(positives: Ragged, unlabelled: Ragged, n_terms: int, prior: float, penalty: float) -> np.ndarray:
-    """Minimise the non-negative risk under the sigmoid loss with Adam. A term can only speak for toxicity."""
+    """Minimise the non-negative risk under the sigmoid loss with Adam. A term can only speak for toxicity.
+
+    The risk is taken per toxic text, so that the penalty means the same for any prior.
+    """
     toxic, mixed = _Design(positives), _Design(unlabelled)
     weights, momentum, energy = np.zeros((3, n_terms + 1))
+    weights[-1] = math.log(prior)
     for step in range(1, _STEPS + 1):
         (caught, more_caught), (flagged, more_flagged) = toxic.mean_chance(weights), mixed.mean_chance(weights)
-        harmless_risk, more_harmless_risk = flagged - prior * caught, more_flagged - prior * more_caught
-        gradient = -prior * more_caught + (more_harmless_risk if harmless_risk > 0 else 0)
-        gradient[:-1] += penalty * (1 + weights[:-1])
+        harmless_risk, more_harmless_risk = flagged / prior - caught, more_flagged / prior - more_caught
+        gradient = (more_harmless_risk if harmless_risk > 0 else 0) - more_caught
+        gradient[:-1] += penalty * weights[:-1]
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
-        weights -= _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-5)
+        weights -= _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + _GRADIENT_FLOOR)
         np.maximum(weights[:-1], 0, out=weights[:-1])
     return weights
 
@@ -203,7 +211,7 @@ def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, n_unlabelled: int, p
     by_chance = sum_arrays(unlabelled, count_candidates, len(keys)) * toxic.count() / n_unlabelled
     surprise = in_toxic * np.log(in_toxic / by_chance) - (in_toxic - by_chance)
     toxic_share = prior * in_toxic / by_chance
-    telling = np.flatnonzero((surprise >= _MIN_SURPRISE) & (toxic_share >= prior + (1 - prior) / 3))
+    telling = np.flatnonzero((surprise >= _MIN_SURPRISE) & (toxic_share >= prior + (1 - prior) * _MIN_EVIDENCE))
     return Lexicon(np.sort(keys[telling[np.argsort(-surprise[telling], kind="stable")[:max_terms]]]))
 
 
