@@ -11,6 +11,16 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def lot(*key: str) -> Column:
+    """A number from 0 to 1 that is as good as random, but the same whenever a task is run."""
+    return F.pmod(F.xxhash64(*key), F.lit(_LOTS)) / _LOTS
+
+
+def shortlist_share(wanted: int, available: int) -> float:
+    """Almost surely the ``wanted`` least lots lie below this, so the other rows needn't be sorted or sent anywhere."""
+    return (wanted + 6 * wanted**0.5 + 20) / available
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The ``doc_id``, ``text`` and ``label`` of at most ``max_examples`` labelled documents, drawn by a hash of the id.
 
@@ -21,6 +31,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     sample = known.groupBy("doc_id").agg(F.avg(F.col("label").cast("double")).alias("label"))
     available = sample.count()
     if available > max_examples:
-        lot = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) / _LOTS
-        sample = sample.filter(lot < (2 * max_examples + 100) / available).orderBy(lot).limit(max_examples)
+        shortlist = sample.filter(lot("doc_id") < shortlist_share(max_examples, available))
+        sample = shortlist.orderBy(lot("doc_id")).limit(max_examples)
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")

@@ -108,14 +108,8 @@ def fit_language_model(
     each shard fits all bits by ridge regression, and the shards are averaged.
     """
     ship_library(docs.sparkSession)
-    usable = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = top_per_group(
-        usable.select("lang", "text", F.xxhash64("doc_id", "text").alias("lot")), ["lang"], ["lot"], max_examples
-    )
-    examples = materialize(drawn)
-    sizes = dict(examples.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    examples = _examples(docs.filter(F.col("lang").isNotNull()), max_examples)
+    sizes = _language_sizes(examples)
     languages, code = tuple(sizes), codewords(len(sizes))
     n_examples = sum(sizes.values())
 
@@ -136,6 +130,21 @@ def fit_language_model(
     return LanguageModel(languages, fitted[:_BUCKETS].astype(np.float32), fitted[_BUCKETS:])
 
 
+def _examples(docs: DataFrame, max_examples: int) -> DataFrame:
+    shares = {language: shortlist_share(max_examples, size) for language, size in _language_sizes(docs).items()}
+    share_of = F.create_map(*(F.lit(part) for entry in shares.items() for part in entry)).cast("map<string, double>")
+    drawn = docs.select("lang", "text", lot("doc_id", "text").alias("lot"))
+    shortlist = drawn.filter((F.col("lot") < share_of[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
+    return materialize(top_per_group(shortlist, ["lang"], ["lot"], max_examples))
+
+
+def _language_sizes(docs: DataFrame) -> dict[str, int]:
+    sizes = dict(docs.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    return sizes
+
+
 def _ridge(rows: np.ndarray, targets: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Ridge regression in its dual form: the weights, and each row's outputs had it been left out."""
     inverse = np.linalg.inv(rows @ rows.T + penalty * np.eye(len(rows)))
