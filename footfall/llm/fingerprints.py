@@ -89,7 +89,7 @@ def with_fingerprint(docs: DataFrame, sketch: OrderMinHash = OrderMinHash()) ->
 
 
 def _numbered(ordered: Column) -> Column:
-    """Give every repeat of a k-mer a new hash that depends on its number. Sorted, it follows its earlier occurrences."""
+    """Give every repeat of a k-mer a new hash by its number. Sorted, it follows its earlier occurrences."""
 
     def renumber(tag: Column, at: Column, steps: Column) -> Column:
         occurrence = at - count_below(ordered, steps, hash_of(tag))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, category_table, code_points, slices
 from footfall.llm.columns import with_fields
+from footfall.llm.examples import lot, shortlist_share
 from footfall.llm.tasks import batched, ship_library, sum_cells
 from footfall.operators.ordered import top_per_group
 from footfall.workspace import materialize
@@ -64,7 +65,7 @@ def ngram_profiles(texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a column for each bit, and ``accuracy`` the share of each language's examples that it got right."""
+    """Each bit has a column of ``weights``, and one of its ``accuracy`` on each language's left-out examples."""
 
     languages: tuple[str, ...]
     weights: np.ndarray

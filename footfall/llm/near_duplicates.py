@@ -63,9 +63,10 @@ def near_duplicate_groups(
 
     components = connected_components(links.toDF("source", "target"))
     named = GroupTotals(materialize(components), "component", F.min("node").alias("first")).beside_rows("node")
-    component_id = F.coalesce("first", "doc_id")
-    return signed.join(named.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+    return (
+        signed.join(named.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+        .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
     )
 
 

@@ -48,7 +48,7 @@ _GRADIENT_FLOOR = 3e-3
 
 
 def _term_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row for each word, with the keys of the word and of its shorter beginnings or else 0; and the texts' offsets."""
+    """For each word, the keys of the word and of its shorter beginnings or else 0; and the texts' offsets."""
     chars = code_points(pc.utf8_lower(texts))
     starts, lengths = runs(category_table(("L", "M", "N"))[chars.values] == 0, chars.offsets)
     narrow = (chars.values + (chars.values >> 8) * 131).astype(np.uint8)

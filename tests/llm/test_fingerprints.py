@@ -42,7 +42,8 @@ def expected_fingerprint(text, sketch):
 
 def likenesses(spark, pairs, sketch=OrderMinHash()):
     both = (sketch.fingerprint(F.col(name)) for name in "ab")
-    return [row[0] for row in spark.createDataFrame(pairs, "a string, b string").select(sketch.likeness(*both)).collect()]
+    texts = spark.createDataFrame(pairs, "a string, b string")
+    return [row[0] for row in texts.select(sketch.likeness(*both)).collect()]
 
 
 @pytest.mark.parametrize("sketch", [OrderMinHash(), OrderMinHash(3, 4, 7, by_character=True)], ids=["words", "chars"])

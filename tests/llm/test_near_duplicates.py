@@ -90,7 +90,7 @@ def test_neither_a_large_family_nor_a_common_passage_is_compared_block_against_b
 
 def test_pairs_share_a_table_as_often_as_the_formula_says():
     similarity = Similarity(width=1, half_keys=5)
-    texts = [" ".join(f"{pair}-{word}" for word in range(first, first + 45)) for pair in range(3000) for first in (0, 5)]
+    texts = [" ".join(f"{pair}-{first + word}" for word in range(45)) for pair in range(3000) for first in (0, 5)]
     keys = np.array(similarity.signatures(pa.array(texts))[2].to_pylist())
     missed = (keys[::2] == keys[1::2]).sum(axis=1) < 2
     assert missed.mean() == pytest.approx(similarity.miss_chance(), abs=0.025)
@@ -98,12 +98,12 @@ def test_pairs_share_a_table_as_often_as_the_formula_says():
 
 
 def test_one_row_of_each_group_stays_whatever_its_columns_are_named(spark):
-    rows = [(5, "a b"), (3, "A B"), (3, "A B"), (None, "a b"), (7, None), (8, None), (9, "one version"), (9, "another")]
+    rows = [(5, "a b"), (3, "A B"), (3, "A B"), (None, "a b"), (7, None), (8, None), (9, "version"), (9, "another")]
     clashes = {name: F.lit("clash") for name in ("kept", "component_id", "row", "place", "digest")}
     docs = frame_of(spark, [document(*row) for row in rows]).withColumns(clashes)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept.select("doc_id", "text")) == [(None, "a b"), (3, "A B"), (7, None), (8, None), (9, "one version")]
+    assert rows_of(kept.select("doc_id", "text")) == [(None, "a b"), (3, "A B"), (7, None), (8, None), (9, "version")]
 
 
 def test_a_group_with_a_third_of_all_rows_is_spread_over_the_tasks(spark, monkeypatch):

@@ -38,7 +38,8 @@ def redacted(docs):
 
 def test_the_plan_locates_what_python_does(spark, corpus_dir, tmp_path):
     rng = random.Random(4)
-    parts = ["token", "Api_Key", "PASSWD", "toKen", "=", ":", " ", '"', "'", "abcde", "😀é\n", HEX[:23], "f", ACCESS[:19]]
+    parts = ["token", "Api_Key", "PASSWD", "toKen", "=", ":", " ", '"', "'", "abcde", "😀é\n"]
+    parts += [HEX[:23], "f", ACCESS[:19]]
     texts = [*ODD_TEXTS, "token=token =abcdefg", *("".join(rng.choices(parts, k=25)) for _ in range(1500))]
     texts += [f"😀 {HEX} secret={ACCESS} " * 5000, *(doc["text"] for doc in stored(corpus_dir))]
     data_dir = write_corpus(tmp_path, documents=[document(*numbered) for numbered in enumerate(texts)])
@@ -76,7 +77,7 @@ def test_redaction_hides_values_once_and_leaves_the_rest(spark):
 
 
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
-    rows = [document(1, HEX), document(1, HEX), document(1, f"a {HEX}"), document(None, ACCESS), document(None, "clean")]
+    rows = [document(*row) for row in ((1, HEX), (1, HEX), (1, f"a {HEX}"), (None, ACCESS), (None, "clean"))]
     clashes = {name: F.lit(7) for name in ("spans", "row", "text_key", "start", "owner", "value")}
     docs = frame_of(spark, rows).withColumns(clashes)
     result = redacted(docs)

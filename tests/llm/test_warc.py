@@ -19,7 +19,8 @@ from tests.llm.corpora import ODD_TEXTS, frame_of, records, stored, write_corpus
 
 # Records as another crawler would write them, made up for the tests.
 FOREIGN = [
-    b"WARC/1.0\r\nWARC-Type: warcinfo\r\ncontent-length: 5\r\nNote: folded\r\n\tline\r\nNote: again\r\n\r\nhello\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: warcinfo\r\ncontent-length: 5\r\n"
+    b"Note: folded\r\n\tline\r\nNote: again\r\n\r\nhello\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: https://a.example/\r\nContent-Type: application/http\r\n"
     b"Content-Length: 49\r\n\r\nHTTP/1.1 404 Gone\r\nServer: x\r\n\r\nWARC/1.0\r\n\r\nbody!\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: request\r\nWARC-Target-URI: http://b.example/\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
