@@ -5,13 +5,14 @@ import inspect
 import pkgutil
 import re
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from importlib import import_module
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import plans
-from footfall.functions.time import HOUR, MINUTE, SECOND, month_key_of
+from footfall.functions.time import DAY, HOUR, MINUTE, SECOND, month_key_of
 from footfall.operators.catalogue import catalogue_of
 from footfall.operators.counts import LATENESS, clicks_per_page, latest_window
 from footfall.operators.validation import clicks_of
@@ -101,6 +102,14 @@ def setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+_READERS = {
+    bool: lambda text: text.lower() == "true",
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: duration,
+}
+
+
 def _count(spark: SparkSession, options: argparse.Namespace) -> None:
     count_sinks, reject_sinks = [], []
     if options.table:
@@ -116,10 +125,10 @@ def _count(spark: SparkSession, options: argparse.Namespace) -> None:
         reject_sinks.append(console_sink("Quarantine, batch"))
     if not count_sinks:
         raise UsageError("give at least one of --table, --current-table, --database-table and --print")
-    health = HealthLog(spark, options.health) if options.health else None
+    if options.health:
+        count_sinks.append(HealthLog(spark, options.health))
     messages = _messages(spark, options)
-    queries = start_pipeline(messages, _job(options), count_sinks, reject_sinks, options.window, options.final)
-    wait_for(*queries, meanwhile=(lambda: health.record(queries[0])) if health else None)
+    wait_for(*start_pipeline(messages, _job(options), count_sinks, reject_sinks, options.window, options.final))
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -148,24 +157,49 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    _stored_counts(spark, options).backfill(options.day, clicks_of(spark.read.parquet(options.events)))
+    table = _stored_counts(spark, options)
+    table.backfill(options.day, clicks_of(spark.read.parquet(options.events)))
+    if options.hourly:
+        start = datetime.combine(options.day, time(), UTC)
+        HourlyTotals(spark, options.hourly).restate(start, start + DAY, table.between(start, start + DAY))
+
+
+def _declare(spark: SparkSession, options: argparse.Namespace) -> None:
+    _database_table(spark, options).declare().describe().show(truncate=False)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
-    store = _stored_counts(spark, options) if options.table else _database_table(spark, options)
-    log = store.between(options.start, options.end or datetime.now(UTC))
+    span = options.start, options.end or datetime.now(UTC)
+    if options.table:
+        log = _stored_counts(spark, options).between(*span)
+    else:
+        log = _database_table(spark, options).counts(*span, options.window)
     clicks_per_page(log).orderBy("total_clicks", ascending=False).show(options.rows, truncate=False)
     latest_window(log, length=options.window).orderBy("click_count", ascending=False).show(options.rows, truncate=False)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = available_plans()[options.plan](spark, options.data)
+    plan = available_plans()[options.plan]
+    result = plan(spark, options.data, **{name: _argument(plan, name, text) for name, text in options.set})
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=False)
 
 
+def _argument(plan: Callable, name: str, text: str) -> object:
+    """Read the value of one of a plan's optional parameters, by the parameter's type."""
+    parameters = inspect.signature(plan).parameters.values()
+    kinds = {known.name: known.annotation for known in parameters if known.default is not known.empty}
+    if name not in kinds:
+        raise UsageError(f"{plan.__name__} has no setting {name}; it has {', '.join(kinds) or 'none'}")
+    kind, *others = get_args(kinds[name]) or [kinds[name]]
+    try:
+        return None if others and text == "none" else _READERS[kind](text)
+    except (ValueError, argparse.ArgumentTypeError) as error:
+        raise UsageError(f"{name}: {error}") from error
+
+
 def _job(options: argparse.Namespace) -> StreamJob:
     interval = None if options.once else options.interval
     return StreamJob(options.name, options.checkpoint, interval, options.lateness, options.max_ahead)
@@ -258,8 +292,13 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--table", required=True, help="folder of the count table")
     backfill.add_argument("--events", required=True, help="Parquet table of archived events")
     backfill.add_argument("--day", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    backfill.add_argument("--hourly", help="folder of an hourly table to correct as well")
     _add_window(backfill)
 
+    declare = command("declare", _declare, "create a database's count table with its sort key, and describe it")
+    declare.add_argument("--database-table", required=True, help=f"table in the database at ${URL_VARIABLE}")
+    _add_settings(declare, "--jdbc-option", "option of Spark's JDBC source")
+
     dashboard = command("dashboard", _dashboard, "print clicks per page and the newest window of stored counts")
     store = dashboard.add_mutually_exclusive_group(required=True)
     store.add_argument("--table", help="folder of the count table")
@@ -273,6 +312,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, "run one of the plans on a data folder")
     report.add_argument("plan", choices=available_plans(), metavar="PLAN", help="a name that 'footfall list' prints")
     report.add_argument("--data", required=True, help="folder with the input tables")
+    _add_settings(report, "--set", "optional parameter of the plan, such as day=2025-02-01")
     report.add_argument("--output", help="new folder to write the result to, instead of printing it")
     report.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
 

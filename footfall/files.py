@@ -58,6 +58,15 @@ class Location:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def move_over(self, target: Location) -> None:
+        """Rename, unless an earlier attempt has got as far as making the copy that a rename is on object stores."""
+        if not target.exists():
+            self.move_to(target)
+
+    def delete(self) -> None:
+        """Remove with all that is inside. This is only for what the present run has made."""
+        self._file_system.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

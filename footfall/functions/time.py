@@ -44,6 +44,12 @@ def shifted(time: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
+def on_watermark_clock(time: Column | str, step: timedelta = DAY) -> Column:
+    """A time moved ahead, by whole steps, so far that even year 1 lies after 1970, where Spark's watermark starts."""
+    lead = EPOCH - datetime.min.replace(tzinfo=UTC) + 2 * DAY
+    return shifted(time, -(-lead // step) * step)
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 

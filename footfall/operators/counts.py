@@ -10,7 +10,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.time import EPOCH, MINUTE, in_range, instant, interval_text, period_start, shifted, utc_day
+from footfall.functions.time import (
+    MINUTE,
+    in_range,
+    instant,
+    interval_text,
+    on_watermark_clock,
+    period_start,
+    shifted,
+    utc_day,
+)
 
 # How long a stream keeps a window open, measured from its end to the latest click seen.
 LATENESS = 2 * MINUTE
@@ -38,11 +47,9 @@ def aggregate_windows(
     placed = clicks.withColumn("_clock", F.explode(F.array(*copies)) if len(copies) > 1 else copies[0]).withColumn(
         "window_end", shifted(period_start("_clock", slide), slide)
     )
-    # Spark's watermark starts in 1970 and would drop older clicks even from the first batch. Their state is
-    # therefore released by a window in 1970, while they are counted in their own.
     totals = (
         placed.filter(F.col("event_time").isNotNull())
-        .withColumn("_clock", F.greatest("_clock", instant(EPOCH)))
+        .withColumn("_clock", on_watermark_clock("_clock", slide))
         .withWatermark("_clock", interval_text(lateness + length - slide))
         .groupBy(F.window("_clock", interval_text(slide)), "window_end", *keys)
         .agg(*aggregates)

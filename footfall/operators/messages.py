@@ -1,5 +1,7 @@
 """The wire format of a click event: one UTF-8 JSON object with six text fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +28,30 @@ def decode_payload(name: str = "payload") -> Column:
     return F.col(name).cast("string")
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the fields of each ``payload`` as columns, for a table or a stream.
+def with_partition(messages: DataFrame) -> DataFrame:
+    """Give the messages of a log that names no ``partition_id`` that of its only partition, 0."""
+    if "partition_id" in messages.columns:
+        return messages
+    return messages.withColumn("partition_id", F.lit(0).cast("long"))
+
+
+def parse_messages(messages: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """Add the ``text_fields`` of each ``payload`` as columns, for a table or a stream. Others aren't decoded.
 
-    Besides :data:`EVENT_COLUMNS`, the result has ``timestamp_text`` and ``is_malformed``. A payload that is no JSON
-    object is malformed and has null fields; no payload raises an error. Unknown keys are ignored.
+    The result also has ``event_time``, ``timestamp_text`` and ``is_malformed``. A payload that is no JSON object is
+    malformed and has null fields; no payload raises an error. Unknown keys are ignored.
     """
-    schema = ", ".join(f"`{name}` string" for name in (*MESSAGE_FIELDS, _UNPARSED))
+    schema = ", ".join(f"`{name}` string" for name in (*text_fields, TIME_FIELD, _UNPARSED))
     message = F.from_json(decode_payload(), schema, {"columnNameOfCorruptRecord": _UNPARSED})
-    fields = messages.withColumn("_message", _evaluated_once(message)).select(
+    fields = messages.withColumn("_message", evaluated_once(message)).select(
         *messages.columns,
-        *(f"_message.{name}" for name in TEXT_FIELDS),
+        *(f"_message.{name}" for name in text_fields),
         F.col(f"_message.{TIME_FIELD}").alias("timestamp_text"),
         (F.col("_message").isNull() | F.col(f"_message.{_UNPARSED}").isNotNull()).alias("is_malformed"),
     )
-    return fields.withColumn("event_time", _evaluated_once(parse_iso_time(F.col("timestamp_text"))))
+    return fields.withColumn("event_time", evaluated_once(parse_iso_time(F.col("timestamp_text"))))
 
 
-def _evaluated_once(value: Column) -> Column:
+def evaluated_once(value: Column) -> Column:
     """Catalyst copies a projected expression into every filter on it, but not one that comes from a generator."""
     return F.explode(F.array(value))

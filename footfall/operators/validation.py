@@ -55,14 +55,14 @@ def future_time_rules(max_ahead: timedelta = CLOCK_TOLERANCE) -> Rules:
     return {"future_timestamp": is_from_future(max_ahead)}
 
 
+def click_rules() -> Rules:
+    """Rules for parsed messages that accept exactly the clicks."""
+    return {"malformed": F.col("is_malformed"), **required_field_rules(), "bad_timestamp": F.col("event_time").isNull()}
+
+
 def strict_rules(max_ahead: timedelta = CLOCK_TOLERANCE) -> Rules:
     """Rules for parsed messages that accept only clicks, and none from the future."""
-    return {
-        "malformed": F.col("is_malformed"),
-        **required_field_rules(),
-        "bad_timestamp": F.col("event_time").isNull(),
-        **future_time_rules(max_ahead),
-    }
+    return {**click_rules(), **future_time_rules(max_ahead)}
 
 
 def rejection_reason(rules: Rules) -> Column:

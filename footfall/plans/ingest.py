@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators.catalogue import assign_weighted
 from footfall.operators.counts import window_counts
 from footfall.operators.messages import EVENT_COLUMNS, TEXT_FIELDS, decode_payload, parse_messages
-from footfall.operators.validation import clicks_of, drop_retries, quarantine, strict_rules, valid_events
+from footfall.operators.validation import (
+    REQUIRED_FIELDS,
+    clicks_of,
+    drop_retries,
+    quarantine,
+    strict_rules,
+    valid_events,
+)
 from footfall.plans.inputs import (
     CATALOGUE,
     CLICKS,
@@ -18,7 +25,7 @@ from footfall.plans.inputs import (
     read_messages,
 )
 from footfall.sources.datasets import read_table
-from footfall.sources.quarantine import ScreenedLog
+from footfall.sources.quarantine import QuarantineTable
 from footfall.sources.topics import FolderTopic
 from footfall.workspace import work_folder
 
@@ -33,7 +40,7 @@ PAGE_CLICKS_PER_MINUTE_SQL = f"WITH {CLICKS} SELECT {PAGE_MINUTES} FROM clicks G
 
 def recount_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per page and minute straight from the retained messages, to rebuild counts without streaming state."""
-    return window_counts(clicks_of(parse_messages(read_messages(spark, data_dir))))
+    return window_counts(clicks_of(parse_messages(read_messages(spark, data_dir), REQUIRED_FIELDS)))
 
 
 MESSAGE_COUNTS_SQL = f"WITH {MESSAGE_CLICKS} SELECT {PAGE_MINUTES} FROM clicks GROUP BY ALL"
@@ -67,10 +74,13 @@ FROM events WHERE coalesce(user_id, '') = '' OR coalesce(page_url, '') = ''"""
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the message log into usable messages and a quarantine, and return the quarantine with its reasons."""
-    log = ScreenedLog(spark, work_folder(spark, "screened"))
-    log.screen(read_messages(spark, data_dir), strict_rules())
-    return log.rejected()
+    """Put every unusable message of the log in a quarantine, and return the quarantine with its reasons."""
+    rejects = QuarantineTable(spark, work_folder(spark, "quarantine"))
+    screening = rejects.screen(read_messages(spark, data_dir), strict_rules())
+    stored = rejects.read().select("message_offset", "broker_time", "payload", "reason")
+    if screening.accepted + stored.count() != screening.messages:
+        raise RuntimeError(f"the quarantine doesn't hold what was rejected: {screening}")
+    return stored
 
 
 REJECTED_MESSAGES_SQL = f"""WITH {MESSAGES}

@@ -3,25 +3,35 @@
 Unless a plan says otherwise, the log arrives in six batches that cover equal stretches of ``broker_time``.
 """
 
+import time
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.time import SECOND
 from footfall.operators.counts import dropped_clicks, stored_totals
 from footfall.operators.messages import parse_messages
-from footfall.operators.validation import CLOCK_TOLERANCE, clicks_of, future_time_rules
+from footfall.operators.validation import CLOCK_TOLERANCE, REQUIRED_FIELDS, clicks_of, future_time_rules
 from footfall.plans.inputs import MESSAGE_CLICKS, MESSAGES, PAGE_MINUTES, read_messages, stream_messages
 from footfall.sources.count_table import COUNT_ORDER, COUNT_SCHEMA, CountTable
 from footfall.sources.quarantine import QuarantineTable
 from footfall.sources.table import Table
+from footfall.sources.topics import FolderTopic, KafkaTopic, Topic
 from footfall.streaming.counting import start_page_counts, start_pipeline, start_quarantine
 from footfall.streaming.health import HealthLog
-from footfall.streaming.jobs import AT_ONCE, new_job, wait_for
+from footfall.streaming.jobs import AT_ONCE, new_job, running, wait_for
 from footfall.streaming.replay import Replay, arrival_span
 from footfall.streaming.sinks import Sink, TableSink, console_sink
 from footfall.workspace import work_folder
 
 BATCHES = 6
 
+# Session settings that name the brokers and an empty topic to rehearse the live job on.
+BROKERS_SETTING = "spark.footfall.rehearsal.brokers"
+TOPIC_SETTING = "spark.footfall.rehearsal.topic"
+
 _BATCHED = f"""{MESSAGES}, batched AS (
     SELECT *, 6 * (epoch_us(broker_time) - epoch_us(min(broker_time) OVER ()))
               // (epoch_us(max(broker_time) OVER ()) - epoch_us(min(broker_time) OVER ()) + 1) AS batch_id,
@@ -46,11 +56,9 @@ def _replay(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.by_arrival(read_messages(spark, data_dir), BATCHES)
 
 
-def _replay_counts(spark: SparkSession, data_dir: str, *sinks: Sink, health: HealthLog | None = None) -> None:
+def _replay_counts(spark: SparkSession, data_dir: str, *sinks: Sink) -> None:
     job = new_job(spark, "page-counts", AT_ONCE)
-    _replay(spark, data_dir).run(
-        lambda messages: [start_page_counts(messages, job, *sinks)], after_batch=health.record if health else None
-    )
+    _replay(spark, data_dir).run(lambda messages: [start_page_counts(messages, job, *sinks)])
 
 
 def stream_update_log(spark: SparkSession, data_dir: str, show_batches: bool = False) -> DataFrame:
@@ -74,7 +82,7 @@ def stream_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks that the lateness bound lost, found by comparing the streamed counts with a full recount."""
     table = CountTable(spark, work_folder(spark, "counts"))
     _replay_counts(spark, data_dir, TableSink(table))
-    return dropped_clicks(clicks_of(parse_messages(read_messages(spark, data_dir))), table.read())
+    return dropped_clicks(clicks_of(parse_messages(read_messages(spark, data_dir), REQUIRED_FIELDS)), table.read())
 
 
 LATE_DROPS_SQL = f"""WITH {_JUDGED_CLICKS}
@@ -86,8 +94,8 @@ FROM judged GROUP BY ALL HAVING dropped_clicks > 0"""
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job's own health for each batch: volume, error rate, progress in event time and speed."""
     health = HealthLog(spark, work_folder(spark, "health"))
-    _replay_counts(spark, data_dir, TableSink(CountTable(spark, work_folder(spark, "counts"))), health=health)
-    return health.read()
+    _replay_counts(spark, data_dir, TableSink(CountTable(spark, work_folder(spark, "counts"))), health)
+    return health.read().drop("seconds_behind")
 
 
 # The report's columns apart from the measured ones.
@@ -119,19 +127,36 @@ GUARDED_COUNTS_SQL = f"""WITH {_BATCHED}, clicks AS (
 SELECT {PAGE_MINUTES} FROM judged WHERE kept GROUP BY ALL"""
 
 
-def stream_live_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rehearsal of the job that ``footfall count --brokers`` runs without end, with the stored log as its topic.
+def stream_live_topic_counts(spark: SparkSession, data_dir: str, interval: timedelta = SECOND) -> DataFrame:
+    """Follow a topic while the stored log is being published to it; return the counts and how far they lagged.
 
-    The whole pipeline follows the messages as they arrive: counts, clock guard, quarantine and health log. It is
-    stopped once it has caught up with the last one, and the counts that it stored are returned.
+    The whole pipeline runs as it does under ``footfall count``: counts, clock guard, quarantine and health log, with
+    a batch every ``interval``. A producer that doesn't wait for it sends a stretch of the log just as often. The job
+    is stopped once it has caught up, and ``max_seconds_behind`` is the longest that a message waited to be counted.
+
+    The topic is on Kafka if the session's settings name one, and a new folder otherwise. Hours of clicks arrive within
+    seconds, so windows stay open for as long as the log spans.
     """
-    table = CountTable(spark, work_folder(spark, "counts"))
+    topic, stretches = _rehearsal_topic(spark), _replay(spark, data_dir).batches()
+    table, health = CountTable(spark, work_folder(spark, "counts")), HealthLog(spark, work_folder(spark, "health"))
     rejects = QuarantineTable(spark, work_folder(spark, "quarantine"))
-    health = HealthLog(spark, work_folder(spark, "health"))
-    job = new_job(spark, "pipeline", AT_ONCE, max_ahead=CLOCK_TOLERANCE)
-    sinks = [TableSink(table)], [TableSink(rejects)]
-    _replay(spark, data_dir).run(lambda messages: start_pipeline(messages, job, *sinks), after_batch=health.record)
-    return table.counts()
+    first, last = arrival_span(read_messages(spark, data_dir))
+    job = new_job(spark, "pipeline", interval, max_ahead=CLOCK_TOLERANCE)
+    job = replace(job, lateness=job.lateness + timedelta(microseconds=last - first))
+    queries = start_pipeline(topic.stream(spark), job, [TableSink(table), health], [TableSink(rejects)])
+    with running(*queries):
+        for stretch in stretches:
+            due = time.monotonic() + interval.total_seconds()
+            topic.forward(stretch)
+            time.sleep(max(0.0, due - time.monotonic()))
+        for query in queries:
+            query.processAllAvailable()
+    return table.counts().withColumn("max_seconds_behind", health.read().agg(F.max("seconds_behind")).scalar())
+
+
+def _rehearsal_topic(spark: SparkSession) -> Topic:
+    brokers = spark.conf.get(BROKERS_SETTING, None)
+    return KafkaTopic(brokers, spark.conf.get(TOPIC_SETTING)) if brokers else FolderTopic(work_folder(spark, "topic"))
 
 
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,24 @@
 
 from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import chain
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.time import DAY, HOUR, MINUTE, in_range, month_key_of
 from footfall.operators.counts import latest_counts, window_counts
+from footfall.sources.data_files import DataFile
 from footfall.sources.datasets import SCHEMAS
-from footfall.sources.table import Partitioning, Table, by_month, by_period
+from footfall.sources.table import Partitioning, Table, TableMismatchError, by_month, by_period
 
 COUNT_SCHEMA = SCHEMAS["page_count_log"]
 COUNT_COLUMNS = ("window_start", "window_end", "page_url", "click_count")
 COUNT_ORDER = ("window_start", "page_url")
 
+_COMPACTED = "compact"
+_NO_MONTH_LATER = 2**31
+
 
 class _WindowCounts(Table):
     """Counts of windows of one length. Those of another length would be mistaken for larger totals."""
@@ -27,6 +32,9 @@ class _WindowCounts(Table):
         super().create().pin("window", str(self.window))
         return self
 
+    def _latest(self, log: DataFrame) -> DataFrame:
+        return latest_counts(log, length=self.window)
+
 
 class CountTable(_WindowCounts):
     """The count log that the streaming job appends to: partitioned by ``month``, sorted by time and page."""
@@ -36,44 +44,42 @@ class CountTable(_WindowCounts):
 
     def between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The stored rows whose window starts in a half-open range, from only the months that it touches."""
-        months = [
-            month
-            for month in self.partitions()
-            if (start is None or month >= month_key_of(start))
-            and (end is None or month <= month_key_of(end - timedelta.resolution))
-        ]
+        last = month_key_of(end - timedelta.resolution) if end else _NO_MONTH_LATER
+        months = range(month_key_of(start) if start else -_NO_MONTH_LATER, last + 1)
         return self.read(months).filter(in_range("window_start", start, end)).select(*COUNT_COLUMNS)
 
     def counts(self, months: Collection[int] | None = None) -> DataFrame:
         """One row per window and page, with its largest stored total."""
-        return latest_counts(self.read(months), length=self.window)
+        return self._latest(self.read(months))
 
     def compact(self, before: int | None = None, since: int = 0) -> list[int]:
-        """Rewrite closed months to one row per window and page, and return them.
+        """Rewrite closed months to one row per window and page, and return those that weren't compact yet.
 
         Months are closed if they come before the newest stored one. Where wrong clocks have stored future months,
-        give the current one, as YYYYMM, in ``before``. ``since`` skips the months that earlier runs have compacted.
+        give the current one, as YYYYMM, in ``before``. Months before ``since`` aren't looked at.
         """
+        self._files.finish()
         months = self.partitions()
         closed = [month for month in months if since <= month < (months[-1] if before is None else before)]
-        if closed:
-            self.replace(closed, self.counts(closed))
-        return closed
+        loose = {month: files for month in closed if not _is_compact(files := self.files([month]))}
+        if loose:
+            self.rewrite(list(chain(*loose.values())), self._latest, _COMPACTED)
+        return list(loose)
 
     def backfill(self, day: date, clicks: DataFrame) -> None:
-        """Replace all rows of one UTC day by a recount of its clicks. Other days keep theirs as they are."""
+        """Replace all rows of one UTC day by a recount of its clicks, rewriting only the files that hold that day."""
         start = datetime.combine(day, time(), UTC)
-        end, month = start + DAY, [month_key_of(start)]
+        end = start + DAY
         that_day = in_range("window_start", start, end)
         recount = window_counts(clicks.filter(in_range("event_time", start, end + self.window)), length=self.window)
-        other_days = self.read(month).filter(~that_day).select(*COUNT_COLUMNS)
-        self.replace(month, other_days.unionByName(recount.filter(that_day)))
+        files = self.files_holding(lambda rows: rows.filter(that_day), [month_key_of(start)])
+        self.rewrite(files, lambda rows: rows.filter(~that_day).unionByName(recount.filter(that_day)))
 
 
 class CurrentCountTable(_WindowCounts):
     """Exactly one row per window and page, so that plain sums are right.
 
-    It is partitioned by ``hour`` since 1970, which keeps what a merge has to rewrite small.
+    It is partitioned by ``hour`` since 1970, and a merge rewrites only the files that hold the windows that it brings.
     """
 
     def __init__(self, spark: SparkSession, path: str, window: timedelta = MINUTE):
@@ -81,6 +87,15 @@ class CurrentCountTable(_WindowCounts):
 
     def merge(self, totals: DataFrame) -> None:
         """Insert new windows and pages, and keep the larger count of stored ones. Merging again changes nothing."""
-        if hours := self.partitions_of(totals):
-            both = self.read(hours).select(*COUNT_COLUMNS).union(totals.select(*COUNT_COLUMNS))
-            self.replace(hours, latest_counts(both, length=self.window))
+        self.upsert(totals, ["window_start"], self._latest)
+
+    def seed(self, log: DataFrame) -> None:
+        """Fill a new table from a count log with any length of history. Spark alone places the files."""
+        if self.partitions():
+            raise TableMismatchError(f"{self.path} already holds counts")
+        self.append_load(self._latest(log), "seed", may_be_stored=False)
+
+
+def _is_compact(files: Collection[DataFile]) -> bool:
+    """Whether a month holds nothing but what one compaction wrote."""
+    return len({file.write() for file in files}) <= 1 and all(file.label() == _COMPACTED for file in files)

@@ -7,6 +7,9 @@ from footfall.files import Location
 # The columns that are read from each table. Declaring them spares Spark a pass over the file footers.
 SCHEMAS = {
     "click_messages": "message_offset bigint, broker_time timestamp, payload binary",
+    "partitioned_messages": (
+        "record_id bigint, partition_id bigint, message_offset bigint, broker_time timestamp, payload binary"
+    ),
     "click_events": (
         "event_id string, user_id string, page_url string, ip_address string, user_agent string, event_time timestamp"
     ),

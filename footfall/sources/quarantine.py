@@ -1,38 +1,47 @@
 """Where rejected messages are kept, with their original bytes, until someone looks at them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.messages import parse_messages
-from footfall.operators.validation import Rules, rejection_reason
+from footfall.operators.messages import parse_messages, with_partition
+from footfall.operators.validation import REQUIRED_FIELDS, Rules, rejection_reason
 from footfall.sources.datasets import SCHEMAS
-from footfall.sources.table import Partitioning, Table, by_month
+from footfall.sources.table import Table, by_month
 
-_JUDGED_SCHEMA = f"{SCHEMAS['click_messages']}, reason string"
-QUARANTINE_COLUMNS = ("message_offset", "broker_time", "payload", "reason")
+QUARANTINE_SCHEMA = f"partition_id bigint, {SCHEMAS['click_messages']}, reason string"
+QUARANTINE_COLUMNS = ("partition_id", "message_offset", "broker_time", "payload", "reason")
 
 
-class QuarantineTable(Table):
-    """Rejected messages with their ``reason``, partitioned by the ``month`` of their arrival."""
+class Screening(NamedTuple):
+    """How many messages were read, and what became of them."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _JUDGED_SCHEMA, by_month("broker_time"))
+    messages: int
+    accepted: int
+    rejected: int
 
 
-class ScreenedLog:
-    """A message log sorted into a clean part and a quarantine, which are two partitions of one table.
+def judged_messages(messages: DataFrame, rules: Rules) -> DataFrame:
+    """Each message with the ``reason`` to reject it, or null. Rules can look at its time and required fields."""
+    parsed = parse_messages(with_partition(messages), REQUIRED_FIELDS)
+    return parsed.withColumn("reason", rejection_reason(rules)).select(*QUARANTINE_COLUMNS)
 
-    One pass and one commit write both, so every message is in exactly one of them.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, _JUDGED_SCHEMA, Partitioning("rejected", F.col("reason").isNotNull()))
+def rejected_messages(messages: DataFrame, rules: Rules) -> DataFrame:
+    return judged_messages(messages, rules).filter(F.col("reason").isNotNull())
 
-    def screen(self, messages: DataFrame, rules: Rules) -> None:
-        self._table.create().append(parse_messages(messages).withColumn("reason", rejection_reason(rules)))
 
-    def accepted(self) -> DataFrame:
-        return self._table.read([0]).select(*QUARANTINE_COLUMNS).drop("reason")
+class QuarantineTable(Table):
+    """Rejected messages with their ``reason``, partitioned by the ``month`` of their arrival."""
 
-    def rejected(self) -> DataFrame:
-        return self._table.read([1]).select(*QUARANTINE_COLUMNS)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, QUARANTINE_SCHEMA, by_month("broker_time"))
+
+    def screen(self, messages: DataFrame, rules: Rules) -> Screening:
+        """Store the messages that break a rule, and count both kinds in the same pass."""
+        tally, is_rejected = Observation(), F.col("reason").isNotNull()
+        counts = F.count("*"), F.count_if(~is_rejected), F.count_if(is_rejected)
+        named = (count.alias(name) for count, name in zip(counts, Screening._fields, strict=True))
+        self.create().append(judged_messages(messages, rules).observe(tally, *named).filter(is_rejected))
+        return Screening(**tally.get)

@@ -1,9 +1,10 @@
 """A Parquet table in a folder, with the safe ways to write to it that restartable jobs need."""
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import timedelta
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,28 @@ from pyspark.sql.types import StructType
 from footfall.files import Location
 from footfall.functions.time import month_key, period_number
 from footfall.session import session_settings
+from footfall.sources.data_files import DataFile, DataFiles, write_name
 from footfall.workspace import PARQUET_SETTINGS, cached
 
+# Set this to true to keep every replaced file in the table's ``_replaced/`` folder, also those of the same run.
+KEEP_REPLACED_SETTING = "spark.footfall.keepReplaced"
+
+# Merges write files of at most this many rows, so that changing one row costs no more than that. Along the way they
+# take in the files below this size, which would otherwise pile up.
+MERGED_FILE_ROWS = 200_000
+SMALL_FILE_BYTES = 128 * 1024
+
+# Folding combines this many loads into one, then that many of those, and so on up the levels.
+FOLD_WIDTH = 8
+_FOLD_LEVELS = ("load", "fold1", "fold2", "fold3", "fold4")
+
+# Up to this many partitions are looked up one by one, which costs the same however many the table has.
+_FEW_PARTITIONS = 16
+
 _LOAD = "load_id"
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class TableMismatchError(ValueError):
     """A folder holds a table that the job at hand would spoil."""
@@ -48,8 +67,8 @@ def no_rows(spark: SparkSession, columns: str) -> DataFrame:
 class Table:
     """Rows with declared ``columns``, optionally in partition folders, each file sorted by ``order``.
 
-    Any Parquet reader can read the folder. Stored data is never deleted: partitions that are replaced go to
-    ``_replaced/`` inside it, where they can be restored from until the owner clears them.
+    Any Parquet reader can read the folder. Rows are changed by exchanging just the files that hold them (see
+    :mod:`~footfall.sources.data_files`), so other jobs may append at any time. Only one should rewrite.
     """
 
     def __init__(
@@ -69,7 +88,7 @@ class Table:
         self._file_order = [*self._partition_columns, *order]
         self._clustering = [*self._partition_columns, *order[:1]]
         self._root = Location(spark, path)
-        self._pending = self._root / "_pending"
+        self._files = DataFiles(self._root, spark.conf.get(KEEP_REPLACED_SETTING, "false").lower() == "true")
 
     def exists(self) -> bool:
         return self._root.exists()
@@ -100,8 +119,9 @@ class Table:
             self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
         self.spark.catalog.refreshTable(name)
 
-    def partitions(self) -> list[int]:
-        return sorted(self._partitions_in(self._root) | self._partitions_in(self._pending))
+    def partitions(self, among: Collection[int] | None = None) -> list[int]:
+        """The partitions that have files."""
+        return sorted({int(file.folder.partition("=")[2]) for file in self.files(among)})
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that rows belong in."""
@@ -113,8 +133,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> Self:
         """Add rows without a shuffle: each task sorts and writes its own."""
-        self._finish_replacement()
-        self._write(self._as_stored(rows), self.path)
+        self._write(self._as_stored(rows), self.path, write_name("append"))
         return self
 
     def append_load(self, rows: DataFrame, load_id: str, may_be_stored: bool = True) -> None:
@@ -123,48 +142,64 @@ class Table:
         Each row is stored with the name, in a column that :meth:`read` leaves out. A caller who knows that this is
         the first attempt can spare the search for it.
         """
-        self._finish_replacement()
-        load = self._as_stored(rows).withColumn(_LOAD, F.lit(load_id))
+        load, name = self._as_stored(rows).withColumn(_LOAD, F.lit(load_id)), write_name(_FOLD_LEVELS[0], load_id)
         if not (may_be_stored and self._has_data()):
-            self._write_load(load)
+            self._write_evenly(load, self.path, name)
             return
         with cached(load):
             nearby = self._scan(self.partitions_of(load) if self._partitioning else None)
-            self._write_load(load.exceptAll(nearby.filter(F.col(_LOAD) == load_id).select(*load.columns)))
+            stored = nearby.filter(F.col(_LOAD) == load_id).select(*load.columns)
+            self._write_evenly(load.exceptAll(stored), self.path, name)
+
+    def files(self, partitions: Collection[int] | None = None) -> list[DataFile]:
+        return list(self._files.current(self._folders(partitions)))
+
+    def files_holding(self, wanted: Combine, partitions: Collection[int] | None = None) -> list[DataFile]:
+        """The files of the rows that ``wanted`` leaves of the stored ones, which it sees with their ``file_size``."""
+        if not self._folders(partitions):
+            return []
+        rows = self._scan(partitions, "_metadata.file_name", "_metadata.file_size")
+        folder = F.concat_ws("=", *(part for name in self._partition_columns for part in (F.lit(name), name)))
+        found = wanted(rows).select(folder, "file_name").distinct().collect()
+        return [DataFile(folder or ".", name) for folder, name in found]
+
+    def read_files(self, files: Collection[DataFile]) -> DataFrame:
+        self._files.finish()
+        return self._read_paths([f"{self.path}/{file}" for file in files]).select(*self._columns)
+
+    def rewrite(self, files: Collection[DataFile], change: Combine, label: str = "rewrite", file_rows: int = 0) -> None:
+        """Replace the rows of some files by what ``change`` makes of them, all at once or not at all."""
+        rows = self._as_stored(change(self.read_files(files)))
+        self._files.exchange(files, label, lambda path, name: self._write_evenly(rows, path, name, file_rows))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], combine: Combine) -> None:
+        """Store what ``combine`` makes of new rows, which should be cached, and the stored rows of the same ``keys``.
+
+        Only the files that hold such rows are rewritten. ``combine`` gets all their rows, and must keep the others.
+        """
 
-    def replace(self, partitions: Collection[int], rows: DataFrame) -> None:
-        """Make ``rows``, which may be derived from the table itself, the whole content of the given partitions.
+        def affected(stored: DataFrame) -> DataFrame:
+            is_small = F.col("file_size") < SMALL_FILE_BYTES
+            touched = stored.filter(~is_small).join(rows.select(*keys).distinct(), list(keys), "semi")
+            return touched.unionByName(stored.filter(is_small))
 
-        The new folders are written aside and become ``_pending`` with one rename. Readers prefer them from then on,
-        and if the job stops before all are in place, the next write finishes the work. No other job may write to
-        these partitions meanwhile.
+        if partitions := self.partitions_of(rows):
+            new = rows.select(*self._columns)
+            files = self.files_holding(affected, partitions)
+            self.rewrite(files, lambda stored: combine(new.union(stored)), "merge", MERGED_FILE_ROWS)
+
+    def fold(self, combine: Combine, open_load: str, partitions: Collection[int] | None = None) -> None:
+        """Combine the loads of each partition that has many, so that its files grow with their logarithm at most.
+
+        Rows lose the names of their loads. The ``open_load``, the only one that may be attempted again, is left out.
         """
-        change = self._root / f"_replaced/{uuid.uuid4().hex}"
-        staged = change / "staged"
-        self._write(self._as_stored(rows).repartitionByRange(*self._file_order), str(staged))
-        written = self._partitions_in(staged)
-        if strays := written.difference(partitions):
-            raise ValueError(f"rows lie outside the partitions to replace, in {sorted(strays)}")
-        # A folder without files stands for a partition that has lost all its rows.
-        for emptied in set(partitions) - written:
-            (staged / self._folder_name(emptied)).make_folder()
-        self._finish_replacement()
-        staged.move_to(self._pending)
-        self._finish_replacement(change)
-
-    def _finish_replacement(self, change: Location | None = None) -> None:
-        if not self._pending.exists():
-            return
-        change = change or (self._root / f"_replaced/{uuid.uuid4().hex}").make_folder()
-        stored = self._partitions_in(self._root)
-        for partition in self._partitions_in(self._pending):
-            name = self._folder_name(partition)
-            current, new = self._root / name, self._pending / name
-            if partition in stored:
-                current.move_to(change / name)
-            if new.names():
-                new.move_to(current)
-        self._pending.move_to(change / "finished")
+        for folder in self._folders(partitions):
+            for level, next_level in pairwise(_FOLD_LEVELS):
+                closed = (file for file in self._files.current([folder]) if not file.is_of(open_load))
+                files = [file for file in closed if file.label() == level]
+                if len({file.write() for file in files}) < FOLD_WIDTH:
+                    break
+                self.rewrite(files, combine, next_level)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         declared = rows.select(*self._columns)
@@ -172,37 +207,54 @@ class Table:
             return declared
         return declared.withColumn(self._partitioning.name, self._partitioning.value.cast("int"))
 
-    def _write_load(self, load: DataFrame) -> None:
-        # Rebalancing lets few tasks write a small load. It needs adaptive execution, which streams switch off.
-        with session_settings(load.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            self._write(load.hint("rebalance", *self._clustering), self.path)
+    def _write_evenly(self, rows: DataFrame, path: str, name: str, file_rows: int = 0) -> None:
+        # Rebalancing lets few tasks write few rows. It needs adaptive execution, which streams switch off.
+        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self._write(rows.hint("rebalance", *self._clustering), path, name, file_rows)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _write(self, rows: DataFrame, path: str, name: str, file_rows: int = 0) -> None:
         ordered = rows.sortWithinPartitions(*self._file_order) if self._file_order else rows
-        # With the default attempt number, a commit would also publish what a killed write has left behind.
-        writer = ordered.write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+        options = {
+            "mapreduce.output.basename": name,
+            "maxRecordsPerFile": file_rows,
+            # With the default attempt number, a commit would also publish what a killed write has left behind.
+            "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
+        }
         with session_settings(rows.sparkSession, PARQUET_SETTINGS):
-            writer.mode("append").partitionBy(self._partition_columns).parquet(path)
+            ordered.write.options(**options).mode("append").partitionBy(self._partition_columns).parquet(path)
+
+    def _scan(self, partitions: Collection[int] | None = None, *metadata: str) -> DataFrame:
+        folders = self._folders(partitions)
+        if self._files.are_in_place():
+            return self._read_paths([f"{self.path}/{folder}" for folder in folders], *metadata)
+        paths = self._files.current(folders)
+        bases = {path.removesuffix(f"/{file}") for file, path in paths.items()} or {self.path}
+        scans = (
+            self._read_paths([path for file, path in paths.items() if path == f"{base}/{file}"], *metadata, base=base)
+            for base in bases
+        )
+        return reduce(DataFrame.union, scans)
 
-    def _scan(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def _read_paths(self, paths: Sequence[str], *metadata: str, base: str | None = None) -> DataFrame:
         schema = ", ".join([self._declaration, f"{_LOAD} string", *(f"{name} int" for name in self._partition_columns)])
-        if not self._partitioning:
-            return self.spark.read.schema(schema).parquet(self.path)
-        pending = self._partitions_in(self._pending)
-        scans = []
-        for base, held in ((self._root, self._partitions_in(self._root) - pending), (self._pending, pending)):
-            wanted = held if partitions is None else held.intersection(partitions)
-            if wanted:
-                folders = [f"{base}/{self._folder_name(partition)}" for partition in sorted(wanted)]
-                scans.append(self.spark.read.schema(schema).option("basePath", str(base)).parquet(*folders))
-        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, schema)
+        if not (paths or metadata):
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", base or self.path)
+        return reader.parquet(*paths).select("*", *metadata)
 
     def _has_data(self) -> bool:
-        return any(not name.startswith(("_", ".")) for name in self._root.names())
+        return bool(self._files.folders())
 
-    def _folder_name(self, partition: int) -> str:
-        return f"{self._partitioning.name}={partition}"
+    def _partition_values(self) -> list[int]:
+        entries = (folder.partition("=") for folder in self._files.folders())
+        return sorted(int(value) for column, _, value in entries if column in self._partition_columns)
 
-    def _partitions_in(self, folder: Location) -> set[int]:
-        entries = (name.partition("=") for name in folder.names())
-        return {int(value) for column, _, value in entries if column in self._partition_columns}
+    def _folders(self, partitions: Collection[int] | None) -> list[str]:
+        """The folders of those of the partitions that exist."""
+        if not self._partitioning:
+            return ["."]
+        if partitions is None or len(partitions) > _FEW_PARTITIONS or not self._files.are_in_place():
+            wanted = (value for value in self._partition_values() if partitions is None or value in partitions)
+            return [f"{self._partitioning.name}={value}" for value in wanted]
+        folders = (f"{self._partitioning.name}={partition}" for partition in sorted(partitions))
+        return [folder for folder in folders if (self._root / folder).exists()]

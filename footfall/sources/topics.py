@@ -1,6 +1,7 @@
 """Message logs: a Kafka topic, or a folder that stands in for one.
 
-Every log reads as rows of ``message_offset``, ``broker_time`` and ``payload``, so all jobs run on any of them.
+Every log reads as rows of ``partition_id``, ``message_offset``, ``broker_time`` and ``payload``, so all jobs run on any
+of them.
 """
 
 from abc import ABC, abstractmethod
@@ -33,7 +34,11 @@ class Topic(ABC):
 
     def publish(self, events: DataFrame) -> None:
         """Send a table of events, one message each, and return when all are delivered."""
-        self._addressed(self._records(encode_events(events)).write.mode("append")).save()
+        self.forward(encode_events(events))
+
+    def forward(self, messages: DataFrame) -> None:
+        """Send the ``payload`` of each row of a table, valid or not."""
+        self._addressed(self._records(messages.select("payload")).write.mode("append")).save()
 
     def publisher(self, events: DataFrame) -> DataStreamWriter:
         """The writer that sends a stream of events, ready to be started."""
@@ -82,7 +87,8 @@ class KafkaTopic(Topic):
     def _messages(self, spark: SparkSession, reader: Reader) -> DataFrame:
         options = self.read_options(spark.sparkContext.defaultParallelism)
         records = reader.format("kafka").options(**options).load()
-        return records.select("offset", "timestamp", "value").toDF("message_offset", "broker_time", "payload")
+        named = records.select(F.col("partition").cast("long"), "offset", "timestamp", "value")
+        return named.toDF("partition_id", "message_offset", "broker_time", "payload")
 
     def _records(self, payloads: DataFrame) -> DataFrame:
         return payloads.toDF("value")
@@ -95,21 +101,23 @@ class KafkaTopic(Topic):
 class FolderTopic(Topic):
     """A folder of text files with one message per line.
 
-    Messages have no offset, and arrive when their file is written. Publish to a folder either from tables or from
-    one stream: once a stream has written to it, Spark reads only that stream's files.
+    Messages have no partition or offset, and arrive when their file is written. A line break in a payload becomes a
+    tab, which JSON allows and forbids in the same places. Publish to a folder either from tables or from one stream:
+    once a stream has written to it, Spark reads only that stream's files.
     """
 
     path: str
 
     def _messages(self, spark: SparkSession, reader: Reader) -> DataFrame:
         return reader.text(self.path).select(
-            F.lit(None).cast("long").alias("message_offset"),
+            *(F.lit(None).cast("long").alias(name) for name in ("partition_id", "message_offset")),
             F.col("_metadata.file_modification_time").alias("broker_time"),
             F.col("value").cast("binary").alias("payload"),
         )
 
     def _records(self, payloads: DataFrame) -> DataFrame:
-        return payloads.select(decode_payload().alias("value"))
+        one_line = F.replace(F.replace(decode_payload(), F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
+        return payloads.select(one_line.alias("value"))
 
     def _addressed(self, writer: Writer) -> Writer:
         return writer.format("text").option("path", self.path)

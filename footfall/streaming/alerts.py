@@ -1,6 +1,6 @@
 """Live alerts for critical pages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +9,7 @@ from footfall.functions.time import HOUR, MINUTE, micros, numbered_period_start,
 from footfall.operators.catalogue import critical_pages
 from footfall.operators.messages import parse_messages
 from footfall.operators.skew import broadcast_if_small
-from footfall.operators.validation import is_click
+from footfall.operators.validation import REQUIRED_FIELDS, is_click
 from footfall.streaming.incremental import ArrivalClock, History, Ledger, Span, came_before
 from footfall.streaming.jobs import StreamJob
 from footfall.workspace import cached
@@ -43,7 +43,7 @@ class CriticalPageAlerts:
 
     def start(self, messages: DataFrame, job: StreamJob) -> StreamingQuery:
         lookback = self._lookback * MINUTE
-        history = History(messages.sparkSession, job, "page_url string, clicks bigint", max(HOUR, lookback))
+        history = History(messages.sparkSession, job, "page_url string, clicks bigint", max(HOUR, lookback), _added_up)
         clock = ArrivalClock(messages.sparkSession, job)
 
         def update(arrivals: DataFrame, batch_id: int) -> None:
@@ -56,15 +56,14 @@ class CriticalPageAlerts:
                 newly_judged = [Span(old.last, new.last)]
                 if new.first < old.first:
                     newly_judged.append(Span(new.first, old.first + micros(lookback)))
-                affected = history.near(touched, *newly_judged)
-                before = self._alerts(affected.filter(came_before(batch_id)), old)
-                self._ledger.book(before, self._alerts(affected, new), batch_id)
+                affected = history.near(touched, *newly_judged).withColumn("was_known", came_before(batch_id))
+                self._ledger.book(self._changes(affected, old, new), batch_id)
 
         # All other messages only move the clock.
         is_watched = is_click(job.max_ahead) & F.col("is_critical")
         watched = broadcast_if_small(critical_pages(self._catalogue).withColumn("is_critical", F.lit(True)))
         arrivals = (
-            parse_messages(messages)
+            parse_messages(messages, REQUIRED_FIELDS)
             .join(watched, "page_url", "left")
             .select(
                 "broker_time",
@@ -77,8 +76,18 @@ class CriticalPageAlerts:
     def read(self) -> DataFrame:
         return self._ledger.read().select("page_url", "window_start", "alert", "click_count", "previous_clicks")
 
-    def _alerts(self, counts: DataFrame, arrivals: Span) -> DataFrame:
-        first, last = (time // micros(MINUTE) for time in arrivals)
+    def _changes(self, counts: DataFrame, old: Span, new: Span) -> DataFrame:
+        """Each minute is judged on what was known before the batch, to withdraw that, and on all that is known now."""
+
+        def version(amount: int, counted: Column, arrivals: Span) -> Column:
+            first, last = (time // micros(MINUTE) for time in arrivals)
+            return F.struct(
+                F.lit(amount).alias("amount"),
+                F.col("minute").between(first + self._lookback, last - 1).alias("is_judged"),
+                sum_if(counted & (F.col("ahead") == 0), "clicks").alias("click_count"),
+                sum_if(counted & (F.col("ahead") > 0), "clicks").alias("previous_clicks"),
+            )
+
         at_this_rate, previous = self._lookback * F.col("click_count"), F.col("previous_clicks")
         alert = F.when(self._drop_factor * at_this_rate <= previous, "drop").when(
             at_this_rate >= self._spike_factor * previous, "spike"
@@ -86,12 +95,13 @@ class CriticalPageAlerts:
         return (
             counts.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(self._lookback))))
             .withColumn("minute", period_number("event_time", MINUTE) + F.col("ahead"))
-            .filter(F.col("minute").between(first + self._lookback, last - 1))
-            .groupBy("page_url", numbered_period_start(F.col("minute"), MINUTE).alias("window_start"))
-            .agg(
-                sum_if(F.col("ahead") == 0, "clicks").alias("click_count"),
-                sum_if(F.col("ahead") > 0, "clicks").alias("previous_clicks"),
-            )
-            .withColumn("alert", alert)
-            .filter((previous >= self._min_previous) & F.col("alert").isNotNull())
+            .groupBy("page_url", "minute")
+            .agg(F.array(version(-1, F.col("was_known"), old), version(1, F.lit(True), new)).alias("versions"))
+            .select("page_url", "minute", F.inline("versions"))
+            .withColumns({"window_start": numbered_period_start(F.col("minute"), MINUTE), "alert": alert})
+            .filter(F.col("is_judged") & (previous >= self._min_previous) & F.col("alert").isNotNull())
         )
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("event_time", "page_url").agg(F.sum("clicks").alias("clicks"))

@@ -1,13 +1,13 @@
 """Parts for live views that stay exact in whatever order messages arrive.
 
-Such a view keeps what it has seen in a :class:`History`. After each batch it evaluates its question on the stretch
-of history that the batch can affect, once without the batch and once with it, and books the difference in a
-:class:`Ledger`. A late message thus corrects earlier output, and all work is done by ordinary distributed queries
-rather than by one task per visitor.
+Such a view keeps what it has seen in a :class:`History`. After each batch it works out, in one pass over the stretch
+of history that the batch can affect, how its answer has changed, and books that in a :class:`Ledger`. A late message
+thus corrects earlier output, and all work is done by ordinary distributed queries rather than by one task per visitor.
+Both tables fold their batches as they pile up, so the files that a batch reads don't grow with the age of the job.
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -17,10 +17,13 @@ from pyspark.sql.types import StructType
 
 from footfall.files import Location
 from footfall.functions.time import micros
-from footfall.sources.table import Table, by_month, by_period
+from footfall.sources.table import Combine, Table, by_month, by_period
 from footfall.streaming.jobs import StreamJob
 from footfall.streaming.sinks import TableSink
 
+# The batch id of rows that have been folded, all of which came before any batch that can still run.
+_FOLDED = -1
+
 
 class Span(NamedTuple):
     """A stretch of time with both ends included, in microseconds since 1970."""
@@ -32,29 +35,47 @@ class Span(NamedTuple):
 class History:
     """Rows with an ``event_time`` that a job keeps in its checkpoint, in one folder per ``period`` of that time.
 
-    The period must be at least as long as one row's influence on the result reaches.
+    The period must be at least as long as one row's influence on the result reaches. ``fold`` reduces rows to as few
+    as have the same influence, and files are sorted by ``order``.
     """
 
-    def __init__(self, spark: SparkSession, job: StreamJob, columns: str, period: timedelta):
+    def __init__(
+        self,
+        spark: SparkSession,
+        job: StreamJob,
+        columns: str,
+        period: timedelta,
+        fold: Combine = lambda rows: rows.distinct(),
+        order: Sequence[str] = ("event_time",),
+    ):
+        def fold_batches(rows: DataFrame) -> DataFrame:
+            return fold(rows.drop("batch_id")).withColumn("batch_id", F.lit(_FOLDED).cast("long"))
+
         columns = f"event_time timestamp, {columns}, batch_id bigint"
-        self._table = Table(spark, f"{job.checkpoint}/history", columns, by_period("period", "event_time", period))
-        self._store = TableSink(self._table)
+        periods = by_period("period", "event_time", period)
+        self._table = Table(spark, f"{job.checkpoint}/history", columns, periods, order)
+        self._store = TableSink(self._table, fold=fold_batches)
         self._period = micros(period)
 
     def add(self, rows: DataFrame, batch_id: int) -> set[int]:
         """Keep a batch's rows, which should be cached, and return the periods that they touch."""
-        self._store(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        touched = self.periods_of(rows)
+        if touched:
+            self._store(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, touched)
+        return touched
+
+    def periods_of(self, rows: DataFrame) -> set[int]:
         return self._table.partitions_of(rows)
 
+    def read(self, periods: Collection[int]) -> DataFrame:
+        return self._table.read(periods)
+
     def near(self, touched: Collection[int], *spans: Span) -> DataFrame:
         """The rows in the touched periods and the spans, and in the periods next to those."""
-        ranges = [(span.first // self._period, span.last // self._period) for span in spans]
-        in_spans = {
-            period
-            for period in self._table.partitions()
-            if any(first - 1 <= period <= last + 1 for first, last in ranges)
-        }
-        return self._table.read(in_spans | {period + step for period in touched for step in (-1, 0, 1)})
+        wanted = {period + step for period in touched for step in (-1, 0, 1)}
+        for span in spans:
+            wanted.update(self._table.partitions(range(span.first // self._period - 1, span.last // self._period + 2)))
+        return self.read(wanted)
 
 
 def came_before(batch_id: int) -> Column:
@@ -62,8 +83,13 @@ def came_before(batch_id: int) -> Column:
     return F.col("batch_id") < batch_id if batch_id else F.lit(False)
 
 
+def change_in(held_before: Column, holds_now: Column) -> Column:
+    """The ``amount`` to book for a row of the result: 1 if it has come about, -1 if it is withdrawn, else 0."""
+    return F.when(holds_now, 1).otherwise(0) - F.when(held_before, 1).otherwise(0)
+
+
 class ArrivalClock:
-    """The span of ``broker_time`` that a job has read, kept per batch in its checkpoint.
+    """The span of ``broker_time`` that a job has read, kept for its last two batches in its checkpoint.
 
     Deadlines are measured on this clock: unlike the visitors' clocks, it can't jump ahead.
     """
@@ -79,11 +105,11 @@ class ArrivalClock:
 
     def advance(self, groups: DataFrame, batch_id: int) -> tuple[Span, Span] | None:
         """The span before and after a batch, or nothing while no message has come."""
-        known = json.loads((self._folder / str(batch_id - 1)).read_text()) if batch_id else []
+        known = json.loads((self._folder / str((batch_id - 1) % 2)).read_text()) if batch_id else []
         extremes = groups.agg(F.min("first_arrival"), F.max("last_arrival")).first()
         times = [*known, *(time for time in extremes if time is not None)]
         span = [min(times), max(times)] if times else []
-        (self._folder / str(batch_id)).write_text(json.dumps(span))
+        (self._folder / str(batch_id % 2)).write_text(json.dumps(span))
         if not span:
             return None
         return Span(*known) if known else Span(span[0], span[0]), Span(*span)
@@ -99,16 +125,11 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str, keys: str):
         self._keys = StructType.fromDDL(keys).fieldNames()
         self._table = Table(spark, path, f"{keys}, amount bigint", by_month(self._keys[0]), self._keys[:1])
-        self._store = TableSink(self._table, exclusive=True)
-
-    def book(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
-        """Store how a batch changed the result. Rows count 1 each unless they have an ``amount``."""
-
-        def signed(rows: DataFrame, sign: int) -> DataFrame:
-            amount = F.col("amount") if "amount" in rows.columns else F.lit(1)
-            return rows.select(*self._keys, (sign * amount).alias("amount"))
+        self._store = TableSink(self._table, exclusive=True, fold=self._balance)
 
-        self._store(self._balance(signed(after, 1).union(signed(before, -1))), batch_id)
+    def book(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the ``amount`` by which a batch changed each key."""
+        self._store(self._balance(changes), batch_id)
 
     def read(self) -> DataFrame:
         return self._balance(self._table.read())

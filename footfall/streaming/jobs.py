@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -16,7 +16,7 @@ from footfall.files import Location
 from footfall.functions.time import interval_text
 from footfall.operators.counts import LATENESS
 from footfall.operators.messages import parse_messages
-from footfall.operators.validation import clicks_of
+from footfall.operators.validation import REQUIRED_FIELDS, clicks_of
 from footfall.session import runs_in_one_process, session_settings
 from footfall.streaming.sinks import Sink, fan_out
 from footfall.workspace import PARQUET_SETTINGS, work_folder
@@ -62,8 +62,10 @@ class StreamJob:
         """Whether the checkpoint holds a position to go on from."""
         return bool(Location(spark, f"{self.checkpoint}/offsets").names())
 
-    def clicks(self, messages: DataFrame) -> DataFrame:
-        return clicks_of(parse_messages(messages), self.max_ahead)
+    def clicks(self, messages: DataFrame, *more_fields: str) -> DataFrame:
+        """The messages that count, with their time, their required fields and any others that are named."""
+        fields = list(dict.fromkeys((*REQUIRED_FIELDS, *more_fields)))
+        return clicks_of(parse_messages(messages, fields), self.max_ahead)
 
     def write_updates(self, stream: DataFrame, *sinks: Sink) -> StreamingQuery:
         """Give the rows that each batch added or changed, and its id, to every sink. A failing sink ends the job."""
@@ -130,14 +132,9 @@ def running(*queries: StreamingQuery) -> Iterator[tuple[StreamingQuery, ...]]:
                 query.stop()
 
 
-def wait_for(*queries: StreamingQuery, meanwhile: Callable[[], None] | None = None) -> None:
-    """Block until all queries have ended, calling ``meanwhile`` about every second and at the end.
-
-    If one fails, the others are stopped and its error is raised.
-    """
+def wait_for(*queries: StreamingQuery) -> None:
+    """Block until all queries have ended. If one fails, the others are stopped and its error is raised."""
     with running(*queries):
         active = list(queries)
         while active:
             active = [query for query in active if not query.awaitTermination(1 / len(active))]
-            if meanwhile:
-                meanwhile()

@@ -9,13 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.time import MINUTE, micros, period_number, period_start, shifted
 from footfall.operators.catalogue import with_page_type
 from footfall.operators.messages import parse_messages
-from footfall.operators.sessions import SESSION_GAP, moves_of, sessionize
+from footfall.operators.sessions import CLICK_ORDER, SESSION_GAP, moves_of, sessionize
 from footfall.operators.skew import broadcast_if_small
-from footfall.operators.validation import is_click
-from footfall.streaming.incremental import ArrivalClock, History, Ledger, Span, came_before
+from footfall.operators.validation import REQUIRED_FIELDS, is_click
+from footfall.streaming.incremental import ArrivalClock, History, Ledger, Span, came_before, change_in
 from footfall.streaming.jobs import StreamJob
 from footfall.workspace import cached
 
+_VISITOR_BUCKETS = 4096
+
 
 class PageFlow:
     """Moves from page to page, in the ``window`` of their second click.
@@ -29,25 +31,52 @@ class PageFlow:
         self._gap = gap
 
     def start(self, messages: DataFrame, job: StreamJob) -> StreamingQuery:
-        history = History(messages.sparkSession, job, "user_id string, page_url string", self._gap)
+        columns = "user_id string, page_url string, bucket int"
+        history = History(messages.sparkSession, job, columns, self._gap, order=["bucket", "user_id"])
 
         def update(clicks: DataFrame, batch_id: int) -> None:
             with cached(clicks):
-                affected = history.near(history.add(clicks, batch_id))
-                if batch_id:
-                    # Hashes keep the list small. A visitor who matches by chance only adds moves that cancel out.
-                    active = clicks.select("user_id").distinct().select(F.xxhash64("user_id").alias("active"))
-                    affected = affected.join(broadcast_if_small(active), F.xxhash64("user_id") == active.active, "semi")
-                self._ledger.book(self._moves(affected.filter(came_before(batch_id))), self._moves(affected), batch_id)
+                nearby = history.near(history.add(clicks, batch_id)).filter(came_before(batch_id))
+                self._ledger.book(self._changes(_around(clicks, nearby) if batch_id else nearby, clicks), batch_id)
 
-        return job.write_updates(job.clicks(messages).select("event_time", "user_id", "page_url"), update)
+        bucket = F.pmod(F.hash("user_id"), F.lit(_VISITOR_BUCKETS)).alias("bucket")
+        return job.write_updates(job.clicks(messages).select("user_id", *CLICK_ORDER, bucket), update)
 
     def read(self) -> DataFrame:
         return self._ledger.read().withColumnRenamed("amount", "moves")
 
-    def _moves(self, clicks: DataFrame) -> DataFrame:
-        moves = moves_of(sessionize(clicks, self._gap))
-        return moves.withColumn("window_start", period_start("event_time", self._window))
+    def _changes(self, known: DataFrame, new: DataFrame) -> DataFrame:
+        """Each visitor's timeline with the new clicks counts up and that without them down, as if of two visitors."""
+
+        def timelines(clicks: DataFrame, *signs: str) -> DataFrame:
+            signed = clicks.withColumn("sign", F.explode(F.array(*map(F.lit, signs))))
+            return signed.select(F.concat("sign", "user_id").alias("user_id"), *CLICK_ORDER)
+
+        moves = moves_of(sessionize(timelines(known, "-", "+").union(timelines(new, "+")), self._gap))
+        amount = F.when(F.col("user_id").startswith("+"), 1).otherwise(-1)
+        return moves.withColumns({"window_start": period_start("event_time", self._window), "amount": amount})
+
+
+def _around(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The known clicks that a new one can lie next to.
+
+    Only the buckets of the new clicks' visitors are read. Of a minute in which such a visitor has no new click, only
+    the first and the last can be a neighbour.
+    """
+    minute, click = period_number("event_time", MINUTE), F.struct(*CLICK_ORDER)
+    buckets = [bucket for (bucket,) in new.select("bucket").distinct().collect()]
+    # Hashes keep the lists small. A match by chance only adds moves that cancel out.
+    visitor, spell = F.xxhash64("user_id"), F.xxhash64("user_id", minute)
+    visitors = broadcast_if_small(new.select(visitor.alias("visitor")).distinct())
+    spells = broadcast_if_small(new.select(spell.alias("spell")).distinct())
+    return (
+        known.filter(f"bucket IN ({', '.join(map(str, buckets or [-1]))})")
+        .join(visitors, visitor == F.col("visitor"), "semi")
+        .join(spells, spell == F.col("spell"), "left")
+        .groupBy("user_id", minute, F.when(F.col("spell").isNotNull(), click))
+        .agg(F.array_distinct(F.array(F.min(click), F.max(click))).alias("ends"))
+        .select("user_id", F.inline("ends"))
+    )
 
 
 class AbandonedCarts:
@@ -74,13 +103,12 @@ class AbandonedCarts:
                 touched = history.add(groups.dropna(), batch_id)
             if spans:
                 due = Span(*(span.last - wait for span in spans))
-                affected = history.near(touched, due)
-                before = self._abandoned(affected.filter(came_before(batch_id)), due.first)
-                self._ledger.book(before, self._abandoned(affected, due.last), batch_id)
+                signals = history.near(touched, due).withColumn("was_known", came_before(batch_id))
+                self._ledger.book(self._changes(signals, due), batch_id)
 
         # All other messages only move the clock.
         is_signal = is_click(job.max_ahead) & F.col("page_type").isin("cart", "checkout")
-        events = with_page_type(parse_messages(messages), self._catalogue)
+        events = with_page_type(parse_messages(messages, REQUIRED_FIELDS), self._catalogue)
         arrivals = events.select("broker_time", *(F.when(is_signal, F.col(name)).alias(name) for name in signal))
         return job.write_updates(arrivals, update)
 
@@ -88,17 +116,17 @@ class AbandonedCarts:
         deadline = shifted("cart_time", self._patience)
         return self._ledger.read().select("user_id", "cart_time", deadline.alias("deadline"))
 
-    def _abandoned(self, signals: DataFrame, judged_before: int) -> DataFrame:
-        """The carts from before a given microsecond that no checkout followed in time.
+    def _changes(self, signals: DataFrame, due: Span) -> DataFrame:
+        """How the reports change when carts are judged up to the end of ``due`` instead of its start, on all signals.
 
-        Time is cut into stretches as long as the patience. A cart then need only be compared with two checkouts: the
-        last of its own stretch and the first of the next.
+        Time is cut into stretches as long as the patience. A cart then need only be compared with two of the known
+        checkouts and two of the new: the last of its own stretch and the first of the next.
         """
         signals = signals.withColumn("stretch", period_number("event_time", self._patience))
         carts = (
-            signals.filter((F.col("page_type") == "cart") & (F.unix_micros("event_time") < judged_before))
-            .select("user_id", "stretch", F.col("event_time").alias("cart_time"))
-            .distinct()
+            signals.filter((F.col("page_type") == "cart") & (F.unix_micros("event_time") < due.last))
+            .groupBy("user_id", "stretch", F.col("event_time").alias("cart_time"))
+            .agg(F.bool_or("was_known").alias("was_known"))
         )
         candidates = F.array(
             F.struct(F.col("stretch").alias("serves"), F.max("event_time").alias("paid")),
@@ -106,13 +134,18 @@ class AbandonedCarts:
         )
         checkouts = (
             signals.filter(F.col("page_type") == "checkout")
-            .groupBy(F.col("user_id").alias("buyer"), "stretch")
+            .groupBy(F.col("user_id").alias("buyer"), "stretch", F.col("was_known").alias("was_paid"))
             .agg(candidates.alias("candidates"))
-            .select("buyer", F.inline("candidates"))
+            .select("buyer", "was_paid", F.inline("candidates"))
         )
         paid_in_time = [
             F.col("user_id") == F.col("buyer"),
             F.col("stretch") == F.col("serves"),
             F.col("paid").between(F.col("cart_time"), shifted("cart_time", self._patience)),
         ]
-        return carts.join(checkouts, paid_in_time, "anti")
+        was_reported = F.col("was_known") & (F.unix_micros("cart_time") < due.first) & (F.count_if("was_paid") == 0)
+        return (
+            carts.join(checkouts, paid_in_time, "left")
+            .groupBy("user_id", "cart_time", "was_known")
+            .agg(change_in(was_reported, F.count("paid") == 0).alias("amount"))
+        )

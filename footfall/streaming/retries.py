@@ -2,67 +2,72 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.text import is_present
 from footfall.functions.time import MINUTE, period_start, shifted
-from footfall.streaming.incremental import Ledger
+from footfall.streaming.incremental import History, Ledger, came_before
 from footfall.streaming.jobs import StreamJob
 from footfall.workspace import cached
 
-# The aggregates as they lie in the state store, which knows them only by the names of their functions.
-_STATE = """struct<
-    leader: struct<message_offset: bigint, batch: timestamp, window_start: timestamp, page_url: string>,
-    first_batch: timestamp, this_batch: timestamp, copies: bigint>"""
+# Where an id was counted by which batch. The time that it is filed under is that of the first batch that had the id.
+_BOOKINGS = "event_id string, batch timestamp, window_start timestamp, page_url string"
 
 
 class UniqueClickCounts:
-    """Clicks per page and window, where of all clicks with one ``event_id`` only that with the least offset counts.
+    """Clicks per page and window, where of all clicks with one ``event_id`` only the first in the log counts.
 
-    ``dropDuplicates`` would keep an arbitrary one, so the job keeps each id's leading click in Spark's state store
-    instead. A retry is recognised however late it comes; the price is one small entry on disk for every id. Clicks
-    without an id all count.
+    That is the one with the least offset. In a log with partitions, whose offsets are unrelated, it is the one that
+    arrived first, and partition and offset only break ties. Clicks without an id all count.
+
+    ``dropDuplicates`` would keep an arbitrary click, so the job keeps each id's leader in Spark's state store. A retry
+    is recognised however late it comes; the price is an entry on disk for every id. A click that overtakes a counted
+    one takes back its booking, which is filed under the minute in which the id was first seen.
     """
 
     def __init__(self, spark: SparkSession, path: str, window: timedelta = MINUTE):
-        self._spark = spark
         self._ledger = Ledger(spark, path, "window_start timestamp, page_url string")
         self._window = window
 
     def start(self, messages: DataFrame, job: StreamJob) -> StreamingQuery:
+        bookings = History(messages.sparkSession, job, _BOOKINGS, MINUTE, _latest_bookings)
         has_id = is_present("event_id")
         # In a stream, the current time is that of the batch, and a repeated batch gets the same one.
-        clicks = job.clicks(messages).withColumns(
+        clicks = job.clicks(messages, "event_id").withColumns(
             {"batch": F.current_timestamp(), "window_start": period_start("event_time", self._window)}
         )
+        arrival = ("broker_time", "partition_id") if "partition_id" in messages.columns else ()
         place = ("batch", "window_start", "page_url")
         new_leaders = (
             clicks.withColumn("no_id", F.when(~has_id, F.struct(*place)))
             .withColumn("event_id", F.when(has_id, F.col("event_id")))
             .groupBy("event_id", "no_id")
             .agg(
-                F.min(F.struct("message_offset", *place)).alias("leader"),
+                F.min(F.struct(*arrival, "message_offset", *place)).alias("leader"),
                 F.min("batch").alias("first_batch"),
                 F.max("batch").alias("this_batch"),
                 F.count("*").alias("copies"),
             )
             .filter(F.col("leader.batch") == F.col("this_batch"))
             .select(
-                "leader",
+                F.col("first_batch").alias("event_time"),
+                "event_id",
+                *(f"leader.{name}" for name in place),
                 F.when(F.col("event_id").isNull(), F.col("copies")).otherwise(1).alias("amount"),
-                F.when(F.col("first_batch") < F.col("this_batch"), F.col("event_id")).alias("overtaken_id"),
             )
         )
 
-        def update(leaders: DataFrame, batch_id: int) -> None:
-            gains = leaders.groupBy(*_counted_in("leader"), "overtaken_id").agg(F.sum("amount").alias("amount"))
+        def update(gains: DataFrame, batch_id: int) -> None:
             with cached(gains):
-                # Only a log that is read out of the order of its offsets makes a click overtake a counted one.
-                overtaken = gains.filter(F.col("overtaken_id").isNotNull())
-                losses = self._former_leaders(overtaken, job, batch_id) if overtaken.count() else overtaken
-                self._ledger.book(losses, gains, batch_id)
+                overtaking = gains.filter(F.col("event_time") < F.col("batch"))
+                changes = gains
+                if periods := bookings.periods_of(overtaking):
+                    earlier = bookings.read(periods).filter(came_before(batch_id)).join(overtaking, "event_id", "semi")
+                    changes = gains.unionByName(_latest_bookings(earlier).withColumn("amount", F.lit(-1)))
+                self._ledger.book(changes, batch_id)
+                bookings.add(gains.filter(F.col("event_id").isNotNull()), batch_id)
 
         return job.write_updates(new_leaders, update)
 
@@ -74,12 +79,7 @@ class UniqueClickCounts:
             F.col("amount").alias("click_count"),
         )
 
-    def _former_leaders(self, overtaken: DataFrame, job: StreamJob, batch_id: int) -> DataFrame:
-        state = self._spark.read.format("statestore").option("batchId", batch_id - 1).load(job.checkpoint)
-        leaders = state.select("key.event_id", F.col("value").cast(_STATE)["leader"].alias("leader"))
-        former = leaders.join(overtaken, F.col("event_id") == F.col("overtaken_id"), "semi")
-        return former.select(*_counted_in("leader"))
-
 
-def _counted_in(click: str) -> list[Column]:
-    return [F.col(click)[name].alias(name) for name in ("window_start", "page_url")]
+def _latest_bookings(bookings: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("batch", "window_start", "page_url")).alias("latest")
+    return bookings.groupBy("event_time", "event_id").agg(latest).select("event_time", "event_id", "latest.*")

@@ -1,17 +1,18 @@
 """Hourly totals that follow a stream of running minute totals."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.time import HOUR, period_start
+from footfall.functions.time import HOUR, in_range, period_start
 from footfall.operators.counts import latest_counts
 from footfall.sources.table import Table, by_period
 from footfall.streaming.jobs import StreamJob
 from footfall.workspace import cached
 
+_KEYS = ("hour_start", "page_url")
 _COLUMNS = (
     "hour_start timestamp, page_url string, clicks bigint, active_minutes bigint, "
     "minutes array<struct<window_start: timestamp, click_count: bigint>>"
@@ -24,33 +25,41 @@ class HourlyTotals:
     A stored row also lists the up to 60 minute counts that it adds up, so a larger total replaces its minute's earlier
     one. No total is too late, and neither the order of batches nor a repeated one changes the result.
 
-    A batch rewrites the partitions that it touches. A ``partition_length`` of an hour suits a live stream; one of a
-    day suits batches that range over the whole history.
+    A batch rewrites only the files that hold its hours and pages. A ``partition_length`` of an hour suits a live
+    stream; one of a day suits batches that range over the whole history.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_length: timedelta = HOUR):
         partitioning = by_period("period", "hour_start", partition_length)
-        self._table = Table(spark, path, _COLUMNS, partitioning, ["hour_start", "page_url"])
+        self._table = Table(spark, path, _COLUMNS, partitioning, _KEYS)
         self._partition_length = partition_length
 
     def start(self, totals: DataFrame, job: StreamJob) -> StreamingQuery:
-        self._table.create().pin("partition_length", str(self._partition_length))
-        return job.write_updates(totals.withColumn("hour_start", period_start("window_start", HOUR)), self._merge)
+        self._create()
+        return job.write_updates(totals, self._merge)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("minutes", "period")
 
+    def restate(self, start: datetime, end: datetime, log: DataFrame) -> None:
+        """Replace the hours in a half-open range by those of a count log, also where a recount has lowered them."""
+        self._create()
+        hours = in_range("hour_start", start, end)
+        files = self._table.files_holding(lambda stored: stored.filter(hours))
+        self._table.rewrite(files, lambda stored: stored.filter(~hours).unionByName(_by_hour(log).filter(hours)))
+
+    def _create(self) -> None:
+        self._table.create().pin("partition_length", str(self._partition_length))
+
     def _merge(self, totals: DataFrame, batch_id: int) -> None:
-        with cached(totals.select("hour_start", "page_url", "window_start", "click_count")) as incoming:
-            if periods := self._table.partitions_of(incoming):
-                stored = self._table.read(periods).select("hour_start", "page_url", F.inline("minutes"))
-                self._table.replace(periods, _by_hour(stored.union(incoming)))
+        with cached(_by_hour(totals)) as incoming:
+            self._table.upsert(incoming, _KEYS, lambda rows: _by_hour(rows.select("page_url", F.inline("minutes"))))
 
 
 def _by_hour(totals: DataFrame) -> DataFrame:
     return (
-        latest_counts(totals, ["hour_start", "page_url"])
-        .groupBy("hour_start", "page_url")
+        latest_counts(totals)
+        .groupBy(period_start("window_start", HOUR).alias("hour_start"), "page_url")
         .agg(
             F.sum("click_count").alias("clicks"),
             F.count("*").alias("active_minutes"),

@@ -1,37 +1,48 @@
 """Writers for micro-batches. A sink is any function of a batch's rows and its id."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
 from footfall.sources.count_table import CurrentCountTable
 from footfall.sources.database import DatabaseTable
-from footfall.sources.table import Table
+from footfall.sources.table import Combine, Table
 from footfall.workspace import cached
 
 Sink = Callable[[DataFrame, int], None]
 
 
+def current_query_id(batch: DataFrame) -> str:
+    """The id of the query that is calling a sink. It stays the same across restarts from one checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 class TableSink:
     """Appends each batch to a table exactly once, also when a restart repeats it.
 
     A load is named after the batch and the query's id, which lives in the checkpoint. A job that lost its checkpoint
     and counts batches from 0 again therefore adds to the earlier rows instead of being mistaken for them. Where
     that would count everything twice, make the sink ``exclusive``: the table then refuses any other query.
+
+    With ``fold``, earlier batches are combined by that function as they pile up. Only one query may then write.
     """
 
-    def __init__(self, table: Table, exclusive: bool = False):
+    def __init__(self, table: Table, exclusive: bool = False, fold: Combine | None = None):
         self._table = table.create()
         self._exclusive = exclusive
+        self._fold = fold
         self._unattempted: tuple[str, int] | None = None
 
-    def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    def __call__(self, rows: DataFrame, batch_id: int, partitions: Collection[int] | None = None) -> None:
+        """A caller who knows the ``partitions`` that the rows belong in spares folding a look at the others."""
+        query_id = current_query_id(rows)
         may_be_stored = self._unattempted != (query_id, batch_id)
         if may_be_stored and self._exclusive:
             self._table.pin("writer", f"query {query_id}")
-        self._unattempted = None
-        self._table.append_load(rows, f"{query_id}/{batch_id}", may_be_stored)
+        self._unattempted, load_id = None, f"{query_id}/{batch_id}"
+        if self._fold and batch_id:
+            self._table.fold(self._fold, load_id, partitions)
+        self._table.append_load(rows, load_id, may_be_stored)
         self._unattempted = (query_id, batch_id + 1)
 
 

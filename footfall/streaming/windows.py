@@ -3,14 +3,14 @@
 Each view is a table in a folder: ``start`` runs the job that fills it, and ``read`` returns its current content.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.text import is_known_address
-from footfall.functions.time import EPOCH, MINUTE, interval_text, shifted
+from footfall.functions.time import MINUTE, interval_text, on_watermark_clock
 from footfall.operators.audience import visitor_sketch
 from footfall.operators.bots import BOT_CLICKS_PER_MINUTE
 from footfall.operators.catalogue import with_page_type
@@ -22,9 +22,6 @@ from footfall.sources.table import Table, by_month
 from footfall.streaming.jobs import StreamJob
 from footfall.streaming.sinks import TableSink
 
-# Spark's watermark starts in 1970 and would drop older clicks, so sessions are cut on a clock that is this far ahead.
-_YEAR_1_TO_1970 = EPOCH - datetime.min.replace(tzinfo=UTC)
-
 
 def _monthly_table(spark: SparkSession, path: str, time: str, other_columns: str) -> Table:
     return Table(spark, path, f"{time} timestamp, {other_columns}", by_month(time), [time])
@@ -59,7 +56,7 @@ class AddressRateAlerts:
             F.min("event_time").alias("first_click"),
             F.max("event_time").alias("last_click"),
         ]
-        clicks = job.clicks(messages).filter(is_known_address())
+        clicks = job.clicks(messages, "ip_address").filter(is_known_address())
         rates = aggregate_windows(clicks, ["ip_address"], activity, lateness=job.lateness)
         return job.write_updates(rates.filter(F.col("click_count") >= self._threshold), TableSink(self._table))
 
@@ -131,7 +128,7 @@ class LiveSessions:
     def start(self, messages: DataFrame, job: StreamJob) -> StreamingQuery:
         sessions = (
             job.clicks(messages)
-            .withColumn("clock", shifted("event_time", _YEAR_1_TO_1970))
+            .withColumn("clock", on_watermark_clock("event_time"))
             .withWatermark("clock", interval_text(job.lateness))
             .groupBy("user_id", F.session_window("clock", interval_text(self._gap)))
             .agg(F.min("event_time").alias("min"), F.max("event_time").alias("max"), F.count("*").alias("count"))

@@ -92,11 +92,13 @@ def awkward_tables() -> dict[str, list[tuple]]:
     events += chance.sample(events, 40)
     chance.shuffle(events)
     users = sorted({user for _, user, *_ in events if user})
+    messages = _messages(events, chance)
     return {
         "site_pages": SITE_PAGES,
         "click_events": events,
-        "click_messages": _messages(events, chance),
+        "click_messages": messages,
         "page_count_log": _count_log(chance),
+        "partitioned_messages": _deliveries(messages, chance),
         "bot_labels": [(user, user.startswith("bot")) for user in [*users[::2], "never seen"]],
         "events": [(number,) for number in (*range(-40, 40), 7, 2_000_000_000, 2**63 - 1, -(2**63))],
     }
@@ -157,6 +159,16 @@ def _messages(events: list[tuple], chance: random.Random) -> list[tuple]:
     return [(place**5 - 100, time, payload) for place, (time, payload) in enumerate(arrivals)]
 
 
+def _deliveries(messages: list[tuple], chance: random.Random) -> list[tuple]:
+    """Offsets in no order, many of them several times with other payloads, around the edges of words and blocks."""
+    centres = {0: (0, 2**16, 2**32), 1: (-(2**40), 64, 2**48), 7: (2**63 - 41,)}
+    places = ((partition, chance.choice(centres[partition])) for partition in chance.choices(list(centres), k=10**4))
+    return [
+        (3 * number, partition, centre + chance.randint(-40, 40), time, payload)
+        for number, ((_, time, payload), (partition, centre)) in enumerate(zip(messages, places, strict=False))
+    ] + [(-1, 9, 5, at("23:00:00"), None)]
+
+
 def _count_log(chance: random.Random) -> list[tuple]:
     log = [total("2024-11-30 23:59:00", PAGES[0], count) for count in (1, 5, 5)]
     for minute in (*range(0, 70), *range(72, 100), *range(140, 175), 176, *range(300, 320)):

@@ -15,6 +15,10 @@ _TEXT = pa.string()
 
 ARROW_SCHEMAS = {
     "click_messages": pa.schema({"message_offset": pa.int64(), "broker_time": _TIME, "payload": pa.binary()}),
+    "partitioned_messages": pa.schema(
+        dict.fromkeys(("record_id", "partition_id", "message_offset"), pa.int64())
+        | {"broker_time": _TIME, "payload": pa.binary()}
+    ),
     "click_events": pa.schema(
         {**dict.fromkeys(("event_id", "user_id", "page_url", "ip_address", "user_agent"), _TEXT), "event_time": _TIME}
     ),

@@ -33,6 +33,10 @@ def rows_of_sql(sql: str, data_dir: str) -> list[tuple]:
         return rows_of(connection.sql(sql).to_arrow_table())
 
 
+def bytes_in(folder: str | Path) -> int:
+    return sum(path.stat().st_size for path in Path(folder).rglob("*") if path.is_file())
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as it stands after adaptive execution has run it."""
     result.collect()

@@ -26,16 +26,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the data folder {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def shop_dir():
     """Some days of a small shop's traffic."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop_dir():
     """Enough traffic to measure a model or an estimate on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -49,8 +49,9 @@ def test_a_day_is_recounted_from_the_archive(spark, footfall, tmp_path):
     table = CountTable(spark, str(tmp_path / "counts")).create()
     footfall("publish --events @/data/click_events.parquet --folder @/topic --checkpoint @/one --once")
     footfall("follow archive --folder @/topic --output @/archive --checkpoint @/two --once")
-    footfall("backfill --table @/counts --events @/archive --day 2025-01-31")
+    footfall("backfill --table @/counts --events @/archive --day 2025-01-31 --hourly @/hours")
     assert rows_of(table.between()) == COUNTS
+    assert rows_of(HourlyTotals(spark, str(tmp_path / "hours")).read()) == [(at("10:00"), HOME, 2, 2)]
 
 
 def test_longer_windows_into_a_database(spark, footfall, monkeypatch):
@@ -61,6 +62,24 @@ def test_longer_windows_into_a_database(spark, footfall, monkeypatch):
     assert rows_of(stored) == [(at("10:00"), at("10:05"), HOME, 2)]
 
 
+def test_a_declared_database_table_is_filled_and_charted(spark, footfall, monkeypatch, capsys):
+    monkeypatch.setenv(database.URL_VARIABLE, database.in_process_url(spark))
+    table = "--database-table counts --jdbc-option user=analyst"
+    footfall(f"declare {table}")
+    footfall("publish --events @/data/click_events.parquet --folder @/topic")
+    footfall(f"count --folder @/topic {table} --checkpoint @/one --once")
+    footfall(f"dashboard {table}")
+    assert f"|{HOME}|2 " in capsys.readouterr().out
+    described = database.DatabaseTable(spark, database.configured_url(), "analyst.counts").describe()
+    assert ("page_url", 3, "VARCHAR", False, 2, 2, 1) in rows_of(described)
+
+
+def test_a_report_takes_the_parameters_of_its_plan(spark, footfall, tmp_path):
+    for day, expected in ("2025-01-31", COUNTS), ("2025-02-01", []):
+        footfall(f"report backfill_page_counts --data @/data --set day={day} --output @/{day}")
+        assert rows_of(spark.read.parquet(str(tmp_path / day))) == expected
+
+
 def test_a_report_is_listed_and_written(spark, footfall, tmp_path, capsys):
     footfall("list")
     assert "page_clicks_per_minute" in capsys.readouterr().out
@@ -77,6 +96,8 @@ def test_a_report_is_listed_and_written(spark, footfall, tmp_path, capsys):
         ("count --folder @ --checkpoint @/one --database-table counts", database.URL_VARIABLE),
         ("follow page-alerts --folder @ --checkpoint @/one --output @/view", "needs --catalogue"),
         ("compact --table @/mistyped", "no table"),
+        ("report count_table_range_scan --data @/data --set day=1", "it has start, end"),
+        ("report count_table_range_scan --data @/data --set start=none --set end=soon", "end: Invalid"),
     ],
 )
 def test_mistakes_are_explained(footfall, capsys, monkeypatch, line, complaint):

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from footfall.files import Location
 from footfall.functions.time import MINUTE
-from footfall.plans import replays
+from footfall.plans import ingest, replays
+from footfall.plans.inputs import MESSAGES, read_messages
 from footfall.sources.count_table import CountTable, CurrentCountTable
 from footfall.sources.quarantine import QuarantineTable
 from footfall.sources.table import TableMismatchError
@@ -18,7 +19,7 @@ from footfall.streaming.health import HealthLog
 from footfall.streaming.jobs import AT_ONCE, StreamJob, running, wait_for
 from footfall.streaming.sinks import TableSink, console_sink, merging_sink
 from tests.building import at, event, payload_of, total
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, rows_of, rows_of_sql
 from tests.streams import Inbox
 
 # Four batches of clicks, each with the totals that it emits.
@@ -51,6 +52,17 @@ def table(spark, tmp_path):
     return CountTable(spark, str(tmp_path / "counts"))
 
 
+@pytest.fixture
+def plan_folder(spark, monkeypatch, tmp_path):
+    """Tells where a replay plan has put one of its tables."""
+
+    def folder(label):
+        return str(Location(spark, str(tmp_path / label)).make_folder())
+
+    monkeypatch.setattr(replays, "work_folder", lambda session, label: folder(label))
+    return folder
+
+
 def crash(rows, batch_id):
     raise OSError("the sink is down")
 
@@ -70,14 +82,11 @@ def test_batches_emit_changed_totals_and_release_closed_windows(inbox, job):
 
 
 def test_a_restart_after_every_batch_changes_nothing(spark, inbox, job, table, tmp_path):
-    health = HealthLog(spark, str(tmp_path / "health"))
     for batch in [*BATCHES, []]:
         if batch:
             inbox.send(*batch)
-        query = start_page_counts(inbox.stream(), job, TableSink(table))
-        wait_for(query)
-        health.record(query)
-        health.record(query)
+        health = HealthLog(spark, str(tmp_path / "health"))
+        wait_for(start_page_counts(inbox.stream(), job, TableSink(table), health))
     assert rows_of(table.between()) == ALL_TOTALS
     assert rows_of(health.read().select("batch_id", "input_messages", "closed_until")) == [
         (0, 4, None),
@@ -100,6 +109,21 @@ def test_a_batch_that_is_repeated_after_a_crash_is_stored_once(spark, inbox, job
     assert rows_of(current.read().drop("hour")) == rows_of(table.counts())
 
 
+@pytest.mark.parametrize("stop_at", [1, 2], ids=["before its record", "before its commit"])
+def test_a_batch_that_is_stopped_has_one_health_record_after_the_restart(spark, inbox, job, table, tmp_path, stop_at):
+    def sinks():
+        return [TableSink(table), HealthLog(spark, str(tmp_path / "health"))]
+
+    inbox.send(*BATCHES[0])
+    wait_for(start_page_counts(inbox.stream(), job, *sinks()))
+    inbox.send(*BATCHES[1], b"made-up junk")
+    with pytest.raises(StreamingQueryException, match="the sink is down"):
+        wait_for(start_page_counts(inbox.stream(), job, *sinks()[:stop_at], crash))
+    wait_for(start_page_counts(inbox.stream(), job, *sinks()))
+    stored = spark.read.parquet(str(tmp_path / "health"))
+    assert rows_of(stored.select("batch_id", "input_messages", "clicks")) == [(0, 4, 4), (1, 3, 2)]
+
+
 def test_a_failing_quarantine_ends_the_whole_pipeline(spark, inbox, job, table):
     inbox.send(*BATCHES[0])
     queries = start_pipeline(inbox.stream(), replace(job, interval=AT_ONCE), [TableSink(table)], [crash])
@@ -115,6 +139,16 @@ def test_nothing_is_late_in_the_first_batch_not_even_before_1970(inbox, job, tab
     assert rows_of(table.between()) == [total(minute, "/a", 1) for minute in minutes]
 
 
+def test_clicks_from_before_1970_are_late_by_the_same_rule_as_others(spark, inbox, job, table, tmp_path):
+    health = HealthLog(spark, str(tmp_path / "health"))
+    for times in (["1970-01-01 00:00:30"], [None], ["1969-12-31 23:57:59", "1969-12-31 23:58:00"]):
+        inbox.send(*(event("u", "/a", time) for time in times))
+        wait_for(start_page_counts(inbox.stream(), job, TableSink(table), health))
+    assert rows_of(table.between()) == [total("1969-12-31 23:58", "/a", 1), total("1970-01-01 00:00", "/a", 1)]
+    bound = at("1969-12-31 23:58:30")
+    assert rows_of(health.read().select("batch_id", "closed_until")) == [(0, None), (1, bound), (2, bound)]
+
+
 def test_rejects_keep_their_bytes_and_batches_print_in_full(spark, inbox, job, table, tmp_path, capsys):
     page = "/" + "x" * 100
     no_page, too_early = event("u", "", "10:00:00"), event("u", "/a", "10:07:01")
@@ -175,3 +209,28 @@ def test_a_replay_on_an_object_store_restarts_its_job_to_the_same_effect(spark,
     updates = replays.stream_update_log(spark, awkward_dir, show_batches=True)
     assert_matches_sql(updates, replays.UPDATE_LOG_SQL, awkward_dir)
     assert "Batch 3: 0 rows" in capsys.readouterr().out
+
+
+def test_the_clock_guard_quarantines_exactly_the_messages_from_the_future(spark, awkward_dir, plan_folder):
+    replays.stream_future_time_guard(spark, awkward_dir)
+    stored = QuarantineTable(spark, plan_folder("quarantine")).read().select("message_offset", "payload", "reason")
+    future = f"""WITH {MESSAGES} SELECT message_offset, payload, 'future_timestamp' AS reason
+        FROM messages WHERE event_time > broker_time + INTERVAL 2 MINUTE"""
+    assert stored.count() > 0
+    assert_matches_sql(stored, future, awkward_dir)
+
+
+def test_a_live_topic_is_counted_while_it_is_being_published_to(spark, shop_dir, plan_folder):
+    counts = rows_of(replays.stream_live_topic_counts(spark, shop_dir))
+    recount = rows_of_sql(ingest.MESSAGE_COUNTS_SQL, shop_dir)
+    assert [row[:4] for row in counts if row[0].year == 2025] == [row for row in recount if row[0].year == 2025]
+
+    batches = HealthLog(spark, plan_folder("health")).read().collect()
+    assert len(batches) > 1
+    assert sum(batch.input_messages for batch in batches) == read_messages(spark, shop_dir).count()
+    (lag,) = {row[4] for row in counts}
+    assert 0 < lag == max(batch.seconds_behind for batch in batches) < 60
+
+
+def test_a_live_topic_without_messages_has_no_counts(spark, empty_dir):
+    assert replays.stream_live_topic_counts(spark, empty_dir).count() == 0

@@ -4,19 +4,21 @@ import tempfile
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from footfall.functions.time import DAY
+from footfall.functions.time import DAY, MINUTE
 from footfall.plans import live_views as plans
 from footfall.plans.inputs import read_catalogue, read_count_log, read_messages
 from footfall.streaming.alerts import CriticalPageAlerts
-from footfall.streaming.jobs import AT_ONCE, StreamJob, wait_for
+from footfall.streaming.incremental import History
+from footfall.streaming.jobs import AT_ONCE, StreamJob, running, wait_for
 from footfall.streaming.journeys import AbandonedCarts, PageFlow
 from footfall.streaming.replay import Replay
 from footfall.streaming.retries import UniqueClickCounts
 from footfall.streaming.rollups import HourlyTotals
 from footfall.streaming.windows import ActiveUsers, AddressRateAlerts, LiveSessions, PageTypeCounts, TopPages
-from tests.building import at, event, url
-from tests.comparing import assert_matches_sql, rows_of
+from tests.building import at, event, frame, payload_of, total, url
+from tests.comparing import assert_matches_sql, bytes_in, rows_of
 from tests.streams import Inbox
 
 # The views that are exact in any order of arrival, and those that are if no click is past the lateness bound.
@@ -35,6 +37,28 @@ WINDOWED_VIEWS = {
 TIMED_VIEWS = [PageFlow, AbandonedCarts, CriticalPageAlerts, *WINDOWED_VIEWS]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def fold_early():
+    """Tables are folded after two batches, so that these short runs go through it."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("footfall.sources.table.FOLD_WIDTH", 2)
+        yield
+
+
+@pytest.fixture
+def history_reads(monkeypatch):
+    """The rows and files of each read of a history."""
+    reads, read = [], History.read
+
+    def measured(history, periods):
+        rows = read(history, periods)
+        reads.append((rows.count(), len(rows.inputFiles())))
+        return rows
+
+    monkeypatch.setattr(History, "read", measured)
+    return reads
+
+
 @pytest.fixture
 def job(tmp_path):
     return StreamJob("view under test", str(tmp_path / "checkpoint"))
@@ -187,3 +211,46 @@ def test_a_job_that_starts_over_cannot_count_into_an_old_view_again(spark, new_v
     with pytest.raises(StreamingQueryException, match="holds a table with writer"):
         wait_for(view.start(inbox.stream(), job.companion("fresh")))
     assert view.read().first().click_count == 1
+
+
+@pytest.mark.parametrize("kind", [PageFlow, AbandonedCarts, CriticalPageAlerts])
+def test_what_a_batch_reads_does_not_grow_with_the_age_of_the_job(spark, new_view, history_reads, tmp_path, kind):
+    view, inbox = new_view(kind), Inbox(spark, tmp_path)
+    job = StreamJob("long run", str(tmp_path / "checkpoint"), AT_ONCE)
+    with running(view.start(inbox.stream(), job)) as (query,):
+        for batch in range(10):
+            now = at("10:00") + batch * 30 * MINUTE
+            inbox.send(*(event(f"u{user}", url("/basket"), now) for user in range(12)), arrival=str(now))
+            query.processAllAvailable()
+    for measure in zip(*history_reads, strict=True):
+        assert max(measure[6:]) <= max(measure[:6])
+    assert 0 < len(view.read().inputFiles()) <= 4
+    assert len(list((tmp_path / "checkpoint").glob("arrivals/[0-9]*"))) <= 2
+
+
+def test_equal_offsets_of_two_partitions_are_ordered_by_their_arrival(spark, new_view, tmp_path):
+    places = [(0, 5, "10:00:03", "/third"), (1, 5, "10:00:02", "/second"), (2, 900, "10:00:01", "/first")]
+    places.append((0, 0, "10:00:04", "/fourth"))
+    records = [
+        (batch, partition, offset, at(arrival), payload_of(event("u", page, "10:00:00", "id")))
+        for batch, (partition, offset, arrival, page) in enumerate(places)
+    ]
+    view, job = new_view(UniqueClickCounts), StreamJob("partitions", str(tmp_path), AT_ONCE)
+    replay = Replay(frame(spark, "partitioned_messages", records), F.col("record_id"), len(records))
+    replay.run(lambda messages: [view.start(messages, job)])
+    assert rows_of(view.read()) == [total("10:00", "/first", 1)]
+
+
+def test_hourly_totals_stay_small_and_can_be_lowered_by_a_recount(spark, tmp_path):
+    log = [total(f"{hour}:{minute}", f"/{page}", 1) for hour in (10, 11) for minute in (10, 20) for page in range(200)]
+    log = frame(spark, "page_count_log", log + [total("10:10", "/0", count) for count in range(2, 7)])
+    view, job = HourlyTotals(spark, str(tmp_path / "hours")), StreamJob("rollup", str(tmp_path / "job"), AT_ONCE)
+    replay, sizes = Replay(log, F.col("click_count") - 1, 6), []
+    for batches in (1, None):
+        replay.run(lambda totals: [view.start(totals, job)], batches)
+        sizes.append(bytes_in(tmp_path / "hours"))
+    assert sizes[1] < 1.2 * sizes[0]
+    assert rows_of(view.read().filter("clicks > 2")) == [(at("10:00"), "/0", 7, 2)]
+
+    view.restate(at("10:00"), at("11:00"), frame(spark, "page_count_log", [total("10:10", "/0", 3)]))
+    assert rows_of(view.read().groupBy("hour_start").sum("clicks")) == [(at("10:00"), 3), (at("11:00"), 400)]

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from footfall.operators.messages import EVENT_COLUMNS, MESSAGE_FIELDS, encode_events, parse_messages
 from footfall.operators.quality import schema_drift
 from footfall.operators.validation import (
+    CLOCK_TOLERANCE,
     clicks_of,
     drop_retries,
     is_valid,
@@ -20,7 +21,7 @@ from footfall.operators.validation import (
 )
 from footfall.plans.ingest import recount_message_log
 from footfall.sources.datasets import read_table
-from footfall.sources.quarantine import ScreenedLog
+from footfall.sources.quarantine import QuarantineTable
 from tests.building import at, event, frame, payload_of
 from tests.comparing import assert_same_rows, executed_plan, rows_of
 
@@ -96,12 +97,20 @@ def test_valid_and_quarantined_events_add_up_to_the_input(spark, awkward_dir):
         assert_same_rows(valid_events(events, required).union(rejected), events)
 
 
-def test_a_screened_log_holds_every_message_once(spark, awkward_dir, tmp_path):
+def test_screening_stores_only_rejects_and_accounts_for_every_message_once(spark, awkward_dir, tmp_path):
+    messages, rejects = read_table(spark, awkward_dir, "click_messages"), QuarantineTable(spark, str(tmp_path))
+    screening = rejects.screen(messages, strict_rules())
+    accepted = clicks_of(parse_messages(messages), CLOCK_TOLERANCE).select(*messages.columns)
+    assert_same_rows(accepted.union(rejects.read().select(*messages.columns)), messages)
+    assert screening == (messages.count(), accepted.count(), rejects.read().count())
+    assert min(screening) > 0
+
+
+def test_parsing_fewer_fields_changes_none_of_the_others(spark, awkward_dir):
     messages = read_table(spark, awkward_dir, "click_messages")
-    log = ScreenedLog(spark, str(tmp_path))
-    log.screen(messages, strict_rules())
-    assert_same_rows(log.accepted().union(log.rejected().drop("reason")), messages)
-    assert clicks_of(parse_messages(log.accepted())).count() == log.accepted().count() > 0
+    few = parse_messages(messages, ["page_url"])
+    assert "user_agent" not in few.columns
+    assert_same_rows(few, parse_messages(messages).select(*few.columns))
 
 
 def test_the_first_record_of_an_event_is_its_earliest_with_nulls_last(spark):

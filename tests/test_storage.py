@@ -8,12 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.files import Location
+from footfall.operators.counts import latest_counts
+from footfall.plans import storage
 from footfall.plans.inputs import read_count_log
-from footfall.sources import database
+from footfall.session import session_settings
+from footfall.sources import data_files, database
 from footfall.sources.count_table import CountTable, CurrentCountTable
-from footfall.sources.table import Table, TableMismatchError
-from tests.building import at, event, frame, total
-from tests.comparing import assert_same_rows, executed_plan, rows_of
+from footfall.sources.table import KEEP_REPLACED_SETTING, Table, TableMismatchError
+from tests.building import at, event, frame, total, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, bytes_in, executed_plan, rows_of
 
 NOVEMBER = [total("2024-11-30 23:59", "/a", 1), total("2024-11-30 23:59", "/a", 2)]
 JANUARY = [total("2025-01-30 10:00", "/a", 3), total("2025-01-30 10:00", "/a", 4), total("2025-01-31 23:59", "/b", 5)]
@@ -86,14 +89,28 @@ def test_files_of_a_write_that_was_killed_before_its_commit_never_surface(spark,
     assert rows_of(retried.between()) == NOVEMBER
 
 
-def test_compaction_leaves_the_newest_month_alone_and_deletes_nothing(spark, table):
-    newest, closed = files_in(table, "month=202502"), files_in(table, "month=202501")
-    for _ in range(2):
-        assert table.compact() == [202411, 202501]
-        assert rows_of(table.between()) == COMPACTED
-    assert rows_of(spark.read.parquet(table.path).drop("month")) == COMPACTED
+def test_compaction_shrinks_closed_months_once_and_leaves_the_newest_alone(spark, table):
+    newest, size = files_in(table, "month=202502"), bytes_in(table.path)
+    assert table.compact() == [202411, 202501]
+    assert rows_of(table.between()) == rows_of(spark.read.parquet(table.path).drop("month")) == COMPACTED
     assert files_in(table, "month=202502") == newest
-    assert {path.name for path in closed} < {path.name for path in files_in(table, "_replaced/*/month=202501")}
+    assert bytes_in(table.path) < size
+
+    compacted = files_in(table, "**")
+    assert table.compact() == []
+    assert files_in(table, "**") == compacted
+    assert table.append(frame(spark, "page_count_log", NOVEMBER)).compact() == [202411]
+
+
+@pytest.mark.parametrize("why", ["an earlier run wrote them", "the setting asks for it"])
+def test_replaced_files_are_set_aside_rather_than_deleted_if(spark, table, monkeypatch, why):
+    closed = {path.name for path in files_in(table, "month=202501")}
+    if "earlier" in why:
+        monkeypatch.setattr(data_files, "RUN", "0" * 12)
+    with session_settings(spark, {KEEP_REPLACED_SETTING: str("setting" in why)}):
+        CountTable(spark, table.path).compact()
+    assert rows_of(table.between()) == COMPACTED
+    assert {path.name for path in files_in(table, "_replaced/month=202501")} == closed
 
 
 def test_compaction_can_be_limited_to_some_months(table):
@@ -101,30 +118,67 @@ def test_compaction_can_be_limited_to_some_months(table):
     assert rows_of(table.between()) == NOVEMBER + JANUARY + FEBRUARY[1:]
 
 
-@pytest.mark.parametrize("moves_done", range(6))
-def test_a_stop_at_any_point_of_a_compaction_loses_no_count(spark, table, monkeypatch, moves_done):
-    counts, move_to, allowed = rows_of(table.counts()), Location.move_to, iter(range(moves_done))
+@pytest.mark.parametrize("steps_done", range(12))
+def test_a_stop_at_any_point_of_a_compaction_loses_no_count(spark, table, monkeypatch, steps_done):
+    """As on an object store, a move is a copy and then a delete. The job may stop between them, or amid a record."""
+    counts, allowed, delete = rows_of(table.counts()), iter(range(steps_done)), Location.delete
 
-    def move_or_stop(source, target):
+    def step():
         if next(allowed, None) is None:
             raise OSError("stopped")
-        move_to(source, target)
+
+    def write_in_halves(location, text):
+        Path(str(location)).write_text(text[: len(text) // 2])
+        step()
+        Path(str(location)).write_text(text)
+
+    def copy_and_delete(source, target):
+        step()
+        shutil.copyfile(str(source), str(target))
+        source.delete()
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Location, "move_to", move_or_stop)
+        patch.setattr(Location, "write_text", write_in_halves)
+        patch.setattr(Location, "move_to", copy_and_delete)
+        patch.setattr(Location, "delete", lambda location: step() or delete(location))
         table.compact()
+    monkeypatch.setattr(data_files, "RUN", "0" * 12)
     reopened = CountTable(spark, table.path)
-    assert rows_of(reopened.counts()) == counts
+    assert rows_of(reopened.between()) in (NOVEMBER + JANUARY + FEBRUARY, COMPACTED)
+    assert rows_of(latest_counts(spark.read.parquet(table.path))) == counts
 
     late = total("2024-11-01 00:00", "/late", 1)
     reopened.append(frame(spark, "page_count_log", [late])).compact()
     assert rows_of(spark.read.parquet(table.path).drop("month")) == [late, *COMPACTED]
 
 
-def test_rows_outside_the_named_partitions_replace_nothing(spark, table):
-    with pytest.raises(ValueError, match="202502"):
-        table.replace([202501], frame(spark, "page_count_log", FEBRUARY[:1]))
-    assert rows_of(table.between()) == NOVEMBER + JANUARY + FEBRUARY
+def meanwhile(monkeypatch, other_job):
+    """Run another job in the middle of the next rewrite, after that has read its files."""
+    exchange = data_files.DataFiles.exchange
+
+    def interrupted(files, old, label, write):
+        monkeypatch.setattr(data_files.DataFiles, "exchange", exchange)
+        exchange(files, old, label, lambda *target: (write(*target), other_job()))
+
+    monkeypatch.setattr(data_files.DataFiles, "exchange", interrupted)
+
+
+def test_a_row_that_is_appended_during_a_backfill_stays_and_other_days_files_are_left_alone(spark, table, monkeypatch):
+    earlier, live = files_in(table, "month=202501"), total("2025-01-15 12:00", "/live", 1)
+    table.append(frame(spark, "page_count_log", [live]))
+    other_day = files_in(table, "month=202501").items() - earlier.items()
+    meanwhile(monkeypatch, lambda: CountTable(spark, table.path).append(frame(spark, "page_count_log", [live])))
+    table.backfill(date(2025, 1, 31), frame(spark, "click_events", []))
+    assert rows_of(table.between()) == [*NOVEMBER, live, live, *JANUARY[:2], *FEBRUARY]
+    assert other_day <= files_in(table, "month=202501").items()
+
+
+def test_a_compaction_cannot_bring_back_what_a_backfill_has_just_replaced(spark, table, monkeypatch):
+    no_clicks = frame(spark, "click_events", [])
+    meanwhile(monkeypatch, lambda: CountTable(spark, table.path).backfill(date(2025, 1, 31), no_clicks))
+    with pytest.raises(data_files.ConcurrentChangeError):
+        table.compact()
+    assert rows_of(table.between()) == NOVEMBER + JANUARY[:2] + FEBRUARY
 
 
 def test_a_backfill_replaces_one_day_and_can_be_repeated(spark, table):
@@ -150,7 +204,22 @@ def test_a_merge_keeps_the_larger_count_and_rewrites_only_its_hours(spark, tmp_p
     assert untouched.items() <= files_in(table, "hour=*").items()
 
 
-def test_a_database_gives_back_exactly_what_was_appended(spark, awkward_dir):
+def test_small_merges_rewrite_one_file_each_and_leave_no_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("footfall.sources.table.MERGED_FILE_ROWS", 500)
+    monkeypatch.setattr("footfall.sources.table.SMALL_FILE_BYTES", 0)
+    table = CurrentCountTable(spark, str(tmp_path)).create()
+    hour = [total(f"10:{minute:02}", f"/{page}", 1) for minute in range(60) for page in range(50)]
+    table.merge(frame(spark, "page_count_log", hour))
+    files, size = files_in(table, "hour=*"), bytes_in(tmp_path)
+    for count in range(2, 8):
+        table.merge(frame(spark, "page_count_log", [total("10:59", "/7", count)]))
+    assert rows_of(table.read().groupBy("click_count").count()) == [(1, 2999), (7, 1)]
+    assert len(files.items() & files_in(table, "hour=*").items()) == len(files) - 1 == 5
+    assert bytes_in(tmp_path) < 1.1 * size
+
+
+def test_a_database_gives_back_exactly_what_was_appended(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(database, "ROWS_PER_CONNECTION", 10)
     log = read_count_log(spark, awkward_dir)
     table = database.DatabaseTable(spark, database.in_process_url(spark), "counts", connections=2).create()
     table.append(log)
@@ -159,6 +228,45 @@ def test_a_database_gives_back_exactly_what_was_appended(spark, awkward_dir):
     assert rows_of(table.between(start, end)) == [row for row in rows_of(log) if start <= row[0] < end]
 
 
+@pytest.fixture(scope="module")
+def lookalike_dir(tmp_path_factory):
+    """Pages that only an exact comparison tells apart."""
+    pages = ["/a", "/a ", "/a  ", "/A", " ", "/\u00e9", "/e\u0301", "/\U0001f600" + "long" * 1500]
+    log = [total(f"10:0{minute}", page, minute + count) for minute in range(6) for count, page in enumerate(pages, 1)]
+    log += [total("10:00", "/a ", 1), total("10:06", "/a ", 3), total("10:06", "/a ", 9), *log[:5]]
+    return write_tables(tmp_path_factory.mktemp("lookalike"), page_count_log=log)
+
+
+@pytest.mark.parametrize("data", ["shop_dir", "lookalike_dir", "empty_dir"])
+def test_a_declared_table_is_described_and_charted_by_the_database(spark, request, monkeypatch, data):
+    monkeypatch.setattr(database, "ROWS_PER_CONNECTION", 20)
+    data_dir = request.getfixturevalue(data)
+    described = storage.declare_database_count_table(spark, data_dir)
+    assert_matches_sql(described.drop("database_type"), storage.DECLARED_COLUMNS_SQL, data_dir)
+    chart = storage.dashboard_from_database(spark, data_dir)
+    assert_matches_sql(chart, storage.PAGE_TOTALS_AND_LAST_MINUTE_SQL, data_dir)
+
+
+def test_superseded_totals_never_leave_the_database(spark, lookalike_dir):
+    log, table = read_count_log(spark, lookalike_dir), database.new_table(spark).declare()
+    table.append(log)
+    assert_same_rows(table.counts(), latest_counts(log))
+    assert "Aggregate" not in executed_plan(table.counts())
+    assert ("/a ", 3 + 4, 4) in rows_of(table.page_totals(at("10:01"), at("10:03")))
+
+
+def test_a_column_store_is_given_its_sort_key_and_monthly_partitions():
+    (statement,) = database.LAYOUTS["clickhouse"].statements("counts", str)
+    assert statement.count("NOT NULL") == 4
+    assert statement.endswith("PARTITION BY toYYYYMM(window_start) ORDER BY (window_start, page_url)")
+
+
+def test_table_options_reach_the_database(spark):
+    options = {"createTableOptions": "MADE_UP_CLAUSE"}
+    with pytest.raises(Exception, match="MADE_UP_CLAUSE"):
+        database.DatabaseTable(spark, database.in_process_url(spark), "counts", options).create()
+
+
 def test_database_credentials_come_from_the_environment(spark, monkeypatch):
     table = database.DatabaseTable(spark, database.in_process_url(spark), "counts")
     # A made-up user. The embedded database files a table under the name of whoever created it.

@@ -21,6 +21,12 @@ def test_a_table_published_twice_arrives_twice(spark, awkward_dir, tmp_path):
     assert_same_rows(parse_messages(topic.read(spark)).select(*EVENT_COLUMNS), events.union(events))
 
 
+def test_forwarded_payloads_mean_the_same_even_if_broken_or_spread_over_lines(spark, awkward_dir, tmp_path):
+    messages, topic = read_table(spark, awkward_dir, "click_messages"), FolderTopic(str(tmp_path))
+    topic.forward(messages)
+    assert_same_rows(*(parse_messages(log).select(*EVENT_COLUMNS) for log in (topic.read(spark), messages)))
+
+
 def test_a_stream_is_published_once_across_restarts(spark, awkward_dir, tmp_path):
     topic, job = FolderTopic(str(tmp_path / "topic")), StreamJob("publisher", str(tmp_path / "checkpoint"))
     for _ in range(2):
@@ -30,11 +36,12 @@ def test_a_stream_is_published_once_across_restarts(spark, awkward_dir, tmp_path
 
 
 def test_kafka_is_read_from_the_start_by_all_cores_and_as_messages(spark):
-    messages = frame(spark, "click_messages", [(7, at("10:00:00"), b"{}")])
+    rows = [(0, partition, 7, at("10:00:00"), b"{}") for partition in (0, 1)]
+    messages = frame(spark, "partitioned_messages", rows).drop("record_id")
     session = Mock()
     session.sparkContext.defaultParallelism = 64
     connector = session.readStream.format.return_value
-    connector.options.return_value.load.return_value = messages.toDF("offset", "timestamp", "value")
+    connector.options.return_value.load.return_value = messages.toDF("partition", "offset", "timestamp", "value")
 
     assert_same_rows(TOPIC.stream(session), messages)
     session.readStream.format.assert_called_once_with("kafka")
