@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import sum_if
 from footfall.functions.text import is_known_address, is_present, names_a_bot
-from footfall.functions.time import HOUR, MINUTE, SECOND, micros, period_number, period_start, shifted, utc_day
+from footfall.functions.time import DAY, HOUR, MINUTE, SECOND, micros, period_number, period_start, shifted, utc_day
 from footfall.operators.catalogue import with_page_type
 from footfall.operators.graph import connected_components
 from footfall.operators.sessions import moves_of
-from footfall.operators.skew import HEAVY_ROWS, Lookup, split_heavy_keys, with_time_slice
+from footfall.operators.skew import HEAVY_ROWS, Lookup, split_heavy_keys, with_slice
 from footfall.workspace import materialize
 
 # No person clicks this often within a minute.
@@ -35,18 +35,15 @@ def peak_rates(
         F.struct(F.col("event_time").alias("time"), F.lit(1).alias("change"), F.lit(1).alias("clicks")),
         F.struct(shifted("event_time", span).alias("time"), F.lit(-1).alias("change"), F.lit(0).alias("clicks")),
     )
-    ordinary, busy = (
-        part.select("ip_address", F.inline(steps))
-        for part in split_heavy_keys(clicks.filter(is_known_address()), "ip_address", busy_clicks)
-    )
+    ordinary, busy = split_heavy_keys(clicks.filter(is_known_address()), "ip_address", busy_clicks)
     sums = [F.sum("change").alias("change"), F.sum("clicks").alias("clicks")]
+    changes = ordinary.select("ip_address", F.inline(steps), F.lit(None).cast("long").alias("slice"))
+    if busy is not None:
+        instants = busy.select("ip_address", F.inline(steps)).groupBy("ip_address", "time").agg(*sums)
+        changes = changes.unionByName(with_slice(instants, "ip_address", ["time"], DAY, busy_clicks))
     peak = [F.max("rate").alias("rate"), F.min_by("time", F.struct(-F.col("rate"), "time")).alias("time")]
     slices = (
-        with_time_slice(busy, "ip_address", "time", 5 * MINUTE, busy_clicks)
-        .groupBy("ip_address", "slice", "time")
-        .agg(*sums)
-        .unionByName(ordinary, allowMissingColumns=True)
-        .withColumn("rate", F.sum("change").over(Window.partitionBy("ip_address", "slice").orderBy("time")))
+        changes.withColumn("rate", F.sum("change").over(Window.partitionBy("ip_address", "slice").orderBy("time")))
         .groupBy("ip_address", "slice")
         .agg(*sums, *peak)
     )

@@ -16,6 +16,7 @@ from footfall.operators.catalogue import critical_pages, on_pages
 from footfall.operators.counts import latest_counts
 from footfall.operators.ordered import with_running, with_trailing_sum
 from footfall.operators.skew import broadcast_if_small
+from footfall.workspace import materialize
 
 MINUTES_PER_DAY = DAY // MINUTE
 
@@ -110,8 +111,9 @@ def outages(log: DataFrame) -> DataFrame:
 def _minutes_with_baseline(log: DataFrame, baseline: Baseline) -> DataFrame:
     """The observed minutes that follow enough others, with the number ``observed_before``."""
     minutes = observed_minutes(log).withColumn("one", F.lit(1))
-    return broadcast_if_small(
+    judged = materialize(
         with_trailing_sum(minutes, [], "minute", "one", "observed", baseline.minutes, MINUTES_PER_DAY)
         .select("minute", (F.col("observed") - 1).alias("observed_before"))
         .filter(F.col("observed_before") >= baseline.min_observed)
     )
+    return broadcast_if_small(judged)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.time import MINUTE, SECOND, micros, micros_between
-from footfall.operators.skew import HEAVY_ROWS, split_heavy_keys, with_time_slice
+from footfall.operators.skew import HEAVY_ROWS, split_heavy_keys, with_slice
 
 SESSION_GAP = 30 * MINUTE
 SESSION = ("user_id", "session_start")
@@ -25,15 +25,15 @@ def sessionize(clicks: DataFrame, gap: timedelta = SESSION_GAP, busy_clicks: int
     * ``slice``, the piece of the timeline that it lies in.
 
     A crawler's single session can be a large part of the table. Visitors with ``busy_clicks`` or more are therefore
-    cut into short slices of time, while all others have one slice, null. The result is partitioned by visitor and
-    slice: order-dependent work should reduce each slice first (:func:`within_slice`) and only then look at whole
-    sessions.
+    cut into slices of at most that many, while all others have one slice, null. The result is partitioned by visitor
+    and slice: order-dependent work should reduce each slice first (:func:`within_slice`) and only then look at
+    whole sessions.
     """
     ordinary, busy = split_heavy_keys(clicks.select("user_id", *CLICK_ORDER), "user_id", busy_clicks)
-    sliced = with_time_slice(busy.distinct(), "user_id", "event_time", min(MINUTE, gap), busy_clicks)
-    rows = sliced.unionByName(_borrowed_clicks(sliced, gap), allowMissingColumns=True).unionByName(
-        ordinary, allowMissingColumns=True
-    )
+    rows = ordinary.withColumns({"slice": F.lit(None).cast("long"), "borrowed_start": F.lit(None).cast("timestamp")})
+    if busy is not None:
+        sliced = with_slice(busy.distinct(), "user_id", CLICK_ORDER, gap, busy_clicks)
+        rows = rows.unionByName(sliced, allowMissingColumns=True).unionByName(_borrowed_clicks(sliced, gap))
 
     timeline = Window.partitionBy("user_id", "slice").orderBy(*CLICK_ORDER)
     so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)

@@ -1,13 +1,13 @@
 """Finding the keys that hold a large part of all rows, and joining on them without giving one task all their work."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import ceil_div, floor_div
-from footfall.functions.time import micros, period_number
+from footfall.functions.time import period_number
 from footfall.workspace import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -16,8 +16,6 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 HEAVY_ROWS = 20_000
 HEAVY_KEYS = 100_000
 
-SLICES_PER_PERIOD = 128
-
 _FIELD_OVERHEAD_BYTES = 16
 
 
@@ -33,7 +31,8 @@ def size_in_bytes(table: DataFrame) -> int:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a table that is expected to be small, and mark it for broadcast if it is.
 
-    A larger one is left to a shuffled join, whose hot keys adaptive execution splits.
+    A larger one is left to a shuffled join, whose hot keys adaptive execution splits. The table is computed for each
+    use, so a costly one should be stored first.
     """
     return F.broadcast(table) if size_in_bytes(table) <= BROADCAST_BYTES else table
 
@@ -53,25 +52,25 @@ def heavy_keys(rows: DataFrame, key: Column | str, min_rows: int) -> DataFrame:
     )
 
 
-def split_heavy_keys(rows: DataFrame, key: str, min_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Split rows, without a shuffle, into those of ordinary keys and those of :func:`heavy_keys`.
+def split_heavy_keys(rows: DataFrame, key: str, min_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """Split rows, without a shuffle, into those of ordinary keys and those of :func:`heavy_keys`, if there are any.
 
-    The rows are read once to count and once for each part, so they should come straight from a table.
+    The rows are read now to count, and again for each part, so they should come straight from a table.
     """
-    return _split(rows, key, heavy_keys(rows, key, min_rows))
+    heavy = heavy_keys(rows, key, min_rows).toArrow()
+    return _split(rows, key, rows.sparkSession.createDataFrame(heavy)) if heavy.num_rows else (rows, None)
 
 
-def with_time_slice(rows: DataFrame, key: str, time: str, period: timedelta, slice_rows: int) -> DataFrame:
-    """Cut each key's timeline into stretches of at most one ``period``, and add the ``slice`` that a row lies in.
+def with_slice(rows: DataFrame, key: str, order: Sequence[str], period: timedelta, slice_rows: int) -> DataFrame:
+    """Cut each key's distinct rows, in an ``order`` that starts with a time, into stretches; add each row's ``slice``.
 
-    Slices are numbered in order of time. A period in which a key bursts to more than ``slice_rows`` is divided again.
+    A slice lies within one ``period`` and has at most ``slice_rows``, even if all rows have the same time. Slices are
+    numbered in order. They follow from positions in a distributed sort, so the result is stored to keep them fixed.
     """
-    number = period_number(time, period)
-    burst = F.struct(key, number)
-    parts = F.least(F.coalesce(ceil_div(F.col("key_rows"), slice_rows), F.lit(1)), F.lit(SLICES_PER_PERIOD))
-    part = floor_div(F.pmod(F.unix_micros(time), F.lit(micros(period))) * parts, micros(period))
-    sized = rows.join(F.broadcast(heavy_keys(rows, burst, slice_rows)), F.xxhash64(burst) == F.col("key_hash"), "left")
-    return sized.select(*rows.columns, (number * SLICES_PER_PERIOD + part).alias("slice"))
+    stretch = floor_div(F.col("slice"), slice_rows)
+    placed = rows.orderBy(key, *order).withColumn("slice", F.monotonically_increasing_id())
+    # Neither number ever falls along a key's rows, so their sum rises wherever one of them does.
+    return materialize(placed.withColumn("slice", period_number(order[0], period) + stretch))
 
 
 class Lookup:

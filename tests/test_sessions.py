@@ -63,15 +63,20 @@ def test_peak_rates_cross_slices(spark, awkward_dir):
     assert_matches_sql(peak_rates(read_clicks(spark, awkward_dir), busy_clicks=3), PEAK_RATES_SQL, awkward_dir)
 
 
-@pytest.mark.parametrize("micros_apart", [1_000_000, 1000], ids=["over hours", "within a minute"])
-def test_one_endless_session_is_spread_over_all_tasks(spark, micros_apart):
+@pytest.mark.parametrize(
+    ("micros_apart", "pages"),
+    [(1_000_000, 50), (1000, 50), (0, 60_000)],
+    ids=["over hours", "within a minute", "with a frozen clock"],
+)
+def test_one_endless_session_is_spread_over_all_tasks(spark, micros_apart, pages):
     crawl = spark.range(60_000).select(
         F.lit("crawler").alias("user_id"),
         F.timestamp_micros(F.col("id") * micros_apart).alias("event_time"),
-        (F.col("id") % 50).cast("string").alias("page_url"),
+        (F.col("id") % pages).cast("string").alias("page_url"),
     )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = rows_of(sessionize(crawl, busy_clicks=500).groupBy(F.spark_partition_id(), "session_start").count())
     assert {start for _, start, _ in tasks} == {at("1970-01-01")}
     assert sum(clicks for *_, clicks in tasks) == 60_000
     assert max(clicks for *_, clicks in tasks) < 60_000 / 5
+    assert max(clicks for _, clicks in rows_of(sessionize(crawl, busy_clicks=50).groupBy("slice").count())) <= 50
