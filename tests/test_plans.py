@@ -5,6 +5,7 @@ from itertools import product
 import pytest
 
 from footfall.plans import (
+    accounting,
     audience,
     bots,
     counting,
@@ -41,7 +42,6 @@ SQL_OF_PLAN = {
     replays.stream_update_log: replays.UPDATE_LOG_SQL,
     replays.stream_late_drops: replays.LATE_DROPS_SQL,
     replays.stream_future_time_guard: replays.GUARDED_COUNTS_SQL,
-    replays.stream_live_topic_counts: replays.GUARDED_COUNTS_SQL,
     replays.stream_resume_after_stop: replays.RESUMED_COUNTS_SQL,
     replays.stream_replay_from_earliest: replays.REPLAYED_COUNTS_SQL,
     live_views.stream_page_type_counts: live_views.PAGE_TYPE_COUNTS_SQL,
@@ -57,6 +57,9 @@ SQL_OF_PLAN = {
     storage.count_table_range_scan: storage.RANGE_SCAN_SQL,
     storage.compact_closed_months: storage.COMPACTED_TABLE_SQL,
     storage.backfill_page_counts: storage.BACKFILLED_COUNTS_SQL,
+    accounting.message_offset_gaps: accounting.OFFSET_GAPS_SQL,
+    accounting.stream_partition_ledger: accounting.PARTITION_ACCOUNTS_SQL,
+    accounting.recover_quarantined_messages: accounting.RECOVERED_COUNTS_SQL,
     dashboard.latest_page_counts: dashboard.LATEST_COUNTS_SQL,
     dashboard.dashboard_clicks_per_page: dashboard.CLICKS_PER_PAGE_SQL,
     dashboard.dashboard_last_minute: dashboard.LAST_MINUTE_SQL,
