@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import Ragged, category_table, code_points, slices
 from footfall.llm.columns import with_fields
 from footfall.llm.examples import lot, shortlist_share
-from footfall.llm.tasks import batched, ship_library, sum_cells
+from footfall.llm.tasks import SLABS, as_slabs, batched, ship_library, sum_slabs
 from footfall.operators.ordered import top_per_group
 from footfall.workspace import materialize
 
@@ -123,11 +123,11 @@ def fit_language_model(
         weights, unseen_outputs = _ridge(profiles, code[classes], penalty)
         right = np.eye(len(languages))[classes].T @ (unseen_outputs * code[classes] > 0)
         shares = np.vstack([weights * len(texts) / n_examples, right / np.array(list(sizes.values()))[:, None]])
-        return pa.table({"cell": np.arange(shares.size), "value": shares.ravel()})
+        return pa.table(as_slabs(shares))
 
     shard = F.pmod(F.col("place") + F.crc32("lang"), F.lit(max(1, math.ceil(n_examples / shard_docs))))
-    shares = examples.withColumn("shard", shard).groupBy("shard").applyInArrow(fit_shard, "cell long, value double")
-    fitted = sum_cells(shares, _BUCKETS + len(languages), code.shape[1])
+    shares = examples.withColumn("shard", shard).groupBy("shard").applyInArrow(fit_shard, SLABS)
+    fitted = sum_slabs(shares, _BUCKETS + len(languages), code.shape[1])
     return LanguageModel(languages, fitted[:_BUCKETS].astype(np.float32), fitted[_BUCKETS:])
 
 

@@ -3,7 +3,7 @@
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +18,10 @@ from footfall.files import Location
 from footfall.llm.arrays import slices
 from footfall.workspace import work_folder
 
+# Partial sums travel as runs of cells, each with the number of its first.
+SLABS = "first long, cells binary"
+_SLAB_CELLS = 1024
+
 _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -59,21 +63,42 @@ def batched(
 def sum_arrays(rows: DataFrame, array_of: Callable[[pa.RecordBatch], np.ndarray], *shape: int) -> np.ndarray:
     """Add up one array of a fixed ``shape`` per batch of rows.
 
-    Each partition sums its own batches, and Spark the partitions, cell by cell. Only the total is fetched.
+    Each partition sums its own batches, and :func:`sum_slabs` the partitions.
     """
     ship_library(rows.sparkSession)
 
     def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((array_of(batch) for batch in batches if batch.num_rows), np.zeros(shape)).ravel()
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total[cells]})
+        yield as_slabs(sum((array_of(batch) for batch in batches if batch.num_rows), np.zeros(shape)))
+
+    return sum_slabs(rows.mapInArrow(partition_sum, SLABS), *shape)
+
+
+def as_slabs(array: np.ndarray) -> pa.RecordBatch:
+    """An array's cells as rows of :data:`SLABS`."""
+    cells = array.astype(float).ravel()
+    return _slab_rows({first: cells[first : first + _SLAB_CELLS] for first in range(0, len(cells), _SLAB_CELLS)})
+
+
+def sum_slabs(slabs: DataFrame, *shape: int) -> np.ndarray:
+    """Add up any number of arrays of a fixed ``shape``. Tasks share the slabs among them; only the total is fetched."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _slab_rows(_slab_sums(batches))
+
+    total = np.zeros(shape)
+    for first, cells in _slab_sums([slabs.repartition("first").mapInArrow(add_up, SLABS).toArrow()]).items():
+        total.flat[first : first + len(cells)] = cells
+    return total
+
 
-    return sum_cells(rows.mapInArrow(partition_sum, "cell long, value double"), *shape)
+def _slab_sums(batches: Iterable[pa.RecordBatch | pa.Table]) -> dict[int, np.ndarray]:
+    sums = {}
+    for batch in batches:
+        for first, cells in zip(batch["first"].to_pylist(), batch["cells"], strict=True):
+            sums[first] = sums.get(first, 0) + np.frombuffer(cells.as_py())
+    return sums
 
 
-def sum_cells(parts: DataFrame, *shape: int) -> np.ndarray:
-    """The array of a fixed ``shape`` that holds the sum of ``value`` in each ``cell``, counted row by row."""
-    sums = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(shape)
-    result.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return result
+def _slab_rows(slabs: dict[int, np.ndarray]) -> pa.RecordBatch:
+    used = {first: cells.tobytes() for first, cells in slabs.items() if cells.any()}
+    return pa.record_batch({"first": pa.array(list(used), pa.int64()), "cells": pa.array(used.values(), pa.binary())})

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import Ragged, category_table, code_points, distinct, hash_spans, leading_bytes, runs, slices
 from footfall.llm.columns import with_fields
 from footfall.llm.examples import labelled_texts
-from footfall.llm.tasks import batched, ship_library, sum_arrays, sum_cells
+from footfall.llm.tasks import SLABS, as_slabs, batched, ship_library, sum_arrays, sum_slabs
 from footfall.workspace import materialize
 
 _PREFIX_LENGTHS = range(3, 9)
@@ -155,12 +155,12 @@ def fit_toxicity_model(
 
     def train_shard(shard: pa.Table) -> pa.Table:
         weights = train_nnpu(positives, _hits_of(shard.sort_by("hits")), len(lexicon.keys), prior, penalty)
-        return pa.table({"cell": np.arange(len(weights)), "value": weights * shard.num_rows / n_unlabelled})
+        return pa.table(as_slabs(weights * shard.num_rows / n_unlabelled))
 
     shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(math.ceil(n_unlabelled / shard_docs)))
     dealt = materialize(unlabelled.select(hits["hits"].alias("hits")).withColumn("shard", shard))
-    shares = dealt.groupBy("shard").applyInArrow(train_shard, "cell long, value double")
-    return ToxicityModel(lexicon, sum_cells(shares, len(lexicon.keys) + 1))
+    shares = dealt.groupBy("shard").applyInArrow(train_shard, SLABS)
+    return ToxicityModel(lexicon, sum_slabs(shares, len(lexicon.keys) + 1))
 
 
 def train_nnpu(positives: Ragged, unlabelled: Ragged, n_terms: int, prior: float, penalty: float) -> np.ndarray:
