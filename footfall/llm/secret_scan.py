@@ -100,18 +100,24 @@ def spans_by(secrets: DataFrame, key: str, *fields: str) -> DataFrame:
     return secrets.groupBy(key).agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
+def redact_secrets(docs: DataFrame, secrets: DataFrame, length_column: str = "n_chars") -> DataFrame:
     """Replace the values of ``secrets`` in each ``text`` by the marker of their verdict; overlapping ones by one.
 
-    All rows and columns stay, and a text without secrets, null included, stays as it is. To leave some secrets in
-    place, such as the examples, filter them out first.
+    All rows and columns stay. A changed row gets a new ``length_column`` if there is one, and a row without secrets,
+    null included, stays as it is. To leave some secrets in place, such as the examples, filter them out first.
     """
+
+    def with_text(text: Column) -> Column:
+        row = F.col("row").withField("text", text)
+        if length_column not in docs.columns:
+            return row
+        return row.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
+
     spans = Lookup(spans_by(secrets, "text_key", "value_start", "end", "verdict"), "text_key")
     keyed = docs.select(F.struct("*").alias("row"), _text_key().alias("text_key"))
-    text = F.col("row.text")
-    redacted = F.when(F.col("spans").isNull(), text).otherwise(_without_spans(text, F.col("spans")))
-    joined = spans.join(keyed, "text_key", "left")
-    return joined.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
+    redacted = let(_without_spans(F.col("row.text"), F.col("spans")), with_text)
+    row = F.when(F.col("spans").isNull(), F.col("row")).otherwise(redacted)
+    return spans.join(keyed, "text_key", "left").select(F.inline(F.array(row)))
 
 
 def _text_key() -> Column:
