@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged
-from footfall.llm.columns import with_fields
+from footfall.llm.columns import valid_text, with_fields
 from footfall.llm.merges import MergeTable
 from footfall.llm.tasks import batched
 
@@ -177,7 +177,7 @@ def encode_texts(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     A null text has no ids, like an empty one. All rows stay, repeated or not, and nothing is shuffled.
     """
     schema = pa.schema({"token_ids": pa.binary()})
-    ids = batched(lambda texts: [tokenizer.encode(texts)], schema, F.col("text"), max_bytes=ENCODING_BYTES)
+    ids = batched(lambda texts: [tokenizer.encode(texts)], schema, valid_text(), max_bytes=ENCODING_BYTES)
     return with_fields(docs, ids).withColumn("n_tokens", (F.length("token_ids") / TOKEN_ID.itemsize).cast("long"))
 
 

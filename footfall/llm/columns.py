@@ -31,6 +31,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text() -> Column:
+    """The ``text`` with any bytes that aren't UTF-8, which Spark tolerates and Python doesn't, replaced by U+FFFD."""
+    return F.make_valid_utf8("text")
+
+
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, category_table, code_points, slices
-from footfall.llm.columns import with_fields
+from footfall.llm.columns import valid_text, with_fields
 from footfall.llm.examples import lot, shortlist_share
 from footfall.llm.tasks import SLABS, as_slabs, batched, ship_library, sum_slabs
 from footfall.operators.ordered import top_per_group
@@ -96,7 +96,7 @@ class LanguageModel:
         repeated or not, and nothing is shuffled.
         """
         schema = pa.schema({"lang_pred": pa.string(), "score": pa.float64()})
-        prediction = batched(self.predict, schema, F.col("text"), max_rows=_TEXTS_PER_SLICE)
+        prediction = batched(self.predict, schema, valid_text(), max_rows=_TEXTS_PER_SLICE)
         return with_fields(docs, prediction).withColumn("ambiguous", F.col("score") < sure_from)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.arrays import slices
 from footfall.llm.bpe import ENCODING_BYTES, TOKEN_ID, BpeTokenizer, token_bytes
+from footfall.llm.columns import valid_text
 from footfall.llm.tasks import ship_library
 
 _PIECE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "offset"), pa.int64()))
@@ -126,8 +127,8 @@ def pack_documents(
         while some := list(islice(sequences, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_SEQUENCE)))
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
-    packed = ordered.mapInArrow(pack, from_arrow_schema(_SEQUENCE))
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    packed = texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, from_arrow_schema(_SEQUENCE))
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 

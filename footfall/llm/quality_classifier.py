@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import with_fields
+from footfall.llm.columns import valid_text, with_fields
 from footfall.llm.examples import labelled_texts
 from footfall.llm.tasks import batched, sum_arrays
 from footfall.llm.text_statistics import STATISTICS, text_statistics
@@ -56,7 +56,7 @@ class QualityModel:
         They take the place of any columns of those names. A text without words, null included, scores 0. All rows
         stay, repeated or not, and nothing is shuffled.
         """
-        score = batched(lambda texts: [self.probabilities(texts)], pa.schema({"score": pa.float64()}), F.col("text"))
+        score = batched(lambda texts: [self.probabilities(texts)], pa.schema({"score": pa.float64()}), valid_text())
         return with_fields(docs, score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -122,7 +122,7 @@ def isotonic_curve(scores: np.ndarray, counts: np.ndarray, hits: np.ndarray) ->
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     schema = pa.schema(dict.fromkeys(STATISTICS, pa.float64()))
-    statistics = batched(lambda texts: text_statistics(texts).T, schema, F.col("text"))
+    statistics = batched(lambda texts: text_statistics(texts).T, schema, valid_text())
     fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
     described = with_fields(labelled_texts(docs, labels, max_examples), statistics)
     return materialize(described.select(*STATISTICS, "label", fold).hint("rebalance"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, category_table, code_points, distinct, hash_spans, leading_bytes, runs, slices
-from footfall.llm.columns import with_fields
+from footfall.llm.columns import valid_text, with_fields
 from footfall.llm.examples import labelled_texts
 from footfall.llm.tasks import SLABS, as_slabs, batched, ship_library, sum_arrays, sum_slabs
 from footfall.workspace import materialize
@@ -88,10 +88,10 @@ class Lexicon:
 
 
 class _Design:
-    """Hits as a sparse matrix, with a last column of ones."""
+    """Hits as a sparse matrix, with a last column of ones. Each row stands for some number of ``texts``."""
 
-    def __init__(self, hits: Ragged):
-        self.n_rows, self._rows = hits.n_rows, hits.row_numbers()
+    def __init__(self, hits: Ragged, texts: np.ndarray | None = None):
+        self.n_rows, self._rows, self._texts = hits.n_rows, hits.row_numbers(), texts
         self._terms, self._values = hits.values["term"].astype(np.int64), hits.values["density"].astype(float)
 
     def chances(self, weights: np.ndarray) -> np.ndarray:
@@ -100,10 +100,10 @@ class _Design:
 
     def mean_chance(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean of :meth:`chances`, which is the sigmoid loss of calling all rows harmless, and its gradient."""
-        chances = self.chances(weights)
-        slopes = chances * (1 - chances) / self.n_rows
+        chances, shares = self.chances(weights), self._texts / self._texts.sum()
+        slopes = chances * (1 - chances) * shares
         by_term = np.bincount(self._terms, self._values * slopes[self._rows], len(weights) - 1)
-        return chances.mean(), np.append(by_term, slopes.sum())
+        return (chances * shares).sum(), np.append(by_term, slopes.sum())
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,7 @@ class ToxicityModel:
         They take the place of any columns of those names. A null or empty text has no terms and so the lowest score.
         All rows stay, repeated or not, and nothing is shuffled.
         """
-        score = batched(lambda texts: [self.probabilities(texts)], pa.schema({"score": pa.float64()}), F.col("text"))
+        score = batched(lambda texts: [self.probabilities(texts)], pa.schema({"score": pa.float64()}), valid_text())
         return with_fields(docs, score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -142,33 +142,32 @@ def fit_toxicity_model(
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must lie between 0 and 1")
+    docs = docs.select("doc_id", valid_text().alias("text"))
     sample = labelled_texts(docs, confirmed.select("doc_id", F.lit(1).alias("label")), max_examples)
     toxic = materialize(sample.dropDuplicates(["doc_id"]).select("text").distinct())
-    unlabelled = docs.select("text")
-    n_unlabelled = unlabelled.count()
-    lexicon = _telling_terms(toxic, unlabelled, n_unlabelled, prior, max_terms)
+    n_unlabelled = docs.count()
+    lexicon = _telling_terms(toxic, docs.select("text"), n_unlabelled, prior, max_terms)
     if not len(lexicon.keys):
         return ToxicityModel(lexicon, np.array([-np.inf]))
 
-    hits = batched(lambda texts: [lexicon.hits(texts).to_binary()], pa.schema({"hits": pa.binary()}), F.col("text"))
-    positives = _hits_of(toxic.select(hits["hits"].alias("hits")).toArrow())
+    found = batched(lambda texts: [lexicon.hits(texts).to_binary()], pa.schema({"hits": pa.binary()}), F.col("text"))
+    positives = _design_of(with_fields(toxic, found).groupBy("hits").count().toArrow())
 
     def train_shard(shard: pa.Table) -> pa.Table:
-        weights = train_nnpu(positives, _hits_of(shard.sort_by("hits")), len(lexicon.keys), prior, penalty)
-        return pa.table(as_slabs(weights * shard.num_rows / n_unlabelled))
+        weights = _train(positives, _design_of(shard), len(lexicon.keys), prior, penalty)
+        return pa.table(as_slabs(weights * pc.sum(shard["count"]).as_py() / n_unlabelled))
 
-    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(math.ceil(n_unlabelled / shard_docs)))
-    dealt = materialize(unlabelled.select(hits["hits"].alias("hits")).withColumn("shard", shard))
-    shares = dealt.groupBy("shard").applyInArrow(train_shard, SLABS)
+    # Most texts have no term at all, so they reach their shard as a count, and so do repeated rows.
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(n_unlabelled / shard_docs))).alias("shard")
+    shares = with_fields(docs, found).groupBy(shard, "hits").count().groupBy("shard").applyInArrow(train_shard, SLABS)
     return ToxicityModel(lexicon, sum_slabs(shares, len(lexicon.keys) + 1))
 
 
-def train_nnpu(positives: Ragged, unlabelled: Ragged, n_terms: int, prior: float, penalty: float) -> np.ndarray:
+def _train(toxic: _Design, mixed: _Design, n_terms: int, prior: float, penalty: float) -> np.ndarray:
     """Minimise the non-negative risk under the sigmoid loss with Adam. A term can only speak for toxicity.
 
     The risk is taken per toxic text, so that the penalty means the same for any prior.
     """
-    toxic, mixed = _Design(positives), _Design(unlabelled)
     weights, momentum, energy = np.zeros((3, n_terms + 1))
     weights[-1] = math.log(prior)
     for step in range(1, _STEPS + 1):
@@ -183,8 +182,9 @@ def train_nnpu(positives: Ragged, unlabelled: Ragged, n_terms: int, prior: float
     return weights
 
 
-def _hits_of(table: pa.Table) -> Ragged:
-    return Ragged.of_arrow(table["hits"].combine_chunks(), _HIT)
+def _design_of(counted: pa.Table) -> _Design:
+    ordered = counted.sort_by("hits")
+    return _Design(Ragged.of_arrow(ordered["hits"].combine_chunks(), _HIT), ordered["count"].to_numpy())
 
 
 def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, n_unlabelled: int, prior: float, max_terms: int) -> Lexicon:

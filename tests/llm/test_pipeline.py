@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from footfall.llm.columns import valid_text
 from footfall.llm.plans import read_corpus_table
 from footfall.workspace import materialize
 from tests.llm.corpora import document, edited, insulting, junk, prose, records, write_corpus
@@ -33,11 +34,14 @@ def planted_dir(tmp_path_factory):
 def test_every_stage_takes_effect_and_passes_other_columns_on(spark, planted_dir):
     names = ("score", "predicted", "row", "kept", "spans", "hits", "label")
     docs = read_corpus_table(spark, planted_dir).withColumns({name: F.lit("clash") for name in names})
+    # Two texts are corrupted on purpose, with a byte that isn't UTF-8.
+    corrupted = F.when(F.col("doc_id").isin(5, 7), F.concat("text", F.lit(b"\xff").cast("string")))
+    docs = docs.withColumn("text", F.coalesce(corrupted, "text"))
     columns, after = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, planted_dir))
-        after[name] = records(docs)
+        after[name] = records(docs.withColumn("text", valid_text()) if "text" in docs.columns else docs)
     ids = {name: [row["doc_id"] for row in rows] for name, rows in after.items()}
 
     assert set(ids["quality"]) == {*CLEAN, *TOXIC, *COPIES}
