@@ -8,7 +8,7 @@
 4. A neighbourhood is compared in blocks of bounded size, each with the leader. That settles all that fit one block,
    and links a family of copies of any size in linear time.
 5. In the others, members that share too few shingles with anything outside their own group drop out, which disposes
-   of pages that merely quote the same passage. The rest are compared block against block.
+   of pages that merely quote the same passage, and of related families. The rest are compared block against block.
 
 No step lists the pairs of a bucket, and none leaves a candidate unexamined. Only step 5 can take more than linear
 time: when very many documents are all nearly, but not quite, alike.
@@ -36,6 +36,9 @@ BLOCK_DOCS = 256
 # In a block, a document takes one place for each this many of its shingles.
 _SHINGLES_PER_PLACE = 4096
 
+# Those who drop out may have been all that others shared shingles with, so the bound is worth applying again.
+_NARROWING_PASSES = 3
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_docs: int = BLOCK_DOCS
@@ -56,15 +59,19 @@ def near_duplicate_groups(
     originals = materialize(top_per_group(comparable, ["digest"], ["doc_id"], 1).drop("digest", "place"))
     compared = materialize(_compare_with_leaders(_neighbourhoods(originals), texts, similarity, block_docs))
     links = copies.beside_rows("doc_id").select("doc_id", "root").union(compared.select("doc_id", "root"))
+    components = _components(links)
 
-    crowded = compared.filter(F.col("text").isNotNull())
+    crowded = compared.filter(F.col("text").isNotNull()).drop("root")
     if not crowded.filter(~F.col("with_leader")).isEmpty():
-        links = links.union(_compare_across_blocks(_hopeful(crowded, similarity), similarity, block_docs))
+        rooted = crowded.join(components, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        hopeful = _narrow_down(materialize(rooted), similarity, block_docs)
+        more_links = materialize(_compare_across_blocks(hopeful, similarity, block_docs))
+        if not more_links.isEmpty():
+            components = _components(components.union(more_links))
 
-    components = connected_components(links.toDF("source", "target"))
-    named = GroupTotals(materialize(components), "component", F.min("node").alias("first")).beside_rows("node")
+    named = GroupTotals(components, "root", F.min("doc_id").alias("first")).beside_rows("doc_id")
     return (
-        signed.join(named.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        signed.join(named, "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
     )
@@ -81,6 +88,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*").union(docs.filter(F.col("doc_id").isNull()))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """For each linked ``doc_id``, a ``root`` that it has in common with all that it is connected to."""
+    return materialize(connected_components(links.toDF("source", "target")).toDF("doc_id", "root"))
+
+
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``n_shingles`` of the members of each ``leader``'s buckets, itself included.
 
@@ -129,7 +141,7 @@ def _compare_with_leaders(members: DataFrame, texts: DataFrame, similarity: Simi
         leaders_roots = linked.filter(pc.field("doc_id") == pc.field("leader"))["root"]
         carried = pc.if_else(pc.greater(linked["blocks"], 1), linked["text"], None)
         return (
-            linked.select(["leader", "doc_id", "root"])
+            linked.select(["leader", "doc_id", "n_shingles", "root"])
             .append_column("with_leader", pc.is_in(linked["root"], leaders_roots))
             .append_column("text", carried)
         )
@@ -137,10 +149,19 @@ def _compare_with_leaders(members: DataFrame, texts: DataFrame, similarity: Simi
     return (
         seated.withColumn("block", F.explode(blocks))
         .groupBy("leader", "block")
-        .applyInArrow(compare, "leader long, doc_id long, root long, with_leader boolean, text string")
+        .applyInArrow(compare, "leader long, doc_id long, n_shingles long, root long, with_leader boolean, text string")
     )
 
 
+def _narrow_down(members: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
+    """Leave out members that can have no further link. This only saves work: all who are left are compared."""
+    for _ in range(_NARROWING_PASSES):
+        if members.filter(~F.col("with_leader")).count() <= block_docs:
+            break
+        members = _hopeful(members, similarity)
+    return members
+
+
 def _hopeful(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that share enough shingles with texts of other roots to be like some text of their neighbourhood."""
 
@@ -150,10 +171,9 @@ def _hopeful(crowded: DataFrame, similarity: Similarity) -> DataFrame:
             owners = rows.select(["version", "root"]).take(sets.row_numbers())
             yield owners.append_column("shingle", pa.array(sets.values.view("int64")))
 
-    size = batched(
-        lambda texts: [similarity.sets(texts).lengths()], pa.schema({"n_shingles": pa.int64()}), F.col("text")
-    )
-    members = materialize(with_fields(crowded, size).withColumn("version", F.xxhash64("doc_id", "text")))
+    totals = F.min("n_shingles").alias("smallest"), F.bool_and("with_leader").alias("settled")
+    unsettled = GroupTotals(crowded, "leader", *totals, having=~F.col("settled")).beside_rows("doc_id")
+    members = materialize(unsettled.withColumn("version", F.xxhash64("doc_id", "text")))
     versions = top_per_group(members.select("version", "root", "text"), ["version"], ["root"], 1)
     shingles = versions.mapInArrow(list_shingles, "version long, root long, shingle long")
     roots_differ = (F.min("root") != F.max("root")).alias("roots_differ")
@@ -165,12 +185,9 @@ def _hopeful(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     )
     smallest_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("n_shared"), F.lit(0))
     return materialize(
-        GroupTotals(members, "leader", F.min("n_shingles").alias("smallest"))
-        .beside_rows("doc_id")
-        .join(shared, "version")
+        members.join(shared, "version")
         .filter(100 * F.col("n_shared") >= similarity.percent * smallest_union)
-        .select("leader", "doc_id", "n_shingles", "with_leader", "text")
-        .distinct()
+        .select(*crowded.columns)
     )
 
 
@@ -196,4 +213,6 @@ def _compare_across_blocks(members: DataFrame, similarity: Similarity, block_doc
 
 def _with_roots(block: pa.Table, similarity: Similarity) -> pa.Table:
     block = block.sort_by("doc_id")
-    return block.append_column("root", block["doc_id"].take(similarity.groups(block["text"].combine_chunks())))
+    sets = similarity.sets(block["text"].combine_chunks())
+    roots = block["doc_id"].take(similarity.groups(sets))
+    return block.append_column("n_shingles", pa.array(sets.lengths())).append_column("root", roots)

@@ -58,13 +58,12 @@ class Similarity:
             pa.ListArray.from_arrays(offsets, keys.view(np.int64)),
         ]
 
-    def groups(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the first one that a chain of alike texts leads to, by comparing their full sets."""
-        sets = self.sets(texts)
+    def groups(self, sets: Ragged) -> np.ndarray:
+        """For each set, the first one that a chain of alike sets leads to, by comparing them in full."""
         sizes, common = sets.lengths(), _overlaps(sets)
         alike = (common > 0) & (100 * common >= self.percent * (sizes[:, None] + sizes - common))
-        firsts = np.full(len(texts), -1)
-        for first in range(len(texts)):
+        firsts = np.full(sets.n_rows, -1)
+        for first in range(sets.n_rows):
             reached = [first] if firsts[first] < 0 else []
             while len(reached):
                 firsts[reached] = first
@@ -83,7 +82,7 @@ def _overlaps(sets: Ragged) -> np.ndarray:
     rows, columns = sets.row_numbers()[shared], np.cumsum(np.diff(values[shared], prepend=-1) != 0) - 1
     cuts = np.flatnonzero(np.diff(columns // _SHINGLES_PER_PRODUCT)) + 1
     common = np.zeros((sets.n_rows, sets.n_rows), np.int64)
-    for slab_rows, slab_columns in zip(np.split(rows, cuts), np.split(columns % _SHINGLES_PER_PRODUCT, cuts)):
+    for slab_rows, slab_columns in np.split(np.array([rows, columns % _SHINGLES_PER_PRODUCT]), cuts, axis=1):
         involved, places = np.unique(slab_rows, return_inverse=True)
         slab = np.zeros((len(involved), slab_columns.max(initial=0) + 1), np.float32)
         slab[places, slab_columns] = 1

@@ -69,14 +69,15 @@ def test_families_chains_and_shared_passages_that_span_many_blocks(spark, tangle
 
 def test_one_block_is_compared_exactly(tangled_texts):
     expected = [group for _, _, group, _ in expected_groups(tangled_texts, width=5)]
-    assert Similarity().groups(pa.array(tangled_texts)).tolist() == expected
+    assert Similarity().groups(Similarity().sets(pa.array(tangled_texts))).tolist() == expected
 
 
-def test_neither_a_large_family_nor_a_common_passage_is_compared_block_against_block(spark, monkeypatch):
+def test_neither_large_related_families_nor_a_common_passage_are_compared_block_against_block(spark, monkeypatch):
     rng, left_over = random.Random(11), []
     original, passage = sentence(rng, 150), sentence(rng, 80)
-    family = [original, *(edited(rng, original, rng.choice((1, 2, 8))) for _ in range(600))]
-    texts = family + [f"{passage} {sentence(rng, 30)}" for _ in range(600)]
+    originals = [original, edited(rng, original, 6)]
+    families = [*originals, *(edited(rng, text, rng.choice((1, 2, 8))) for text in originals * 300)]
+    texts = families + [f"{passage} {sentence(rng, 30)}" for _ in range(600)]
     compare = near_duplicates._compare_across_blocks
 
     def counting(members, *settings):
