@@ -238,7 +238,7 @@ def _register(spark: SparkSession) -> None:
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:") or "://" not in path:
         return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", path))
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
 
 
 def _archives_in(path: str) -> list[fs.FileInfo]:
