@@ -64,10 +64,11 @@ def recover_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFram
     return counts.read()
 
 
-RECOVERED_COUNTS_SQL = f"""WITH unwrapped AS MATERIALIZED (
-    SELECT *, CASE WHEN TRY(json_array_length(decode(payload))) = 1
-                   THEN TRY(encode((decode(payload) -> 0)::VARCHAR)) END AS element
-    FROM click_messages
+RECOVERED_COUNTS_SQL = f"""WITH texts AS MATERIALIZED (
+    SELECT *, TRY(decode(payload)) AS text FROM click_messages
+), unwrapped AS MATERIALIZED (
+    SELECT *, CASE WHEN TRY(json_array_length(text)) = 1 THEN TRY(encode((text -> 0)::VARCHAR)) END AS element
+    FROM texts
 ), parsed AS (
     WITH click_messages AS (SELECT message_offset, broker_time, coalesce(element, payload) AS payload FROM unwrapped),
     {MESSAGES} FROM messages
