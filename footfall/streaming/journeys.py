@@ -10,13 +10,13 @@ from footfall.functions.time import MINUTE, micros, period_number, period_start,
 from footfall.operators.catalogue import with_page_type
 from footfall.operators.messages import parse_messages
 from footfall.operators.sessions import CLICK_ORDER, SESSION_GAP, moves_of, sessionize
-from footfall.operators.skew import broadcast_if_small
 from footfall.operators.validation import REQUIRED_FIELDS, is_click
 from footfall.streaming.incremental import ArrivalClock, History, Ledger, Span, came_before, change_in
 from footfall.streaming.jobs import StreamJob
 from footfall.workspace import cached
 
 _VISITOR_BUCKETS = 4096
+_BROADCAST_HASHES = 1_000_000
 
 
 class PageFlow:
@@ -37,7 +37,8 @@ class PageFlow:
         def update(clicks: DataFrame, batch_id: int) -> None:
             with cached(clicks):
                 nearby = history.near(history.add(clicks, batch_id)).filter(came_before(batch_id))
-                self._ledger.book(self._changes(_around(clicks, nearby) if batch_id else nearby, clicks), batch_id)
+                with cached(_both_timelines(_around(clicks, nearby) if batch_id else nearby, clicks)) as timelines:
+                    self._ledger.book(self._signed_moves(timelines), batch_id)
 
         bucket = F.pmod(F.hash("user_id"), F.lit(_VISITOR_BUCKETS)).alias("bucket")
         return job.write_updates(job.clicks(messages).select("user_id", *CLICK_ORDER, bucket), update)
@@ -45,18 +46,22 @@ class PageFlow:
     def read(self) -> DataFrame:
         return self._ledger.read().withColumnRenamed("amount", "moves")
 
-    def _changes(self, known: DataFrame, new: DataFrame) -> DataFrame:
-        """Each visitor's timeline with the new clicks counts up and that without them down, as if of two visitors."""
-
-        def timelines(clicks: DataFrame, *signs: str) -> DataFrame:
-            signed = clicks.withColumn("sign", F.explode(F.array(*map(F.lit, signs))))
-            return signed.select(F.concat("sign", "user_id").alias("user_id"), *CLICK_ORDER)
-
-        moves = moves_of(sessionize(timelines(known, "-", "+").union(timelines(new, "+")), self._gap))
+    def _signed_moves(self, timelines: DataFrame) -> DataFrame:
+        moves = moves_of(sessionize(timelines, self._gap))
         amount = F.when(F.col("user_id").startswith("+"), 1).otherwise(-1)
         return moves.withColumns({"window_start": period_start("event_time", self._window), "amount": amount})
 
 
+def _both_timelines(known: DataFrame, new: DataFrame) -> DataFrame:
+    """Each visitor as two, told apart by a sign before the id: "+" has the new clicks too, and "-" hasn't."""
+
+    def signed(clicks: DataFrame, *signs: str) -> DataFrame:
+        copies = clicks.withColumn("sign", F.explode(F.array(*map(F.lit, signs))))
+        return copies.select(F.concat("sign", "user_id").alias("user_id"), *CLICK_ORDER)
+
+    return signed(known, "-", "+").union(signed(new, "+"))
+
+
 def _around(new: DataFrame, known: DataFrame) -> DataFrame:
     """The known clicks that a new one can lie next to.
 
@@ -64,13 +69,14 @@ def _around(new: DataFrame, known: DataFrame) -> DataFrame:
     the first and the last can be a neighbour.
     """
     minute, click = period_number("event_time", MINUTE), F.struct(*CLICK_ORDER)
-    buckets = [bucket for (bucket,) in new.select("bucket").distinct().collect()]
+    buckets, n_new = new.agg(F.concat_ws(", ", F.lit(-1), F.collect_set("bucket")), F.count("*")).first()
     # Hashes keep the lists small. A match by chance only adds moves that cancel out.
     visitor, spell = F.xxhash64("user_id"), F.xxhash64("user_id", minute)
-    visitors = broadcast_if_small(new.select(visitor.alias("visitor")).distinct())
-    spells = broadcast_if_small(new.select(spell.alias("spell")).distinct())
+    visitors, spells = new.select(visitor.alias("visitor")).distinct(), new.select(spell.alias("spell")).distinct()
+    if n_new <= _BROADCAST_HASHES:
+        visitors, spells = F.broadcast(visitors), F.broadcast(spells)
     return (
-        known.filter(f"bucket IN ({', '.join(map(str, buckets or [-1]))})")
+        known.filter(f"bucket IN ({buckets})")
         .join(visitors, visitor == F.col("visitor"), "semi")
         .join(spells, spell == F.col("spell"), "left")
         .groupBy("user_id", minute, F.when(F.col("spell").isNotNull(), click))

@@ -45,6 +45,13 @@ def test_from_events_to_dashboard_and_upkeep(spark, footfall, tmp_path, capsys):
     assert rows_of(table.between()) == COUNTS
 
 
+def test_batches_that_only_close_windows_get_no_health_record(spark, footfall, tmp_path):
+    footfall("publish --events @/data/click_events.parquet --folder @/topic")
+    footfall("count --folder @/topic --table @/counts --final --lateness 1s --health @/log --checkpoint @/one --once")
+    assert rows_of(CountTable(spark, str(tmp_path / "counts")).between()) == COUNTS[:1]
+    assert rows_of(HealthLog(spark, str(tmp_path / "log")).read().select("batch_id", "clicks")) == [(0, 2)]
+
+
 def test_a_day_is_recounted_from_the_archive(spark, footfall, tmp_path):
     table = CountTable(spark, str(tmp_path / "counts")).create()
     footfall("publish --events @/data/click_events.parquet --folder @/topic --checkpoint @/one --once")
