@@ -18,7 +18,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Ragged
+from footfall.llm.arrays import Ragged, slices
 from footfall.llm.columns import valid_text, with_fields
 from footfall.llm.merges import MergeTable
 from footfall.llm.tasks import batched
@@ -26,7 +26,10 @@ from footfall.llm.tasks import batched
 TOKEN_ID = np.dtype("<u4")
 
 # The more text is encoded together, the more of its words are repeats.
-ENCODING_BYTES = 8 * 1024 * 1024
+ENCODING_BYTES = 4 * 1024 * 1024
+
+# Merge rounds are fastest while their arrays fit the processor's cache.
+_WORDS_PER_MERGE = 16_384
 
 # The steps before the merges under which a text may be encoded stretch by stretch.
 _KNOWN_STEPS = (
@@ -165,6 +168,10 @@ class BpeTokenizer:
         return parts
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        parts = (self._merge(words[part]) for part in slices(words, max_rows=_WORDS_PER_MERGE))
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+    def _merge(self, words: pa.Array) -> pa.Array:
         data = Ragged.of_arrow(words)
         symbols, ends = self._inner_ids[data.values], data.offsets[1:] - 1
         symbols[ends] = self._final_ids[data.values[ends]]
