@@ -59,16 +59,11 @@ def near_duplicate_groups(
     originals = materialize(top_per_group(comparable, ["digest"], ["doc_id"], 1).drop("digest", "place"))
     compared = materialize(_compare_with_leaders(_neighbourhoods(originals), texts, similarity, block_docs))
     links = copies.beside_rows("doc_id").select("doc_id", "root").union(compared.select("doc_id", "root"))
-    components = _components(links)
-
-    crowded = compared.filter(F.col("text").isNotNull()).drop("root")
-    if not crowded.filter(~F.col("with_leader")).isEmpty():
-        rooted = crowded.join(components, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        hopeful = _narrow_down(materialize(rooted), similarity, block_docs)
-        more_links = materialize(_compare_across_blocks(hopeful, similarity, block_docs))
-        if not more_links.isEmpty():
-            components = _components(components.union(more_links))
+    if apart := _most_apart(compared.filter(F.col("text").isNotNull())):
+        hopeful = _narrow_down(_crowded(compared), apart, similarity, block_docs)
+        links = links.union(_compare_across_blocks(hopeful, similarity, block_docs))
 
+    components = materialize(connected_components(links.toDF("source", "target")).toDF("doc_id", "root"))
     named = GroupTotals(components, "root", F.min("doc_id").alias("first")).beside_rows("doc_id")
     return (
         signed.join(named, "doc_id", "left")
@@ -88,11 +83,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*").union(docs.filter(F.col("doc_id").isNull()))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """For each linked ``doc_id``, a ``root`` that it has in common with all that it is connected to."""
-    return materialize(connected_components(links.toDF("source", "target")).toDF("doc_id", "root"))
-
-
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``n_shingles`` of the members of each ``leader``'s buckets, itself included.
 
@@ -131,17 +121,19 @@ def _compare_with_leaders(members: DataFrame, texts: DataFrame, similarity: Simi
 
     The ``text`` is carried on only for neighbourhoods of several blocks.
     """
-    sized = GroupTotals(members, "leader", _blocks_for(F.lit(True), block_docs).alias("blocks")).beside_rows("doc_id")
+    totals = _blocks_for(F.lit(True), block_docs).alias("blocks"), F.min("n_shingles").alias("smallest")
+    sized = GroupTotals(members, "leader", *totals).beside_rows("doc_id")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     blocks = F.when(F.col("doc_id") == F.col("leader"), everywhere).otherwise(F.array(_own_block("blocks")))
-    seated = texts.join(sized.select("leader", "doc_id", "blocks"), "doc_id").distinct()
+    seated = texts.join(sized.select("leader", "doc_id", "blocks", "smallest"), "doc_id").distinct()
+    numbers = ["leader", "blocks", "smallest", "doc_id", "n_shingles", "root"]
 
     def compare(block: pa.Table) -> pa.Table:
         linked = _with_roots(block, similarity)
         leaders_roots = linked.filter(pc.field("doc_id") == pc.field("leader"))["root"]
         carried = pc.if_else(pc.greater(linked["blocks"], 1), linked["text"], None)
         return (
-            linked.select(["leader", "doc_id", "n_shingles", "root"])
+            linked.select(numbers)
             .append_column("with_leader", pc.is_in(linked["root"], leaders_roots))
             .append_column("text", carried)
         )
@@ -149,20 +141,34 @@ def _compare_with_leaders(members: DataFrame, texts: DataFrame, similarity: Simi
     return (
         seated.withColumn("block", F.explode(blocks))
         .groupBy("leader", "block")
-        .applyInArrow(compare, "leader long, doc_id long, n_shingles long, root long, with_leader boolean, text string")
+        .applyInArrow(compare, "".join(f"{name} long, " for name in numbers) + "with_leader boolean, text string")
     )
 
 
-def _narrow_down(members: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
+def _most_apart(members: DataFrame) -> int:
+    """The greatest number of members of one neighbourhood that aren't with its leader."""
+    return members.filter(~F.col("with_leader")).groupBy("leader").count().agg(F.max("count")).first()[0] or 0
+
+
+def _crowded(compared: DataFrame) -> DataFrame:
+    """The members of neighbourhoods of several blocks. Their ``root`` is the greatest leader that they are with."""
+    root = F.when(F.col("with_leader"), F.col("leader")).otherwise(F.col("root")).alias("root")
+    roots = compared.groupBy("doc_id").agg(F.max(F.struct("with_leader", "blocks", root))["root"].alias("root"))
+    members = compared.filter(F.col("text").isNotNull()).drop("root")
+    return members.join(roots, "doc_id").withColumn("version", F.xxhash64("doc_id", "text"))
+
+
+def _narrow_down(members: DataFrame, apart: int, similarity: Similarity, block_docs: int) -> DataFrame:
     """Leave out members that can have no further link. This only saves work: all who are left are compared."""
+    members = materialize(members)
     for _ in range(_NARROWING_PASSES):
-        if members.filter(~F.col("with_leader")).count() <= block_docs:
-            break
-        members = _hopeful(members, similarity)
+        if apart > block_docs:
+            members = _hopeful(members, similarity)
+            apart = _most_apart(members)
     return members
 
 
-def _hopeful(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+def _hopeful(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that share enough shingles with texts of other roots to be like some text of their neighbourhood."""
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,10 +177,7 @@ def _hopeful(crowded: DataFrame, similarity: Similarity) -> DataFrame:
             owners = rows.select(["version", "root"]).take(sets.row_numbers())
             yield owners.append_column("shingle", pa.array(sets.values.view("int64")))
 
-    totals = F.min("n_shingles").alias("smallest"), F.bool_and("with_leader").alias("settled")
-    unsettled = GroupTotals(crowded, "leader", *totals, having=~F.col("settled")).beside_rows("doc_id")
-    members = materialize(unsettled.withColumn("version", F.xxhash64("doc_id", "text")))
-    versions = top_per_group(members.select("version", "root", "text"), ["version"], ["root"], 1)
+    versions = members.select("version", "root", "text").distinct()
     shingles = versions.mapInArrow(list_shingles, "version long, root long, shingle long")
     roots_differ = (F.min("root") != F.max("root")).alias("roots_differ")
     shared = (
@@ -187,7 +190,7 @@ def _hopeful(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(
         members.join(shared, "version")
         .filter(100 * F.col("n_shared") >= similarity.percent * smallest_union)
-        .select(*crowded.columns)
+        .select(*members.columns)
     )
 
 
