@@ -103,7 +103,9 @@ class DataFiles:
             staged.delete()
             raise
         change = _Exchange(name, sorted(old), _files_in(staged, [".", *_partition_folders(staged)]))
-        (self._changes / f"{name}.json").write_text(json.dumps([change.old, change.new]))
+        # A single file appears whole when it is renamed, on any store.
+        (staged / "_record").write_text(json.dumps([change.old, change.new]))
+        (staged / "_record").move_to(self._changes / f"{name}.json")
         self._carry_out(change)
 
     def finish(self) -> None:
@@ -114,12 +116,8 @@ class DataFiles:
     def _unfinished(self) -> list[_Exchange]:
         changes = []
         for record in (name for name in self._changes.names() if name.endswith(".json")):
-            try:
-                sides = json.loads((self._changes / record).read_text())
-            except json.JSONDecodeError:
-                # A record that was cut off has committed nothing.
-                continue
-            changes.append(_Exchange(record.removesuffix(".json"), *([DataFile(*f) for f in side] for side in sides)))
+            old, new = ([DataFile(*file) for file in side] for side in json.loads((self._changes / record).read_text()))
+            changes.append(_Exchange(record.removesuffix(".json"), old, new))
         return changes
 
     def _carry_out(self, change: _Exchange) -> None:

@@ -118,7 +118,7 @@ def test_compaction_can_be_limited_to_some_months(table):
     assert rows_of(table.between()) == NOVEMBER + JANUARY + FEBRUARY[1:]
 
 
-@pytest.mark.parametrize("steps_done", range(12))
+@pytest.mark.parametrize("steps_done", range(13))
 def test_a_stop_at_any_point_of_a_compaction_loses_no_count(spark, table, monkeypatch, steps_done):
     """As on an object store, a move is a copy and then a delete. The job may stop between them, or amid a record."""
     counts, allowed, delete = rows_of(table.counts()), iter(range(steps_done)), Location.delete
