@@ -19,7 +19,7 @@ from footfall.llm.packing import pack_documents, pieces_of
 from footfall.llm.page_archive import archive_pages, read_archived_pages
 from footfall.llm.quality_classifier import QualityModel, fit_quality_model
 from footfall.llm.quality_rules import BASE_POLICY, apply_policy, rule_ledger
-from footfall.llm.secret_scan import DETECTORS, find_secrets, spans_by
+from footfall.llm.secret_scan import DETECTORS, find_secrets, spans_per_row
 from footfall.llm.shingle_sets import Similarity
 from footfall.llm.toxicity import ToxicityModel, fit_toxicity_model
 from footfall.workspace import materialize, work_folder
@@ -91,11 +91,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the credentials in every document. A source is an owner, and a document a repository."""
     docs = read_corpus_table(spark, data_dir)
-    found = docs.select("doc_id").join(
-        spans_by(find_secrets(docs), "doc_id", "start", "rank", "kind", "end"), "doc_id", "left"
-    )
+    found = spans_per_row(docs, find_secrets(docs), "start", "rank", "kind", "end")
     certain = [detector.kind for detector in DETECTORS if not detector.tentative]
-    spans = F.coalesce("spans", F.array())
+    spans = F.col("spans")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))

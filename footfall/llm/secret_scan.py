@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import let, or_empty, running
+from footfall.llm.columns import let, or_empty, running, valid_text
 from footfall.llm.groups import GroupTotals
 from footfall.operators.skew import Lookup
 from footfall.workspace import materialize
@@ -66,12 +66,12 @@ def find_secrets(
     this value anywhere in ``docs``, and the ``verdict``: ``example``, ``live`` or ``placeholder``.
 
     Null and empty texts have no secrets. A null owner or repository isn't counted. Repeated rows repeat their secrets
-    but change no count of owners or repositories.
+    but change no count of owners or repositories. Bytes that aren't UTF-8 count as U+FFFD.
     """
     found = F.flatten(F.array(*(_matches(or_empty("text"), *ranked) for ranked in enumerate(detectors))))
     origin = F.col(owner).alias("owner"), F.col(repository).alias("repository")
     candidates = materialize(
-        docs.select("doc_id", "text", _text_key().alias("text_key"), *origin)
+        docs.select("doc_id", valid_text().alias("text"), _text_key().alias("text_key"), *origin)
         .select("doc_id", "text_key", "owner", "repository", F.inline(found))
         .withColumns(
             {
@@ -95,9 +95,13 @@ def find_secrets(
     )
 
 
-def spans_by(secrets: DataFrame, key: str, *fields: str) -> DataFrame:
-    """One row for each text with secrets, whose ``spans`` are sorted structs of the given fields."""
-    return secrets.groupBy(key).agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("spans"))
+def spans_per_row(docs: DataFrame, secrets: DataFrame, *fields: str) -> DataFrame:
+    """Each row's ``doc_id`` and ``spans``: sorted structs of the given fields of its ``secrets``, or an empty list.
+
+    A row has only the secrets of its own text, also if its id is null or repeated.
+    """
+    keyed = materialize(docs.select("doc_id", _text_key().alias("text_key")))
+    return _with_spans(keyed, secrets, *fields).select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, secrets: DataFrame, length_column: str = "n_chars") -> DataFrame:
@@ -113,11 +117,15 @@ def redact_secrets(docs: DataFrame, secrets: DataFrame, length_column: str = "n_
             return row
         return row.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
 
-    spans = Lookup(spans_by(secrets, "text_key", "value_start", "end", "verdict"), "text_key")
     keyed = docs.select(F.struct("*").alias("row"), _text_key().alias("text_key"))
-    redacted = let(_without_spans(F.col("row.text"), F.col("spans")), with_text)
+    redacted = let(_without_spans(F.make_valid_utf8("row.text"), F.col("spans")), with_text)
     row = F.when(F.col("spans").isNull(), F.col("row")).otherwise(redacted)
-    return spans.join(keyed, "text_key", "left").select(F.inline(F.array(row)))
+    return _with_spans(keyed, secrets, "value_start", "end", "verdict").select(F.inline(F.array(row)))
+
+
+def _with_spans(keyed: DataFrame, secrets: DataFrame, *fields: str) -> DataFrame:
+    spans = secrets.groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("spans"))
+    return Lookup(spans, "text_key").join(keyed, "text_key", "left")
 
 
 def _text_key() -> Column:

@@ -84,3 +84,23 @@ def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
     assert result.columns == docs.columns
     assert sorted(column(result, "text")) == ["<SECRET>"] * 3 + ["a <SECRET>", "clean"]
     assert redacted(docs_of(spark, [])).count() == 0
+
+
+def test_the_plan_gives_rows_with_null_or_repeated_ids_their_own_spans(spark, tmp_path):
+    rows = [(1, HEX), (1, HEX), (1, f"a {HEX}"), (1, "clean"), (None, ACCESS), (None, None)]
+    report = plans.secret_spans(spark, write_corpus(tmp_path, documents=[document(*row) for row in rows]))
+    assert rows_of(report.select("doc_id", "spans")) == [
+        (None, ""),
+        (None, "access:0:20"),
+        (1, ""),
+        (1, "hex:0:28"),
+        (1, "hex:0:28"),
+        (1, "hex:2:30"),
+    ]
+
+
+def test_redaction_keeps_all_of_a_text_with_broken_bytes(spark):
+    # Corrupted on purpose: the first byte announces a character of four bytes.
+    docs = docs_of(spark, [f" is {HEX} to the end"])
+    docs = docs.withColumn("text", F.concat(F.lit(b"\xf0").cast("string"), "text"))
+    assert column(redacted(docs), "text") == ["\N{REPLACEMENT CHARACTER} is <SECRET> to the end"]
