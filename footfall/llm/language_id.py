@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, category_table, code_points, slices
@@ -103,14 +103,15 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame, max_examples: int = 1_000, shard_docs: int = 1_000, penalty: float = 0.1
 ) -> LanguageModel:
-    """Learn from the ``text`` of at most ``max_examples`` documents of each ``lang``, drawn by a hash of the row.
+    """Learn from the ``text`` of at most ``max_examples`` documents of each ``lang``, drawn by a hash of the text.
 
-    Rows without a language or a letter are ignored. The examples are dealt into shards with the same mix of languages,
-    each shard fits all bits by ridge regression, and the shards are averaged.
+    Rows without a language or a letter are ignored, and copies of a text count once, so that neither can crowd out the
+    rest of their language. The examples are dealt into shards with the same mix of languages, each shard fits all bits
+    by ridge regression, and the shards are averaged.
     """
     ship_library(docs.sparkSession)
     examples = _examples(docs.filter(F.col("lang").isNotNull()), max_examples)
-    sizes = _language_sizes(examples)
+    sizes = _language_sizes(examples, F.count("*"))
     languages, code = tuple(sizes), codewords(len(sizes))
     n_examples = sum(sizes.values())
 
@@ -132,15 +133,16 @@ def fit_language_model(
 
 
 def _examples(docs: DataFrame, max_examples: int) -> DataFrame:
-    shares = {language: shortlist_share(max_examples, size) for language, size in _language_sizes(docs).items()}
+    drawn = docs.filter(F.col("text").rlike(r"\p{L}")).select("lang", "text", lot("text").alias("lot"))
+    sizes = _language_sizes(drawn, F.approx_count_distinct("lot", rsd=0.02))
+    shares = {language: shortlist_share(max_examples, size) for language, size in sizes.items()}
     share_of = F.create_map(*(F.lit(part) for entry in shares.items() for part in entry)).cast("map<string, double>")
-    drawn = docs.select("lang", "text", lot("doc_id", "text").alias("lot"))
-    shortlist = drawn.filter((F.col("lot") < share_of[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
+    shortlist = drawn.filter(F.col("lot") < share_of[F.col("lang")]).distinct()
     return materialize(top_per_group(shortlist, ["lang"], ["lot"], max_examples))
 
 
-def _language_sizes(docs: DataFrame) -> dict[str, int]:
-    sizes = dict(docs.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
+def _language_sizes(docs: DataFrame, size: Column) -> dict[str, int]:
+    sizes = dict(docs.groupBy("lang").agg(size).orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
     return sizes

@@ -188,3 +188,13 @@ def test_models_that_had_nothing_or_one_class_to_learn_from(spark):
 def test_the_training_sample_is_bounded(spark):
     labels = labels_of(spark, [(number, 1) for number in range(500)])
     assert labelled_texts(docs_of(spark, ["text"] * 500), labels, max_examples=40).count() == 40
+
+
+def test_a_much_copied_page_does_not_crowd_out_its_language(spark):
+    rng = random.Random(31)
+    labelled = [(prose(rng, 60, lang), lang) for lang in ("aa", "bb", "cc") for _ in range(20)]
+    labelled += [("Wwxx", "aa"), ("404", "bb"), (None, "cc")] * 5000
+    docs = frame_of(spark, [document(number, *row) for number, row in enumerate(labelled)])
+    wanted = ["aa", "bb", "cc"] * 10
+    unseen = docs_of(spark, [prose(rng, 60, lang) for lang in wanted])
+    assert column(fit_language_model(docs, max_examples=20).identify(unseen), "lang_pred") == wanted
