@@ -1,8 +1,8 @@
 """Web archives as a Spark data source, ``format("warc")``, for reading and for writing.
 
-The reader groups files into partitions by size. Filters on the record type and the other header columns are pushed
-into it: it parses a record's header first, and doesn't decode the block of a record that they reject. Files are
-reached through PyArrow, so a path may be local or name HDFS, S3 or another store that PyArrow knows.
+The reader groups small files into partitions and splits large ones. Filters on the record type and the other header
+columns are pushed into it: it parses a record's header first, and doesn't decode the block of a record that they
+reject. Files are reached through PyArrow, so a path may be local or name HDFS, S3 or another store that PyArrow knows.
 """
 
 import io
@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -51,6 +52,7 @@ RECORD = pa.schema(
 )
 
 FILE_BYTES = 128 * 1024 * 1024
+SPLIT_BYTES = 2 * FILE_BYTES
 
 _BATCH_BYTES = 4 * 1024 * 1024
 _ROWS_AT_ONCE = 256
@@ -75,7 +77,12 @@ _COMPARISONS: dict[type, Callable] = {
 
 
 def read_warc(
-    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True, skip_damaged: bool = False
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    payloads: bool = True,
+    skip_damaged: bool = False,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """One :data:`RECORD` for each record in a file, or in the ``.warc`` and ``.warc.gz`` files below a folder.
 
@@ -84,14 +91,17 @@ def read_warc(
     and the payload and HTTP columns are null. A folder without archives gives no rows. A damaged file fails the job,
     unless ``skip_damaged`` asks for its records up to the damage.
 
+    Several tasks share a file of more than ``split_bytes``, unless that is 0 or damage is to be skipped. If a cut falls
+    into a payload that is itself an archive, the job fails and says so, rather than report the inner records.
+
     The header conditions in ``where`` are pushed down, for which the session's pushdown setting is switched on. Later
     filters are kept out of the reader: Spark would apply them to every other use of the same DataFrame as well.
     """
     _register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
     reader = spark.read.format("warc").option("minPartitions", spark.sparkContext.defaultParallelism)
-    records = reader.options(payloads=payloads, skipDamaged=skip_damaged).load(path).filter(where)
-    return records.select(F.inline(F.array(F.struct("*"))))
+    records = reader.options(payloads=payloads, skipDamaged=skip_damaged, splitBytes=split_bytes).load(path)
+    return records.filter(where).select(F.inline(F.array(F.struct("*"))))
 
 
 def write_warc(records: DataFrame, path: str, compressed: bool = True, file_bytes: int = FILE_BYTES) -> None:
@@ -121,6 +131,7 @@ class WarcDataSource(source.DataSource):
             payloads=self._flag("payloads", True),
             skip_damaged=self._flag("skipDamaged", False),
             min_partitions=int(self.options.get("minPartitions", 1)),
+            split_bytes=int(self.options.get("splitBytes", SPLIT_BYTES)),
         )
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
@@ -133,6 +144,17 @@ class WarcDataSource(source.DataSource):
         return str(self.options.get(name, default)).lower() == "true"
 
 
+class Stretch(NamedTuple):
+    """Some or all bytes of one file."""
+
+    path: str
+    start: int
+    end: int
+
+    def cost(self) -> int:
+        return self.end - self.start + _OPEN_COST_BYTES
+
+
 @dataclass
 class WarcReader(source.DataSourceReader):
     path: str
@@ -140,6 +162,7 @@ class WarcReader(source.DataSourceReader):
     payloads: bool = True
     skip_damaged: bool = False
     min_partitions: int = 1
+    split_bytes: int = SPLIT_BYTES
     filters: tuple[source.Filter, ...] = ()
 
     def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
@@ -147,12 +170,11 @@ class WarcReader(source.DataSourceReader):
         return [condition for condition in filters if not _decided_by_header(condition)]
 
     def partitions(self) -> list[source.InputPartition]:
-        """Whole files, since nothing marks where a record starts; small ones are grouped up to an even share."""
-        files = _archives_in(self.path)
-        total = sum(file.size + _OPEN_COST_BYTES for file in files)
-        share = min(FILE_BYTES, total // self.min_partitions + 1)
-        groups = _in_groups(files, lambda file: file.size + _OPEN_COST_BYTES, share)
-        return [source.InputPartition([file.path for file in group]) for group in groups] or [source.InputPartition([])]
+        """Stretches are planned from the sizes of the files alone, and small ones grouped up to an even share."""
+        stretches = [stretch for file in _archives_in(self.path) for stretch in self._stretches_of(file)]
+        share = min(FILE_BYTES, sum(map(Stretch.cost, stretches)) // self.min_partitions + 1)
+        groups = _in_groups(stretches, Stretch.cost, share)
+        return [source.InputPartition(list(group)) for group in groups] or [source.InputPartition([])]
 
     def read(self, partition: source.InputPartition) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(map(RECORD.field, self.columns))
@@ -160,14 +182,21 @@ class WarcReader(source.DataSourceReader):
         for batch in _in_groups(rows, lambda row: _HEADER_COST_BYTES + len(row["payload"] or b""), _BATCH_BYTES):
             yield pa.RecordBatch.from_pylist(list(batch), schema)
 
-    def _rows_of(self, path: str) -> Iterator[dict]:
+    def _stretches_of(self, file: fs.FileInfo) -> list[Stretch]:
+        # A stretch that stops at damage couldn't prove the start of the next.
+        step = self.split_bytes if self.split_bytes > 0 and not self.skip_damaged else file.size + 1
+        return [Stretch(file.path, start, min(start + step, file.size)) for start in range(0, file.size, step)]
+
+    def _rows_of(self, stretch: Stretch) -> Iterator[dict]:
+        path, start, end = stretch
+
         def wanted(headers: dict[str, str]) -> bool:
             columns = _header_columns(headers)
             return all(_truth(condition, columns) for condition in self.filters)
 
         with io.BufferedReader(_resolve(self.path)[0].open_input_file(path), _BUFFER_BYTES) as file:
             try:
-                yield from (_row_of(record, path) for record in read_records(file, wanted, self.payloads))
+                yield from (_row_of(record, path) for record in read_records(file, wanted, self.payloads, start, end))
             except WarcError as error:
                 if not self.skip_damaged:
                     raise WarcError(f"{path}: {error}") from error

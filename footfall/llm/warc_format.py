@@ -1,8 +1,11 @@
 """The records of a web archive file (ISO 28500), plain or compressed record by record."""
 
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
+from itertools import islice
 from typing import BinaryIO, NamedTuple
 
 _LINE_END = b"\r\n"
@@ -11,6 +14,9 @@ _LONGEST_HEADER = 2**24
 _CHUNK_BYTES = 2**16
 _HEADER_GUESS_BYTES = 1024
 
+# A place in the middle of a file is taken for the start of a record if this many can be read from there.
+_TRIAL_RECORDS = 4
+
 # A gzip header with the standard's optional "sl" field, which tells how long the member is, packed and unpacked.
 _GZIP_MAGIC = b"\x1f\x8b"
 _SKIP_HEADER = struct.Struct("<4s6x6sII")
@@ -57,17 +63,53 @@ def encode_record(fields: Mapping[str, object], block: bytes, compression_level:
     return header + packed + _GZIP_TRAILER.pack(zlib.crc32(record), size)
 
 
-def read_records(file: BinaryIO, wanted: Callable[[dict[str, str]], bool], with_blocks: bool) -> Iterator[Record]:
-    """The records of a seekable file whose headers are ``wanted``.
+def read_records(
+    file: BinaryIO, wanted: Callable[[dict[str, str]], bool], with_blocks: bool, start: int = 0, end: int | None = None
+) -> Iterator[Record]:
+    """The records of a seekable file, or of its bytes from ``start`` to ``end``, whose headers are ``wanted``.
 
     A block that isn't needed is jumped over. Only in a gzip member that doesn't tell its length must it be inflated.
+
+    Nothing marks where a record starts, so both ends of a stretch move on to the next place that reads like one. The
+    stretch must then arrive exactly at its end, which proves the start of the next. So the stretches of a file give
+    each record once, or one of them fails: when a cut falls into a payload that is itself an archive.
     """
-    stream = _Members(file) if file.read(2) == _GZIP_MAGIC else _Plain(file)
-    file.seek(0)
+    layout = _Members if file.read(2) == _GZIP_MAGIC else _Plain
+    size = file.seek(0, 2)
+    end = size if end is None else min(end, size)
+    first = _find_record(file, layout, start, end) if start else 0
+    if first < end:
+        yield from _records(file, layout, first, _find_record(file, layout, end, size), wanted, with_blocks)
+
+
+def _find_record(file: BinaryIO, layout: type["_Plain"], start: int, end: int) -> int:
+    """The first place from ``start`` at which records can be read, or ``end`` if there is none before that."""
+    size = file.seek(0, 2)
+    for base in range(start, end, _CHUNK_BYTES):
+        file.seek(base)
+        chunk = file.read(min(_CHUNK_BYTES, end - base) + len(layout.OPENING) - 1)
+        for place in (base + match.start() for match in re.finditer(re.escape(layout.OPENING), chunk)):
+            file.seek(max(place - len(layout.BEFORE), 0))
+            if file.read(len(layout.BEFORE)) != layout.BEFORE:
+                continue
+            with suppress(WarcError):
+                trial = list(islice(_records(file, layout, place, size, lambda _: True, False), _TRIAL_RECORDS))
+                if trial and trial[0].offset == place:
+                    return place
+    return end
+
+
+def _records(
+    file: BinaryIO, layout: type["_Plain"], start: int, end: int, wanted: Callable, with_blocks: bool
+) -> Iterator[Record]:
+    stream = layout(file)
+    file.seek(start)
     while True:
         offset, head = stream.next_header()
-        if not head:
+        if offset == end:
             return
+        if offset > end:
+            raise WarcError(f"a payload holds another archive at byte {end}, so this file must be read unsplit")
         version, headers = parse_header_block(head)
         length = headers.get("content-length", "")
         if not (version.startswith("WARC/") and length.isdecimal()):
@@ -81,6 +123,8 @@ def read_records(file: BinaryIO, wanted: Callable[[dict[str, str]], bool], with_
 class _Plain:
     """An archive's bytes, of which only as many are fetched ahead as a header needs."""
 
+    BEFORE, OPENING = _BLANK_LINE, b"WARC/"
+
     def __init__(self, file: BinaryIO):
         self._file = file
         self._size = file.seek(0, 2)
@@ -137,6 +181,8 @@ class _Plain:
 class _Members(_Plain):
     """The bytes inside a series of gzip members. A record's offset is that of its member."""
 
+    BEFORE, OPENING = b"", _GZIP_MAGIC + b"\x08"
+
     def __init__(self, file: BinaryIO):
         super().__init__(file)
         self._inflater = None

@@ -116,6 +116,46 @@ def test_a_filter_on_one_use_of_the_records_does_not_leak_into_another(spark, fo
     assert everything.count() == 9
 
 
+def blocks_in_stretches(content, step):
+    stretches = ((io.BytesIO(content), start) for start in range(0, len(content), step))
+    return [
+        record.block for file, start in stretches for record in read_records(file, bool, True, start, start + step)
+    ]
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_a_file_gives_each_record_once_wherever_it_is_cut(name):
+    content = LAYOUTS[name]
+    assert all(blocks_in_stretches(content, step) == blocks_of(content) for step in range(1, len(content) + 1))
+
+
+@pytest.mark.parametrize("level", [None, 0, 3])
+def test_payloads_that_only_look_like_the_start_of_a_record_mislead_no_cut(level):
+    rng = random.Random(32)
+    decoys = [b"\r\n\r\nWARC/1.1\r\n" * 50, b"\x1f\x8b\x08" * 50, FOREIGN[0] + b"x", gzip.compress(FOREIGN[0]), b""]
+    blocks = [rng.choice([*decoys, rng.randbytes(rng.randrange(150_000))]) for _ in range(60)]
+    content = b"".join(encode_record({"Note": "WARC/1.1"}, block, level) for block in blocks)
+    assert all(blocks_in_stretches(content, step) == blocks for step in (97, 4096, 65_536, 200_000))
+
+
+def test_a_cut_into_a_nested_archive_is_refused():
+    content = encode_record({"WARC-Type": "resource"}, LAYOUTS["plain.warc"] * 10, None)
+    assert len(blocks_of(content)) == 1
+    with pytest.raises(WarcError, match="unsplit"):
+        blocks_in_stretches(content, 500)
+
+
+@pytest.mark.parametrize("compressed", [True, False])
+def test_several_tasks_share_a_large_file(spark, tmp_path, compressed):
+    payloads = [random.Random(seed).randbytes(10_000) for seed in range(100)]
+    rows = spark.createDataFrame(pa.table({"payload": payloads})).coalesce(1)
+    write_warc(rows, str(tmp_path), compressed)
+    assert rows_of(read_warc(spark, str(tmp_path), split_bytes=100_000).select("payload")) == rows_of(rows)
+    for split_bytes, tasks in (100_000, 4), (0, 1):
+        reader = WarcReader(str(tmp_path), RECORD.names, min_partitions=4, split_bytes=split_bytes)
+        assert len(reader.partitions()) == tasks
+
+
 def test_an_unwanted_payload_is_never_inflated():
     unwanted = bytearray(encode_record({"WARC-Type": "unwanted"}, random.Random(19).randbytes(50_000), 1))
     # Deliberate damage, which only inflating the payload would reveal.
