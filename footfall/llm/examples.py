@@ -1,8 +1,13 @@
 """Choosing the documents that a classifier learns from."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators import skew
+from footfall.workspace import materialize
+
 _LOTS = 2**53
 
 
@@ -21,6 +26,32 @@ def shortlist_share(wanted: int, available: int) -> float:
     return (wanted + 6 * wanted**0.5 + 20) / available
 
 
+def labels_by_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The first ``doc_id`` and the mean ``label`` of each different text that has one. Only hashes are shuffled."""
+    return (
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+        .join(labels.select("doc_id", "label").dropna(), "doc_id")
+        .groupBy("text_hash")
+        .agg(F.min("doc_id").alias("doc_id"), F.avg(F.col("label").cast("double")).alias("label"))
+        .drop("text_hash")
+    )
+
+
+def weighted_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Every row's ``doc_id``, ``text`` and ``weight``, and the sum of the weights.
+
+    A row weighs 1, but all copies of a text together no more than one in ``HEAVY_KEYS`` rows, rounded up. Fewer than
+    ``HEAVY_KEYS`` texts can have more copies than that, so their hashes are broadcast and no text is shuffled.
+    """
+    n_rows = docs.count()
+    most = math.ceil(n_rows / skew.HEAVY_KEYS)
+    copied = materialize(skew.heavy_keys(docs, "text", most + 1))
+    excess = copied.agg(F.sum(F.col("key_rows") - most)).first()[0] or 0
+    counted = docs.join(F.broadcast(copied), F.xxhash64("text") == F.col("key_hash"), "left")
+    weight = F.coalesce(most / F.col("key_rows"), F.lit(1.0))
+    return counted.select("doc_id", "text", weight.alias("weight")), n_rows - excess
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The ``doc_id``, ``text`` and ``label`` of at most ``max_examples`` labelled documents, drawn by a hash of the id.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.bpe import BpeTokenizer, decode_ids, encode_texts
-from footfall.llm.examples import in_fold
+from footfall.llm.examples import in_fold, labels_by_text
 from footfall.llm.language_id import fit_language_model
 from footfall.llm.near_duplicates import near_duplicate_groups
 from footfall.llm.packing import pack_documents, pieces_of
@@ -45,9 +45,10 @@ def trained_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 def trained_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Documents labelled harmless only serve to estimate the toxic share. To the learner they are unlabelled."""
-    labels = _training_part(spark, data_dir, "labels")
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    return fit_toxicity_model(_training_part(spark, data_dir, "documents"), labels.filter(F.col("toxic") == 1), prior)
+    docs = _training_part(spark, data_dir, "documents")
+    labels = _training_part(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    prior = labels_by_text(docs, labels).agg(F.avg("label")).first()[0] or 0.0
+    return fit_toxicity_model(docs, labels.filter(F.col("label") == 1), prior)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, category_table, code_points, distinct, hash_spans, leading_bytes, runs, slices
 from footfall.llm.columns import valid_text, with_fields
-from footfall.llm.examples import labelled_texts
+from footfall.llm.examples import labelled_texts, labels_by_text, weighted_texts
 from footfall.llm.tasks import SLABS, as_slabs, batched, ship_library, sum_arrays, sum_slabs
 from footfall.workspace import materialize
 
@@ -135,18 +135,22 @@ def fit_toxicity_model(
     shard_docs: int = 20_000,
     penalty: float = 3e-5,
 ) -> ToxicityModel:
-    """Learn from all ``docs``, of which the share ``prior`` is toxic, and the ``doc_id`` of those ``confirmed`` to be.
+    """Learn from all ``docs`` and the ``doc_id`` of those that are ``confirmed`` to be toxic.
 
-    At most ``max_examples`` confirmed documents are used. Ids that are null, repeated or unknown are ignored. Without
-    a confirmed document, or a term that sets them apart, every text scores 0.
+    ``prior`` is the toxic share of the *different* texts. Copies share their weight on both sides of the risk, or one
+    much-copied insult would pass for a mass of unknown ones that the learner has to find among the harmless texts.
+
+    At most ``max_examples`` confirmed texts are used. Ids that are null, repeated or unknown are ignored. Without a
+    confirmed document, or a term that sets them apart, every text scores 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must lie between 0 and 1")
     docs = docs.select("doc_id", valid_text().alias("text"))
-    sample = labelled_texts(docs, confirmed.select("doc_id", F.lit(1).alias("label")), max_examples)
-    toxic = materialize(sample.dropDuplicates(["doc_id"]).select("text").distinct())
-    n_unlabelled = docs.count()
-    lexicon = _telling_terms(toxic, docs.select("text"), n_unlabelled, prior, max_terms)
+    different = materialize(labels_by_text(docs, confirmed.select("doc_id", F.lit(1).alias("label"))))
+    sample = labelled_texts(docs, different, max_examples)
+    toxic = materialize(sample.groupBy("doc_id").agg(F.max("text").alias("text")).select("text"))
+    unlabelled, n_unlabelled = weighted_texts(docs)
+    lexicon = _telling_terms(toxic, unlabelled.drop("doc_id"), n_unlabelled, prior, max_terms)
     if not len(lexicon.keys):
         return ToxicityModel(lexicon, np.array([-np.inf]))
 
@@ -159,7 +163,8 @@ def fit_toxicity_model(
 
     # Most texts have no term at all, so they reach their shard as a count, and so do repeated rows.
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(n_unlabelled / shard_docs))).alias("shard")
-    shares = with_fields(docs, found).groupBy(shard, "hits").count().groupBy("shard").applyInArrow(train_shard, SLABS)
+    counted = with_fields(unlabelled, found).groupBy(shard, "hits").agg(F.sum("weight").alias("count"))
+    shares = counted.groupBy("shard").applyInArrow(train_shard, SLABS)
     return ToxicityModel(lexicon, sum_slabs(shares, len(lexicon.keys) + 1))
 
 
@@ -205,8 +210,11 @@ def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, n_unlabelled: int, p
         return candidates
 
     def count_candidates(batch: pa.RecordBatch) -> np.ndarray:
-        terms = [candidates.hits(batch["text"][part]).values["term"] for part in slices(batch["text"])]
-        return np.bincount(np.concatenate(terms), minlength=len(keys))
+        counts = np.zeros(len(keys))
+        for rows in (batch[part] for part in slices(batch["text"])):
+            hits = candidates.hits(rows["text"])
+            counts += np.bincount(hits.values["term"], rows["weight"].to_numpy()[hits.row_numbers()], len(keys))
+        return counts
 
     by_chance = sum_arrays(unlabelled, count_candidates, len(keys)) * toxic.count() / n_unlabelled
     surprise = in_toxic * np.log(in_toxic / by_chance) - (in_toxic - by_chance)

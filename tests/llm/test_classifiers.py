@@ -198,3 +198,14 @@ def test_a_much_copied_page_does_not_crowd_out_its_language(spark):
     wanted = ["aa", "bb", "cc"] * 10
     unseen = docs_of(spark, [prose(rng, 60, lang) for lang in wanted])
     assert column(fit_language_model(docs, max_examples=20).identify(unseen), "lang_pred") == wanted
+
+
+@pytest.mark.parametrize("copied_is_toxic", [0, 1])
+def test_a_text_with_a_third_of_all_rows_changes_no_verdict_on_toxicity(spark, tmp_path, copied_is_toxic):
+    rng = random.Random(33)
+    labelled = [(prose(rng, 200), 0) for _ in range(900)] + [(insulting(rng, prose(rng, 200)), 1) for _ in range(150)]
+    labelled += [labelled[-copied_is_toxic]] * 525
+    documents = [document(number, text) for number, (text, _) in enumerate(labelled)]
+    labels = [(number, 1, toxic) for number, (_, toxic) in enumerate(labelled)]
+    scores = plans.toxicity_scores(spark, corpora.write_corpus(tmp_path, documents=documents, labels=labels))
+    assert column(scores, "predicted") == [toxic for _, toxic in labelled]
