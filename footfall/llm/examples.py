@@ -1,12 +1,9 @@
 """Choosing the documents that a classifier learns from."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators import skew
-from footfall.workspace import materialize
 
 _LOTS = 2**53
 
@@ -38,18 +35,16 @@ def labels_by_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def weighted_texts(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Every row's ``doc_id``, ``text`` and ``weight``, and the sum of the weights.
+    """Every row's ``text`` and ``weight``, and the number of different texts. All copies of a text together weigh 1.
 
-    A row weighs 1, but all copies of a text together no more than one in ``HEAVY_KEYS`` rows, rounded up. Fewer than
-    ``HEAVY_KEYS`` texts can have more copies than that, so their hashes are broadcast and no text is shuffled.
+    Copies are counted by their hashes. The texts stay where they are, unless too many different ones have copies for
+    those counts to be broadcast; the weights are the same either way.
     """
-    n_rows = docs.count()
-    most = math.ceil(n_rows / skew.HEAVY_KEYS)
-    copied = materialize(skew.heavy_keys(docs, "text", most + 1))
-    excess = copied.agg(F.sum(F.col("key_rows") - most)).first()[0] or 0
-    counted = docs.join(F.broadcast(copied), F.xxhash64("text") == F.col("key_hash"), "left")
-    weight = F.coalesce(most / F.col("key_rows"), F.lit(1.0))
-    return counted.select("doc_id", "text", weight.alias("weight")), n_rows - excess
+    hashed = docs.select("text", F.xxhash64("text").alias("text_hash"))
+    copied = skew.Lookup(hashed.groupBy("text_hash").count().filter(F.col("count") > 1), "text_hash")
+    excess = copied.table.agg(F.sum(F.col("count") - 1)).first()[0] or 0
+    weight = F.coalesce(1 / F.col("count"), F.lit(1.0))
+    return copied.join(hashed, "text_hash", "left").select("text", weight.alias("weight")), docs.count() - excess
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

@@ -150,7 +150,7 @@ def fit_toxicity_model(
     sample = labelled_texts(docs, different, max_examples)
     toxic = materialize(sample.groupBy("doc_id").agg(F.max("text").alias("text")).select("text"))
     unlabelled, n_unlabelled = weighted_texts(docs)
-    lexicon = _telling_terms(toxic, unlabelled.drop("doc_id"), n_unlabelled, prior, max_terms)
+    lexicon = _telling_terms(toxic, unlabelled, n_unlabelled, prior, max_terms)
     if not len(lexicon.keys):
         return ToxicityModel(lexicon, np.array([-np.inf]))
 
@@ -161,9 +161,10 @@ def fit_toxicity_model(
         weights = _train(positives, _design_of(shard), len(lexicon.keys), prior, penalty)
         return pa.table(as_slabs(weights * pc.sum(shard["count"]).as_py() / n_unlabelled))
 
-    # Most texts have no term at all, so they reach their shard as a count, and so do repeated rows.
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(n_unlabelled / shard_docs))).alias("shard")
-    counted = with_fields(unlabelled, found).groupBy(shard, "hits").agg(F.sum("weight").alias("count"))
+    # Copies become one row of hash and hits. Most texts have no term at all, so they reach their shard as a count.
+    per_text = with_fields(docs, found).select(F.xxhash64("text").alias("text_hash"), "hits").distinct()
+    shard = F.pmod("text_hash", F.lit(math.ceil(n_unlabelled / shard_docs))).alias("shard")
+    counted = per_text.groupBy(shard, "hits").count()
     shares = counted.groupBy("shard").applyInArrow(train_shard, SLABS)
     return ToxicityModel(lexicon, sum_slabs(shares, len(lexicon.keys) + 1))
 
@@ -216,7 +217,8 @@ def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, n_unlabelled: int, p
             counts += np.bincount(hits.values["term"], rows["weight"].to_numpy()[hits.row_numbers()], len(keys))
         return counts
 
-    by_chance = sum_arrays(unlabelled, count_candidates, len(keys)) * toxic.count() / n_unlabelled
+    # The weights add up to whole texts. Rounding keeps the order of their summation from deciding ties.
+    by_chance = np.rint(sum_arrays(unlabelled, count_candidates, len(keys))) * toxic.count() / n_unlabelled
     surprise = in_toxic * np.log(in_toxic / by_chance) - (in_toxic - by_chance)
     toxic_share = prior * in_toxic / by_chance
     telling = np.flatnonzero((surprise >= _MIN_SURPRISE) & (toxic_share >= prior + (1 - prior) * _MIN_EVIDENCE))

@@ -15,6 +15,7 @@ from footfall.llm.language_id import LanguageModel, codewords, fit_language_mode
 from footfall.llm.quality_classifier import FourierFeatures, fit_quality_model, isotonic_curve
 from footfall.llm.text_statistics import STATISTICS, text_statistics
 from footfall.llm.toxicity import fit_toxicity_model
+from footfall.operators import skew
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, column, docs_of, document, frame_of, insulting, junk, prose, records, stored
 
@@ -209,3 +210,21 @@ def test_a_text_with_a_third_of_all_rows_changes_no_verdict_on_toxicity(spark, t
     labels = [(number, 1, toxic) for number, (_, toxic) in enumerate(labelled)]
     scores = plans.toxicity_scores(spark, corpora.write_corpus(tmp_path, documents=documents, labels=labels))
     assert column(scores, "predicted") == [toxic for _, toxic in labelled]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
+def test_many_groups_of_toxic_copies_leave_the_model_as_it_is(spark, monkeypatch, broadcast_bytes):
+    # The texts and their insults are made up for the test.
+    rng = random.Random(34)
+    toxic, clean = [insulting(rng, prose(rng, 60)) for _ in range(60)], [prose(rng, 60) for _ in range(540)]
+    texts, confirmed = [*toxic, *clean, None], labels_of(spark, [(number, 1) for number in range(40)])
+    expected = fit_toxicity_model(docs_of(spark, texts), confirmed, prior=0.1, shard_docs=400)
+    monkeypatch.setattr(skew, "HEAVY_KEYS", 10)
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 15)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    copied = docs_of(spark, texts + [*toxic, None] * 18).union(docs_of(spark, toxic))
+    model = fit_toxicity_model(copied, confirmed, prior=0.1, shard_docs=400)
+    assert model.lexicon.keys.tolist() == expected.lexicon.keys.tolist()
+    assert model.weights == pytest.approx(expected.weights)
+    caught, flagged = (np.mean(model.probabilities(pa.array(some)) >= 0.7) for some in (toxic, clean))
+    assert caught > 0.9 and flagged == 0
