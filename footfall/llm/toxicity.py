@@ -39,7 +39,6 @@ _SMOOTHING_WORDS = 30
 # text this part of the way from the prior to certain toxicity.
 _MIN_SURPRISE = 4.0
 _MIN_EVIDENCE = 0.25
-_CANDIDATES_PER_TERM = 25
 
 _STEPS = 300
 _LEARNING_RATE = 0.1
@@ -142,6 +141,9 @@ def fit_toxicity_model(
 
     At most ``max_examples`` confirmed texts are used. Ids that are null, repeated or unknown are ignored. Without a
     confirmed document, or a term that sets them apart, every text scores 0.
+
+    Every term that two or more of those examples share is counted in all ``docs``. Of the terms that then prove
+    telling, the lexicon keeps the ``max_terms`` most surprising.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must lie between 0 and 1")
@@ -194,19 +196,18 @@ def _design_of(counted: pa.Table) -> _Design:
 
 
 def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, n_unlabelled: int, prior: float, max_terms: int) -> Lexicon:
-    """The terms that most clearly occur in more toxic than unlabelled texts, among the most frequent in toxic ones."""
+    """The terms that most clearly occur in more toxic than unlabelled texts. All are ranked before any is cut."""
     ship_library(toxic.sparkSession)
-    frequent = (
+    # A term of one example proves nothing: in a large corpus, any name or typo of that text would seem surprising.
+    shared = (
         toxic.mapInArrow(_count_terms, "key long, texts long")
         .groupBy("key")
         .agg(F.sum("texts").alias("texts"))
         .filter(F.col("texts") > 1)
-        .orderBy(F.desc("texts"), "key")
-        .limit(_CANDIDATES_PER_TERM * max_terms)
         .toArrow()
     )
-    keys, order = np.unique(frequent["key"].to_numpy().view(np.uint64), return_index=True)
-    candidates, in_toxic = Lexicon(keys), frequent["texts"].to_numpy()[order]
+    keys, order = np.unique(shared["key"].to_numpy().view(np.uint64), return_index=True)
+    candidates, in_toxic = Lexicon(keys), shared["texts"].to_numpy()[order]
     if not len(keys):
         return candidates
 
@@ -214,7 +215,7 @@ def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, n_unlabelled: int, p
         counts = np.zeros(len(keys))
         for rows in (batch[part] for part in slices(batch["text"])):
             hits = candidates.hits(rows["text"])
-            counts += np.bincount(hits.values["term"], rows["weight"].to_numpy()[hits.row_numbers()], len(keys))
+            np.add.at(counts, hits.values["term"], rows["weight"].to_numpy()[hits.row_numbers()])
         return counts
 
     # The weights add up to whole texts. Rounding keeps the order of their summation from deciding ties.

@@ -228,3 +228,15 @@ def test_many_groups_of_toxic_copies_leave_the_model_as_it_is(spark, monkeypatch
     assert model.weights == pytest.approx(expected.weights)
     caught, flagged = (np.mean(model.probabilities(pa.array(some)) >= 0.7) for some in (toxic, clean))
     assert caught > 0.9 and flagged == 0
+
+
+@pytest.mark.parametrize(("max_terms", "expected"), [(4_000, [1, 1, 0]), (1, [1, 0, 0])])
+def test_rare_insults_are_ranked_however_many_terms_are_more_frequent(spark, max_terms, expected):
+    # The insults are made up for the test, and so is the passage of over 100,000 terms that all texts share.
+    rng = random.Random(35)
+    passage = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxy", k=9)) for _ in range(20_000))
+    insults = ["zug zib"] * 3 + ["zug"] + [""] * 46
+    docs = docs_of(spark, [f"{passage} {number} {insult}" for number, insult in enumerate(insults)])
+    confirmed = labels_of(spark, [(number, 1) for number in range(5)])
+    model = fit_toxicity_model(docs, confirmed, prior=0.1, max_terms=max_terms)
+    assert model.lexicon.hits(pa.array(["zug", "zib", passage])).lengths().tolist() == expected
