@@ -14,11 +14,12 @@ from footfall.plans.inputs import MESSAGES, read_messages
 from footfall.sources.count_table import CountTable, CurrentCountTable
 from footfall.sources.quarantine import QuarantineTable
 from footfall.sources.table import TableMismatchError
+from footfall.sources.topics import FolderTopic
 from footfall.streaming.counting import EventArchive, start_final_page_counts, start_page_counts, start_pipeline
 from footfall.streaming.health import HealthLog
 from footfall.streaming.jobs import AT_ONCE, StreamJob, running, wait_for
 from footfall.streaming.sinks import TableSink, console_sink, merging_sink
-from tests.building import at, event, payload_of, total
+from tests.building import at, event, payload_of, total, write_tables
 from tests.comparing import assert_matches_sql, rows_of, rows_of_sql
 from tests.streams import Inbox
 
@@ -232,5 +233,20 @@ def test_a_live_topic_is_counted_while_it_is_being_published_to(spark, shop_dir,
     assert 0 < lag == max(batch.seconds_behind for batch in batches) < 60
 
 
+def test_a_live_job_that_keeps_pace_counts_the_clicks_of_wrong_clocks(spark, tmp_path, monkeypatch):
+    forward = FolderTopic.forward
+
+    def forward_and_wait(topic, messages):
+        forward(topic, messages)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+
+    monkeypatch.setattr(FolderTopic, "forward", forward_and_wait)
+    clicks = [event("u", "/a", time) for time in ("11:00:00", "10:01:00", "09:00:00")]
+    messages = [(offset, at("10:00:00") + offset * MINUTE, payload_of(click)) for offset, click in enumerate(clicks)]
+    counts = replays.stream_live_topic_counts(spark, write_tables(tmp_path, click_messages=messages))
+    assert rows_of(counts.drop("max_seconds_behind")) == [total(time, "/a", 1) for time in ("09:00", "10:01", "11:00")]
+
+
 def test_a_live_topic_without_messages_has_no_counts(spark, empty_dir):
     assert replays.stream_live_topic_counts(spark, empty_dir).count() == 0
