@@ -34,6 +34,8 @@ def sessionize(clicks: DataFrame, gap: timedelta = SESSION_GAP, busy_clicks: int
     if busy is not None:
         sliced = with_slice(busy.distinct(), "user_id", CLICK_ORDER, gap, busy_clicks)
         rows = rows.unionByName(sliced, allowMissingColumns=True).unionByName(_borrowed_clicks(sliced, gap))
+        # A hash can pile full slices up in one task, whereas ranges are cut to hold about equally many rows.
+        rows = rows.repartitionByRange("user_id", "slice")
 
     timeline = Window.partitionBy("user_id", "slice").orderBy(*CLICK_ORDER)
     so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)

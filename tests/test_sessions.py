@@ -80,3 +80,14 @@ def test_one_endless_session_is_spread_over_all_tasks(spark, micros_apart, pages
     assert sum(clicks for *_, clicks in tasks) == 60_000
     assert max(clicks for *_, clicks in tasks) < 60_000 / 5
     assert max(clicks for _, clicks in rows_of(sessionize(crawl, busy_clicks=50).groupBy("slice").count())) <= 50
+
+
+def test_a_few_large_slices_are_spread_evenly_too(spark):
+    crawl = spark.range(16_000).select(
+        F.lit("crawler").alias("user_id"), F.timestamp_millis("id").alias("event_time"), F.lit("/a").alias("page_url")
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = rows_of(sessionize(crawl, busy_clicks=800).groupBy(F.spark_partition_id()).count())
+    assert len(tasks) == 8
+    assert sum(clicks for _, clicks in tasks) == 16_000
+    assert max(clicks for _, clicks in tasks) < 16_000 / 5
